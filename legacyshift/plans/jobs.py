@@ -50,3 +50,83 @@ def migration_rejects(spark: SparkSession, folder: str) -> DataFrame:
 def assign_surrogate_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Natural key and surrogate id of every loaded vehicle, fine and reject."""
     return surrogate_keys(migration(spark, folder))
+
+
+def _report(name: str):
+    from legacyshift.plans import reports
+
+    fn = getattr(reports, name)
+
+    def job(spark: SparkSession, folder: str) -> DataFrame:
+        return fn(migration(spark, folder))
+
+    job.__name__ = name
+    job.__doc__ = fn.__doc__
+    return job
+
+
+vehicle_fine_pairs = _report("vehicle_fine_pairs")
+multi_plate_vehicles = _report("multi_plate_vehicles")
+reject_summary = _report("reject_summary")
+reject_listing = _report("reject_listing")
+type_lineage = _report("type_lineage")
+fines_for_vehicle = _report("fines_for_vehicle")
+rule_listing = _report("rule_listing")
+fuel_text_profile = _report("fuel_text_profile")
+fuel_text_outcomes = _report("fuel_text_outcomes")
+provenance_counts = _report("provenance_counts")
+conflict_sample = _report("conflict_sample")
+multi_offence_fines = _report("multi_offence_fines")
+payments_for_fine = _report("payments_for_fine")
+payment_mismatches = _report("payment_mismatches")
+powertrain_distribution = _report("powertrain_distribution")
+outstanding_balance = _report("outstanding_balance")
+vehicle_fine_history = _report("vehicle_fine_history")
+offender_summary = _report("offender_summary")
+unresolved_fine_causes = _report("unresolved_fine_causes")
+shared_plates = _report("shared_plates")
+rule_text_agreement = _report("rule_text_agreement")
+payment_method_mix = _report("payment_method_mix")
+
+
+def _source_job(name: str):
+    from legacyshift.plans import profiling
+
+    fn = getattr(profiling, name)
+
+    def job(spark: SparkSession, folder: str) -> DataFrame:
+        return fn(read_fleet_sources(spark, folder))
+
+    job.__name__ = name
+    job.__doc__ = fn.__doc__
+    return job
+
+
+vehicle_contract_rows = _source_job("vehicle_contract_rows")
+fine_contract_rows = _source_job("fine_contract_rows")
+flatten_offence_codes = _source_job("flatten_offence_codes")
+flatten_payments = _source_job("flatten_payments")
+offence_overflow = _source_job("offence_overflow")
+classify_fuel_text = _source_job("classify_fuel_text")
+vehicle_type_lookup = _source_job("vehicle_type_lookup")
+vin_rule_match = _source_job("vin_rule_match")
+registration_numbering = _source_job("registration_numbering")
+rule_defaults = _source_job("rule_defaults")
+code_decoding = _source_job("code_decoding")
+invalid_dates = _source_job("invalid_dates")
+monthly_fine_totals = _source_job("monthly_fine_totals")
+offence_code_trend = _source_job("offence_code_trend")
+fine_no_conflicts = _source_job("fine_no_conflicts")
+duplicate_deliveries = _source_job("duplicate_deliveries")
+source_quality_profile = _source_job("source_quality_profile")
+approx_plates_per_month = _source_job("approx_plates_per_month")
+approx_amount_quantiles = _source_job("approx_amount_quantiles")
+
+
+def diff_snapshots(spark: SparkSession, folder: str) -> DataFrame:
+    """Record-by-record changes between the register extract and its later extract."""
+    from legacyshift.plans import profiling
+    from legacyshift.plans.sources import read_table
+
+    return profiling.diff_vehicle_snapshots(read_table(spark, folder, "vehicle_src"),
+                                            read_table(spark, folder, "vehicle_src_next"))

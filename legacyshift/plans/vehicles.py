@@ -60,6 +60,11 @@ def registrations(records: DataFrame, vin_length: int = VIN_LENGTH) -> DataFrame
     return number_within(with_base, ["base_vin"], ["vin", "isn"], name="seq")
 
 
+def base_key_of(vin_col, vin_length: int = VIN_LENGTH):
+    """Base VIN of a cleaned VIN column."""
+    return base_key(vin_col, vin_length)
+
+
 def powertrain_rules(vin_powertrain_rule: DataFrame) -> list:
     """The VIN rules in precedence order: lowest (priority, rule_id) first."""
     from legacyshift.operators.lookup import collect_rules
