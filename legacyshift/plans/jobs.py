@@ -130,3 +130,78 @@ def diff_snapshots(spark: SparkSession, folder: str) -> DataFrame:
 
     return profiling.diff_vehicle_snapshots(read_table(spark, folder, "vehicle_src"),
                                             read_table(spark, folder, "vehicle_src_next"))
+
+
+def _reconcile_job(name: str, check: str):
+    def job(spark: SparkSession, folder: str) -> DataFrame:
+        from legacyshift.plans.checks import reconcile_checks
+        m = migration(spark, folder)
+        return reconcile_checks(m.sources, m.targets(), (check,))
+
+    job.__name__ = name
+    job.__doc__ = f"Reconciliation check '{check}': source expectation against the loaded targets."
+    return job
+
+
+check_vehicle_count = _reconcile_job("check_vehicle_count", "vehicles")
+check_plate_count = _reconcile_job("check_plate_count", "plates")
+check_plate_conservation = _reconcile_job("check_plate_conservation", "conservation")
+check_type_mapped = _reconcile_job("check_type_mapped", "type_mapped")
+check_classified = _reconcile_job("check_classified", "classified")
+check_vin_rule_count = _reconcile_job("check_vin_rule_count", "from_vin")
+check_fine_count = _reconcile_job("check_fine_count", "fines")
+check_offence_count = _reconcile_job("check_offence_count", "offences")
+check_payment_count = _reconcile_job("check_payment_count", "payments")
+check_fines_resolved = _reconcile_job("check_fines_resolved", "fines_resolved")
+check_reject_count = _reconcile_job("check_reject_count", "rejects")
+
+
+def reconcile_verdict(spark: SparkSession, folder: str) -> DataFrame:
+    """All eleven checks and the reference counts folded into one verdict."""
+    from legacyshift.plans import checks
+    m = migration(spark, folder)
+    return checks.reconcile_verdict(checks.reconcile_checks(m.sources, m.targets()),
+                                    checks.reference_table_counts(m.sources))
+
+
+def check_vin_length(spark: SparkSession, folder: str) -> DataFrame:
+    """Records whose VIN is missing or shorter than 17 characters: count, first isn, ok."""
+    from legacyshift.plans import checks
+    return checks.check_vin_length(read_fleet_sources(spark, folder))
+
+
+def reference_table_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Configured against actual row counts of the reference tables."""
+    from legacyshift.plans import checks
+    return checks.reference_table_counts(read_fleet_sources(spark, folder))
+
+
+def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
+    """NULLs in required target columns."""
+    from legacyshift.plans import checks
+    return checks.check_not_null_targets(migration(spark, folder).targets())
+
+
+def check_unique_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows breaking a primary or unique key of the targets."""
+    from legacyshift.plans import checks
+    return checks.check_unique_targets(migration(spark, folder).targets())
+
+
+def check_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Child rows whose reference finds no parent."""
+    from legacyshift.plans import checks
+    m = migration(spark, folder)
+    return checks.check_foreign_keys_targets(m.targets(), m.sources)
+
+
+def check_plate_seq_rule(spark: SparkSession, folder: str) -> DataFrame:
+    """Plates numbered outside 1 to 3."""
+    from legacyshift.plans import checks
+    return checks.check_plate_seq_rule(migration(spark, folder).plates)
+
+
+def check_widths(spark: SparkSession, folder: str) -> DataFrame:
+    """Target values wider than their declared width or precision."""
+    from legacyshift.plans import checks
+    return checks.check_widths_targets(migration(spark, folder).targets())
