@@ -205,3 +205,36 @@ def check_widths(spark: SparkSession, folder: str) -> DataFrame:
     """Target values wider than their declared width or precision."""
     from legacyshift.plans import checks
     return checks.check_widths_targets(migration(spark, folder).targets())
+
+
+def extract_flat_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the four contract files and a manifest to a new work folder; records per file."""
+    from legacyshift.plans import extract
+    from legacyshift.session import work_dir
+    return extract.extract_flat_files(spark, read_fleet_sources(spark, folder), work_dir(spark, "extract"))
+
+
+def validate_inputs(spark: SparkSession, folder: str) -> DataFrame:
+    """Extract the contract files, then validate every row of each against its declared types."""
+    from legacyshift.plans import extract
+    from legacyshift.session import work_dir
+    out = work_dir(spark, "extract")
+    extract.extract_flat_files(spark, read_fleet_sources(spark, folder), out)
+    return extract.validate_inputs(spark, out)
+
+
+def check_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Extract the contract files, then compare the manifest's counts with the records in each file."""
+    from legacyshift.plans import extract
+    from legacyshift.session import work_dir
+    out = work_dir(spark, "extract")
+    extract.extract_flat_files(spark, read_fleet_sources(spark, folder), out)
+    return extract.check_manifest(spark, out)
+
+
+def contract_csv_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the four contract shapes as CSV and read them back; nothing may change."""
+    from legacyshift.plans import extract
+    from legacyshift.session import work_dir
+    return extract.contract_csv_roundtrip(spark, read_fleet_sources(spark, folder),
+                                          work_dir(spark, "roundtrip"))

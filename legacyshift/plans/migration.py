@@ -7,6 +7,7 @@ of the reference tables before they are broadcast, and collecting the (size-chec
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -38,9 +39,13 @@ class MigrationConfig:
 class FleetMigration:
     """Targets of the vehicle and fine migration over one set of sources."""
 
-    def __init__(self, sources: FleetSources, config: MigrationConfig | None = None):
+    def __init__(self, sources: FleetSources, config: MigrationConfig | None = None,
+                 stage: Callable[[str, DataFrame], DataFrame] | None = None):
+        """``stage`` may materialise intermediates that several targets share (e.g. write them to
+        the run folder and read them back), cutting lineage; by default everything stays lazy."""
         self.sources = sources
         self.config = config or MigrationConfig()
+        self._stage = stage or (lambda name, df: df)
 
     # -- vehicles ---------------------------------------------------------------------------
     @cached_property
@@ -50,7 +55,7 @@ class FleetMigration:
     @cached_property
     def registrations(self) -> DataFrame:
         """Records with a VIN, ranked within their base VIN (``seq``)."""
-        return vh.registrations(self.vehicle_records, self.config.vin_length)
+        return self._stage("registrations", vh.registrations(self.vehicle_records, self.config.vin_length))
 
     @cached_property
     def rules(self) -> list:
@@ -66,8 +71,9 @@ class FleetMigration:
 
     @cached_property
     def vehicles(self) -> DataFrame:
-        return vh.build_vehicles(self.registrations, self.sources.vehicle_type_map, self.rules,
-                                 bounds=self.vehicle_bounds, rows_per_bucket=self.config.rows_per_bucket)
+        return self._stage("vehicles", vh.build_vehicles(
+            self.registrations, self.sources.vehicle_type_map, self.rules,
+            bounds=self.vehicle_bounds, rows_per_bucket=self.config.rows_per_bucket))
 
     @cached_property
     def plates(self) -> DataFrame:
@@ -84,9 +90,9 @@ class FleetMigration:
 
     @cached_property
     def keyed_fines(self) -> DataFrame:
-        return fn.keyed_fines(self.fine_records, self.plates, self.sources.code_lookup,
-                              bounds=self.fine_bounds, hot_key_rows=self.config.hot_key_rows,
-                              rows_per_bucket=self.config.rows_per_bucket)
+        return self._stage("keyed_fines", fn.keyed_fines(
+            self.fine_records, self.plates, self.sources.code_lookup, bounds=self.fine_bounds,
+            hot_key_rows=self.config.hot_key_rows, rows_per_bucket=self.config.rows_per_bucket))
 
     @cached_property
     def fines(self) -> DataFrame:

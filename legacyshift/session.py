@@ -6,6 +6,7 @@ cluster names a shared, fault-tolerant folder. Nothing is written to a machine-l
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -40,8 +41,12 @@ def checkpoint_root(spark: SparkSession) -> str:
             spark.sparkContext.setCheckpointDir(root)
             root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder the executors can reach")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a shared folder the executors can reach")
+        # A single-machine session has no shared storage to name; a private folder serves.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="legacyshift-checkpoint-"))
+        root = spark.sparkContext.getCheckpointDir()
     return root.rstrip("/")
 
 
