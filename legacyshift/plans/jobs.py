@@ -238,3 +238,24 @@ def contract_csv_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     from legacyshift.session import work_dir
     return extract.contract_csv_roundtrip(spark, read_fleet_sources(spark, folder),
                                           work_dir(spark, "roundtrip"))
+
+
+def migrate_all(spark: SparkSession, folder: str) -> DataFrame:
+    """Extract, validate, load, reconcile and publish into a new store; the run's stage report."""
+    from legacyshift.plans.pipeline import migrate
+    from legacyshift.session import work_dir
+    return migrate(spark, folder, work_dir(spark, "store")).report(spark)
+
+
+def full_reload(spark: SparkSession, folder: str) -> DataFrame:
+    """Reload twice and once with a failing gate: identical reruns, failed runs publish nothing."""
+    from legacyshift.plans.pipeline import full_reload as reload_drill
+    from legacyshift.session import work_dir
+    return reload_drill(spark, folder, work_dir(spark, "store"))
+
+
+def restart_after_stop(spark: SparkSession, folder: str) -> DataFrame:
+    """Stop a run partway, resume it, and compare it with an uninterrupted run."""
+    from legacyshift.plans.pipeline import restart_after_stop as restart_drill
+    from legacyshift.session import work_dir
+    return restart_drill(spark, folder, work_dir(spark, "store"))
