@@ -19,23 +19,36 @@ ROWS_PER_BUCKET = 1 << 20
 
 def key_bounds(df: DataFrame, key: str) -> tuple[int | None, int | None, int]:
     """Minimum, maximum and row count of an integral key column (one small aggregate job)."""
-    row = df.agg(F.min(key).alias("lo"), F.max(key).alias("hi"), F.count(F.lit(1)).alias("n")).first()
-    return row["lo"], row["hi"], row["n"]
+    return key_bounds_many({"_": (df, key)})["_"]
+
+
+def key_bounds_many(frames: dict[str, tuple[DataFrame, str]]) -> dict[str, tuple[int | None, int | None, int]]:
+    """Bounds of several key columns in one job (a union of one-row aggregates)."""
+    parts = [df.agg(F.min(key).cast("long").alias("lo"), F.max(key).cast("long").alias("hi"),
+                    F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("name"), "lo", "hi", "n")
+             for name, (df, key) in frames.items()]
+    union = parts[0]
+    for p in parts[1:]:
+        union = union.unionByName(p)
+    return {r["name"]: (r["lo"], r["hi"], r["n"]) for r in union.collect()}
 
 
 def assign_keys(df: DataFrame, id_col: str, key: str, prefix: Sequence[str] = (),
                 tie_break: Sequence[str] = (), start: int = 1,
                 bounds: tuple[int | None, int | None, int] | None = None,
-                rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+                rows_per_bucket: int = ROWS_PER_BUCKET, materialize=None) -> DataFrame:
     """Add ``id_col`` = ``start - 1 + row_number() OVER (ORDER BY prefix, key, tie_break)``.
 
     ``key`` is an integral column; ``prefix`` holds low-cardinality leading order columns (such as
     a source file name). ``bounds`` may supply (min, max, rows) of the key from a cheaper frame, e.g.
     the raw source before de-duplication; any superset of the keys gives correct ids. The per-bucket
     offset table has at most ``distinct prefixes x (rows / rows_per_bucket + 1)`` rows, which bounds
-    what is broadcast.
+    what is broadcast. The input is read twice (bucket counts, then numbering); ``materialize`` (for
+    example ``lambda d: d.checkpoint()``) may store it once when it is expensive to recompute.
     """
     lo, hi, n = bounds if bounds is not None else key_bounds(df, key)
+    if materialize is not None:
+        df = materialize(df)
     if not n or lo is None:
         return df.withColumn(id_col, F.lit(None).cast("long"))
     buckets = max(1, math.ceil(n / rows_per_bucket))

@@ -39,12 +39,13 @@ def _unique_per_key(table: DataFrame, keys: Sequence[str], values: Sequence[str]
 
 
 def lookup(df: DataFrame, table: DataFrame, on: dict[str, str], values: dict[str, str],
-           default: dict[str, object] | None = None, broadcast: bool = True) -> DataFrame:
+           default: dict[str, object] | None = None, broadcast: bool | None = None) -> DataFrame:
     """Left lookup returning one row per input row.
 
     ``on`` maps input columns to table columns, ``values`` maps output names to table columns.
     The table is made unique per key first, so several matches never multiply rows. A miss
-    (including a NULL key) gives ``default`` for that output, or NULL.
+    (including a NULL key) gives ``default`` for that output, or NULL. ``broadcast``: True when the
+    caller has checked the table is small, False to always shuffle, None to check its size here.
     """
     default = default or {}
     keys = list(on.values())
@@ -52,8 +53,10 @@ def lookup(df: DataFrame, table: DataFrame, on: dict[str, str], values: dict[str
     right = uniq.select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)],
                         *[F.col(src).alias(f"_v_{dst}") for dst, src in values.items()],
                         F.lit(True).alias("_hit"))
-    if broadcast:
+    if broadcast is None:
         right = broadcast_if_small(right)
+    elif broadcast:
+        right = F.broadcast(right)
     cond = [F.col(src) == F.col(f"_k{i}") for i, src in enumerate(on.keys())]
     joined = df.join(right, on=cond, how="left")
     outputs = {}
@@ -66,11 +69,11 @@ def lookup(df: DataFrame, table: DataFrame, on: dict[str, str], values: dict[str
 
 def decode(df: DataFrame, codes: DataFrame, domain: str, code_col: str, out_col: str,
            default: str = "Unknown", domain_col: str = "domain", code_name: str = "code",
-           description_col: str = "description") -> DataFrame:
+           description_col: str = "description", broadcast: bool | None = None) -> DataFrame:
     """Two-key (domain, code) decoding: the domain is fixed, so the code table is filtered first."""
     table = codes.filter(F.col(domain_col) == F.lit(domain)).select(code_name, description_col)
     return lookup(df, table, on={code_col: code_name}, values={out_col: description_col},
-                  default={out_col: default})
+                  default={out_col: default}, broadcast=broadcast)
 
 
 def resolve_parent(child: DataFrame, parent: DataFrame, on: dict[str, str], id_col: str,
@@ -92,14 +95,28 @@ def resolve_parent(child: DataFrame, parent: DataFrame, on: dict[str, str], id_c
     return joined
 
 
+def hot_keys(df: DataFrame, key: str | Column, min_rows: int, max_keys: int = BROADCAST_MAX_ROWS) -> list:
+    """Keys holding at least ``min_rows`` rows (a partial aggregate; at most rows / min_rows keys).
+
+    Any superset of the truly hot keys is fine for routing, so this can run on a cheap projection
+    of the raw input (e.g. one column, before de-duplication).
+    """
+    k = F.col(key) if isinstance(key, str) else key
+    rows = (df.select(k.alias("_k")).filter(F.col("_k").isNotNull()).groupBy("_k").count()
+            .filter(F.col("count") >= min_rows).select("_k").limit(max_keys + 1).collect())
+    if len(rows) > max_keys:
+        raise ValueError(f"more than {max_keys} keys hold {min_rows} rows or more; raise min_rows")
+    return [r["_k"] for r in rows]
+
+
 def skew_safe_left_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
-                        hot_key_rows: int | None = None) -> DataFrame:
+                        hot_key_rows: int | None = None, hot: list | None = None) -> DataFrame:
     """Left join against a table that is unique per key, robust to hot and NULL keys.
 
     NULL keys never match, so those rows bypass the join (in a shuffle they would all hash to one
-    task). With ``hot_key_rows`` set, keys holding at least that many left rows are detected by a
-    partial aggregate; there are at most ``rows / hot_key_rows`` of them, so they and their right rows
-    are broadcast, and only the remaining keys go through the shuffle join.
+    task). Hot keys -- given as ``hot``, or detected with :func:`hot_keys` when ``hot_key_rows`` is
+    set -- are joined by broadcasting their (unique) right rows; only the other keys go through the
+    shuffle join. With no hot key the plan is a plain join.
     """
     right_cols = [c for c in right.columns if c != right_key]
     null_rows = left.filter(F.col(left_key).isNull()).withColumns(
@@ -110,19 +127,20 @@ def skew_safe_left_join(left: DataFrame, right: DataFrame, left_key: str, right_
     def join(side: DataFrame, rside: DataFrame) -> DataFrame:
         return side.join(rside, F.col(left_key) == F.col("_rk"), "left").drop("_rk")
 
-    if hot_key_rows is None:
+    if hot is None and hot_key_rows is not None:
+        hot = hot_keys(keyed, left_key, hot_key_rows)
+    if not hot:
         return join(keyed, r).unionByName(null_rows)
-    hot = (keyed.groupBy(F.col(left_key).alias("_hk")).count()
-           .filter(F.col("count") >= hot_key_rows).select("_hk"))
-    hot_b = F.broadcast(hot)
-    hot_left = keyed.join(hot_b, F.col(left_key) == F.col("_hk"), "left_semi")
-    cold_left = keyed.join(hot_b, F.col(left_key) == F.col("_hk"), "left_anti")
-    hot_right = F.broadcast(r.join(hot_b, F.col("_rk") == F.col("_hk"), "left_semi"))
+    is_hot = F.col(left_key).isin(*hot)
+    hot_left = keyed.filter(is_hot)
+    cold_left = keyed.filter(~is_hot)
+    hot_right = F.broadcast(r.filter(F.col("_rk").isin(*hot)))
     return join(cold_left, r).unionByName(join(hot_left, hot_right)).unionByName(null_rows)
 
 
 def resolve_reference(df: DataFrame, bridge: DataFrame, on: str, bridge_key: str, id_col: str,
-                      order_col: str, out_col: str, hot_key_rows: int | None = None) -> DataFrame:
+                      order_col: str, out_col: str, hot_key_rows: int | None = None,
+                      hot: list | None = None) -> DataFrame:
     """Optional link through a bridge table: the bridge row with the lowest ``order_col`` wins.
 
     A NULL key or a miss gives NULL. The bridge is reduced to one row per key with a partial
@@ -130,7 +148,7 @@ def resolve_reference(df: DataFrame, bridge: DataFrame, on: str, bridge_key: str
     """
     ref = (bridge.filter(F.col(bridge_key).isNotNull())
            .groupBy(bridge_key).agg(F.min_by(F.col(id_col), F.col(order_col)).alias(out_col)))
-    return skew_safe_left_join(df, ref, on, bridge_key, hot_key_rows)
+    return skew_safe_left_join(df, ref, on, bridge_key, hot_key_rows, hot)
 
 
 def collect_rules(rules: DataFrame, order: Sequence[str], max_rules: int = RULES_MAX) -> list:

@@ -46,17 +46,21 @@ def fine_records(fine_src: DataFrame) -> DataFrame:
 
 
 def keyed_fines(records: DataFrame, plates: DataFrame, code_lookup: DataFrame, bounds=None,
-                hot_key_rows: int | None = None, rows_per_bucket: int | None = None) -> DataFrame:
+                hot_key_rows: int | None = None, rows_per_bucket: int | None = None,
+                hot_plates: list | None = None, broadcast_codes: bool | None = None) -> DataFrame:
     """Fines with their dense ``fine_id`` (isn order), resolved vehicle and decoded status.
 
-    The repeating offence codes and payments are kept for the child tables.
+    The repeating offence codes and payments are kept for the child tables. ``hot_plates`` names
+    plates carrying so many fines that they are joined by broadcast.
     """
     kwargs = {} if rows_per_bucket is None else {"rows_per_bucket": rows_per_bucket}
     keyed = assign_keys(records, "fine_id", "isn", bounds=bounds, **kwargs)
     resolved = resolve_reference(keyed, plates, on="plate_no", bridge_key="plate_no",
                                  id_col="vehicle_id", order_col="source_isn", out_col="vehicle_id",
-                                 hot_key_rows=hot_key_rows)
-    return decode(resolved, code_lookup, "FINE_STATUS", "status", "status_desc")
+                                 hot_key_rows=None if hot_plates is not None else hot_key_rows,
+                                 hot=hot_plates)
+    return decode(resolved, code_lookup, "FINE_STATUS", "status", "status_desc",
+                  broadcast=broadcast_codes)
 
 
 def build_fines(keyed: DataFrame) -> DataFrame:
@@ -73,17 +77,17 @@ def build_fines(keyed: DataFrame) -> DataFrame:
     )
 
 
-def build_offences(keyed: DataFrame, code_lookup: DataFrame) -> DataFrame:
+def build_offences(keyed: DataFrame, code_lookup: DataFrame, broadcast_codes: bool | None = None) -> DataFrame:
     """The ``traffic_fine_offence`` target: every offence code occurrence under its fine's id."""
     rows = flatten_multivalue(keyed.select(F.struct("fine_id", "isn").alias("_k"), "offence_codes"),
                               "_k", "offence_codes", "offence_code", key_name="_k",
                               index_name="seq_no", value_expr=clean_text)
-    decoded = decode(rows, code_lookup, "OFFENCE", "offence_code", "offence_desc")
+    decoded = decode(rows, code_lookup, "OFFENCE", "offence_code", "offence_desc", broadcast=broadcast_codes)
     return decoded.select(F.col("_k.fine_id").alias("fine_id"), "seq_no", "offence_code",
                           "offence_desc", F.col("_k.isn").alias("source_isn"))
 
 
-def build_payments(keyed: DataFrame, code_lookup: DataFrame) -> DataFrame:
+def build_payments(keyed: DataFrame, code_lookup: DataFrame, broadcast_codes: bool | None = None) -> DataFrame:
     """The ``traffic_fine_payment`` target: part payments with parsed dates and decoded methods."""
     rows = flatten_periodic(
         keyed.select(F.struct("fine_id", "isn").alias("_k"), "payments"), "_k", "payments",
@@ -91,7 +95,7 @@ def build_payments(keyed: DataFrame, code_lookup: DataFrame) -> DataFrame:
                  "paid_amount": F.col("_item.pay_amt"),
                  "method_code": clean_text(F.col("_item.pay_meth"))},
         key_name="_k", index_name="seq_no")
-    decoded = decode(rows, code_lookup, "PAY_METHOD", "method_code", "method")
+    decoded = decode(rows, code_lookup, "PAY_METHOD", "method_code", "method", broadcast=broadcast_codes)
     return decoded.select(F.col("_k.fine_id").alias("fine_id"), F.col("_k.isn").alias("source_isn"),
                           "seq_no", "paid_date", "paid_amount", "method_code", "method")
 

@@ -14,11 +14,14 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from legacyshift.operators.keys import ROWS_PER_BUCKET, assign_keys, key_bounds
+from legacyshift.functions.text import clean_text
+from legacyshift.operators.keys import ROWS_PER_BUCKET, assign_keys
+from legacyshift.operators.lookup import BROADCAST_MAX_ROWS, hot_keys
 from legacyshift.operators.routing import collect_rejects
 from legacyshift.plans import fines as fn
 from legacyshift.plans import vehicles as vh
 from legacyshift.plans.sources import FleetSources
+from legacyshift.session import checkpoint_root
 
 TARGET_TABLES = ("vehicle", "vehicle_plate", "traffic_fine", "traffic_fine_offence",
                  "traffic_fine_payment", "migration_reject")
@@ -62,18 +65,50 @@ class FleetMigration:
         return vh.powertrain_rules(self.sources.vin_powertrain_rule)
 
     @cached_property
+    def statistics(self) -> dict:
+        """One small job: key bounds of both extracts and the row count of each reference table.
+
+        The inputs are unioned into (name, key) pairs and aggregated once, one shuffle stage.
+        """
+        parts = [self.sources.vehicle_src.select(F.lit("vehicle_src").alias("name"), F.col("isn").cast("long").alias("k")),
+                 self.sources.fine_src.select(F.lit("fine_src").alias("name"), F.col("isn").cast("long").alias("k"))]
+        parts += [df.select(F.lit(name).alias("name"), F.lit(None).cast("long").alias("k"))
+                  for name, df in self.sources.reference().items()]
+        union = parts[0]
+        for p in parts[1:]:
+            union = union.unionByName(p)
+        rows = union.groupBy("name").agg(F.min("k").alias("lo"), F.max("k").alias("hi"),
+                                         F.count(F.lit(1)).alias("n")).collect()
+        stats = {r["name"]: (r["lo"], r["hi"], r["n"]) for r in rows}
+        for name in ("vehicle_src", "fine_src", *self.sources.reference()):
+            stats.setdefault(name, (None, None, 0))
+        return stats
+
+    @property
     def vehicle_bounds(self):
-        return key_bounds(self.sources.vehicle_src, "isn")
+        return self.statistics["vehicle_src"]
 
-    @cached_property
+    @property
     def fine_bounds(self):
-        return key_bounds(self.sources.fine_src, "isn")
+        return self.statistics["fine_src"]
+
+    def small(self, table: str) -> bool:
+        """Whether a reference table is small enough to broadcast (checked, not assumed)."""
+        return self.statistics[table][2] <= BROADCAST_MAX_ROWS
+
+    @cached_property
+    def hot_plates(self) -> list:
+        """Plates carrying at least ``hot_key_rows`` fines, found on the raw plate column."""
+        if self.config.hot_key_rows is None:
+            return []
+        return hot_keys(self.sources.fine_src, clean_text("plate_no"), self.config.hot_key_rows)
 
     @cached_property
     def vehicles(self) -> DataFrame:
         return self._stage("vehicles", vh.build_vehicles(
             self.registrations, self.sources.vehicle_type_map, self.rules,
-            bounds=self.vehicle_bounds, rows_per_bucket=self.config.rows_per_bucket))
+            bounds=self.vehicle_bounds, rows_per_bucket=self.config.rows_per_bucket,
+            broadcast_map=self.small("vehicle_type_map")))
 
     @cached_property
     def plates(self) -> DataFrame:
@@ -92,7 +127,8 @@ class FleetMigration:
     def keyed_fines(self) -> DataFrame:
         return self._stage("keyed_fines", fn.keyed_fines(
             self.fine_records, self.plates, self.sources.code_lookup, bounds=self.fine_bounds,
-            hot_key_rows=self.config.hot_key_rows, rows_per_bucket=self.config.rows_per_bucket))
+            rows_per_bucket=self.config.rows_per_bucket, hot_plates=self.hot_plates,
+            broadcast_codes=self.small("code_lookup")))
 
     @cached_property
     def fines(self) -> DataFrame:
@@ -100,11 +136,11 @@ class FleetMigration:
 
     @cached_property
     def offences(self) -> DataFrame:
-        return fn.build_offences(self.keyed_fines, self.sources.code_lookup)
+        return fn.build_offences(self.keyed_fines, self.sources.code_lookup, self.small("code_lookup"))
 
     @cached_property
     def payments(self) -> DataFrame:
-        return fn.build_payments(self.keyed_fines, self.sources.code_lookup)
+        return fn.build_payments(self.keyed_fines, self.sources.code_lookup, self.small("code_lookup"))
 
     @cached_property
     def fine_rejects(self) -> DataFrame:
@@ -120,10 +156,16 @@ class FleetMigration:
         his = [x for x in (v_hi, f_hi) if x is not None]
         bounds = (min(los) if los else None, max(his) if his else None, v_n + f_n)
         united = collect_rejects(self.plate_rejects, self.fine_rejects)
+        # The union is read twice (bucket counts, numbering) and depends on the whole fine resolution;
+        # a reliable checkpoint stores it once instead of resolving every fine twice.
         keyed = assign_keys(united, "reject_id", "source_isn", prefix=["source_file"], bounds=bounds,
-                            rows_per_bucket=self.config.rows_per_bucket)
+                            rows_per_bucket=self.config.rows_per_bucket, materialize=self._materialize)
         return keyed.select(*REJECT_COLUMNS)
 
+    def _materialize(self, df: DataFrame) -> DataFrame:
+        checkpoint_root(df.sparkSession)
+        return df.checkpoint(eager=True)
+
     def targets(self) -> dict[str, DataFrame]:
         """The six target tables by name."""
         return {

@@ -77,11 +77,13 @@ def winning_rule(base_vin, rules: list):
     return match_rules(base_vin, rules, "vin_pattern", ["rule_id", "powertrain_code"])
 
 
-def vehicle_rows(ranked: DataFrame, vehicle_type_map: DataFrame, rules: list) -> DataFrame:
+def vehicle_rows(ranked: DataFrame, vehicle_type_map: DataFrame, rules: list,
+                 broadcast_map: bool | None = None) -> DataFrame:
     """The surviving row of each base VIN with its standard type and derived powertrain (no id yet)."""
     survivors = ranked.filter(F.col("seq") == 1)
     typed = lookup(survivors, vehicle_type_map, on={"veh_type": "source_type"},
-                   values={"vehicle_type_code": "type_code"}, default={"vehicle_type_code": "UN"})
+                   values={"vehicle_type_code": "type_code"}, default={"vehicle_type_code": "UN"},
+                   broadcast=broadcast_map)
     derived = derive_with_provenance(winning_rule(F.col("base_vin"), rules)["powertrain_code"],
                                      classify_text(normalise_letters("fuel_desc")))
     return typed.select(
@@ -99,11 +101,12 @@ def vehicle_rows(ranked: DataFrame, vehicle_type_map: DataFrame, rules: list) ->
 
 
 def build_vehicles(ranked: DataFrame, vehicle_type_map: DataFrame, rules: list,
-                   bounds=None, rows_per_bucket: int | None = None) -> DataFrame:
+                   bounds=None, rows_per_bucket: int | None = None,
+                   broadcast_map: bool | None = None) -> DataFrame:
     """The ``vehicle`` target: one row per base VIN with a dense ``vehicle_id`` in source_isn order."""
     kwargs = {} if rows_per_bucket is None else {"rows_per_bucket": rows_per_bucket}
-    keyed = assign_keys(vehicle_rows(ranked, vehicle_type_map, rules), "vehicle_id", "source_isn",
-                        bounds=bounds, **kwargs)
+    keyed = assign_keys(vehicle_rows(ranked, vehicle_type_map, rules, broadcast_map), "vehicle_id",
+                        "source_isn", bounds=bounds, **kwargs)
     return keyed.select(*VEHICLE_COLUMNS)
 
 
