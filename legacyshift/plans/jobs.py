@@ -259,3 +259,38 @@ def restart_after_stop(spark: SparkSession, folder: str) -> DataFrame:
     from legacyshift.plans.pipeline import restart_after_stop as restart_drill
     from legacyshift.session import work_dir
     return restart_drill(spark, folder, work_dir(spark, "store"))
+
+
+def _fine_stream(spark: SparkSession, folder: str, **options) -> DataFrame:
+    schema = read_fleet_sources(spark, folder).fine_src.schema
+    return (spark.readStream.schema(schema).option("pathGlobFilter", "fine_src.parquet")
+            .options(**options).parquet(folder))
+
+
+def stream_fine_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Load fine_src as a stream into the fine table (plates built first); the final fine table."""
+    from legacyshift.streaming.fine_load import FineStreamLoader, start_fine_stream
+    from legacyshift.session import work_dir
+    m = migration(spark, folder)
+    out = work_dir(spark, "fine-stream")
+    m.plates.write.parquet(f"{out}/vehicle_plate")
+    plates = spark.read.parquet(f"{out}/vehicle_plate")
+    loader = FineStreamLoader(plates, m.sources.code_lookup, f"{out}/traffic_fine",
+                              f"{out}/migration_reject", hot_plates=m.hot_plates)
+    start_fine_stream(_fine_stream(spark, folder), loader, f"{out}/_checkpoint").awaitTermination()
+    return spark.read.parquet(f"{out}/traffic_fine")
+
+
+def stream_monthly_fines(spark: SparkSession, folder: str) -> DataFrame:
+    """Running fine counts and amounts per offence month from fine_src read as a stream."""
+    from legacyshift.streaming.monthly import start_monthly_totals
+    from legacyshift.session import work_dir
+    out = work_dir(spark, "monthly-stream")
+    start_monthly_totals(_fine_stream(spark, folder), f"{out}/result", f"{out}/_checkpoint").awaitTermination()
+    return spark.read.parquet(f"{out}/result")
+
+
+def vehicle_link_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Base VINs grouped into clusters linked by shared plates or owners."""
+    from legacyshift.plans.clusters import vehicle_link_clusters as clusters
+    return clusters(read_fleet_sources(spark, folder))

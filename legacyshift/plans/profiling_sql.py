@@ -171,3 +171,9 @@ WHERE a.isn IS NULL OR b.isn IS NULL
    OR b.vin IS DISTINCT FROM a.vin OR b.veh_type IS DISTINCT FROM a.veh_type
    OR b.fuel_desc IS DISTINCT FROM a.fuel_desc
 """
+
+STREAM_MONTHLY_FINES_SQL = _F_REC + """
+SELECT CAST(date_trunc('month', """ + _VALID_DATE.format(c="offence_date") + """) AS DATE) AS month,
+       count(*) AS fines, CAST(coalesce(sum(amount), 0) AS DECIMAL(19,2)) AS fined
+FROM f_rec GROUP BY ALL
+"""
