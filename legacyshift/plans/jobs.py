@@ -294,3 +294,27 @@ def vehicle_link_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Base VINs grouped into clusters linked by shared plates or owners."""
     from legacyshift.plans.clusters import vehicle_link_clusters as clusters
     return clusters(read_fleet_sources(spark, folder))
+
+
+def learned_fuel_text_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    """Powertrain predicted from fuel text for vehicles no VIN rule covers (trained where one does)."""
+    from legacyshift.plans.learn import learned_fuel_text_classifier as learned
+    return learned(migration(spark, folder))
+
+
+def vehicle_snapshot_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Build vehicles from the register, write them, then merge the later extract into them."""
+    from legacyshift.plans.migration import FleetMigration
+    from legacyshift.plans.sources import read_table
+    from legacyshift.plans.upsert import upsert_vehicle_snapshot
+    from legacyshift.session import work_dir
+    from legacyshift.sources.store import TableStore
+    import dataclasses
+
+    store = TableStore(spark, work_dir(spark, "vehicle-store"))
+    first = migration(spark, folder)
+    run = TableStore.new_run_id()
+    store.write(run, "vehicle", first.vehicles)
+    store.publish(run)
+    later_sources = dataclasses.replace(first.sources, vehicle_src=read_table(spark, folder, "vehicle_src_next"))
+    return upsert_vehicle_snapshot(store, FleetMigration(later_sources))

@@ -143,3 +143,18 @@ SELECT 'traffic_fine', CAST(source_isn AS VARCHAR), fine_id FROM traffic_fine
 UNION ALL
 SELECT 'migration_reject', source_file || ':' || CAST(source_isn AS VARCHAR), reject_id FROM migration_reject
 """
+
+# The vehicle CTEs over the later register extract, for the snapshot merge.
+_NEXT_CTE = TARGETS_CTE.replace("FROM (SELECT DISTINCT * FROM vehicle_src)",
+                                "FROM (SELECT DISTINCT * FROM vehicle_src_next)")
+_NEXT_VEHICLES = _NEXT_CTE[_NEXT_CTE.index("v_rec AS ("):_NEXT_CTE.index("vehicle_plate AS (")].rstrip().rstrip(",")
+VEHICLE_SNAPSHOT_UPSERT_SQL = TARGETS_CTE + ", " + "\n".join(
+    line.replace("v_rec", "n_rec").replace("v_reg", "n_reg").replace("v_rule", "n_rule")
+    .replace("v_text", "n_text").replace("vehicle AS (", "n_vehicle AS (")
+    for line in _NEXT_VEHICLES.splitlines()) + """
+SELECT CAST(coalesce(o.vehicle_id, (SELECT max(vehicle_id) FROM vehicle)
+         + row_number() OVER (PARTITION BY o.vehicle_id IS NULL ORDER BY n.source_isn)) AS BIGINT) AS vehicle_id,
+       n.source_isn, n.vin, n.owner_national_id, n.make, n.model, n.color, n.year_built,
+       n.source_vehicle_type, n.vehicle_type_code, n.source_fuel_desc, n.powertrain_code, n.powertrain_source
+FROM n_vehicle n LEFT JOIN vehicle o ON o.vin = n.vin
+"""

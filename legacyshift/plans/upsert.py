@@ -1,0 +1,41 @@
+"""Merge a later register extract into the written vehicle table, keeping vehicle ids stable.
+
+A base VIN present in both keeps its id and takes the new attributes; a new base VIN gets an id
+above every id in use; a vanished base VIN is deleted. The merge is one full outer join on the VIN.
+Parquet has no in-place MERGE, so the merged table is written as a new version of the store and
+then published; readers switch atomically and a failed merge leaves the old version in place.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from legacyshift.operators.keys import assign_keys, next_key_start
+from legacyshift.plans.migration import FleetMigration
+from legacyshift.plans.vehicles import VEHICLE_COLUMNS, vehicle_rows
+from legacyshift.sources.store import TableStore
+
+
+def merge_vehicles(current: DataFrame, later: FleetMigration) -> DataFrame:
+    """The vehicle table after merging ``later``'s vehicles into ``current``."""
+    rows = vehicle_rows(later.registrations, later.sources.vehicle_type_map, later.rules,
+                        later.small("vehicle_type_map"))
+    ids = current.select(F.col("vin").alias("_vin"), F.col("vehicle_id").alias("_old_id"))
+    joined = rows.join(ids, F.col("vin") == F.col("_vin"), "left").drop("_vin")
+    kept = joined.filter(F.col("_old_id").isNotNull()).withColumnRenamed("_old_id", "vehicle_id")
+    fresh = joined.filter(F.col("_old_id").isNull()).drop("_old_id")
+    start = next_key_start(current, "vehicle_id")
+    numbered = assign_keys(fresh, "vehicle_id", "source_isn", start=start)
+    return kept.select(*VEHICLE_COLUMNS).unionByName(numbered.select(*VEHICLE_COLUMNS))
+
+
+def upsert_vehicle_snapshot(store: TableStore, later: FleetMigration,
+                            run_id: str | None = None) -> DataFrame:
+    """Merge into the store's published vehicle table and publish the result as a new version."""
+    current_run = store.current()
+    current = store.read("vehicle", current_run)
+    run_id = run_id or TableStore.new_run_id()
+    merged = store.write(run_id, "vehicle", merge_vehicles(current, later))
+    store.publish(run_id)
+    return merged

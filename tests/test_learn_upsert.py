@@ -1,0 +1,79 @@
+"""The learned classifier beats the majority class on held-out vehicles; the upsert keeps ids."""
+
+from __future__ import annotations
+
+from pyspark.sql import functions as F
+
+from legacyshift.plans import jobs
+from legacyshift.plans.learn import held_out_accuracy, labelled_vehicles
+from legacyshift.plans.migration import FleetMigration
+from legacyshift.plans.sources import read_fleet_sources, read_table
+from legacyshift.plans.upsert import merge_vehicles
+import dataclasses
+
+
+def test_learned_classifier_held_out_accuracy(spark, sf_small):
+    """On these tables fuel text says little about the VIN-rule code, so the bar is the better of
+    the majority class and the keyword classifier's agreement with the rules."""
+    m = FleetMigration(read_fleet_sources(spark, sf_small))
+    labelled = labelled_vehicles(m).filter(F.col("rule_code").isNotNull())
+    counts = [r["count"] for r in labelled.groupBy("rule_code").count().collect()]
+    majority = max(counts) / sum(counts)
+    keyword = labelled.agg(F.avg((F.col("text_class") == F.col("rule_code")).cast("double"))).first()[0]
+    accuracy = held_out_accuracy(m)
+    assert accuracy >= majority and accuracy > keyword, (accuracy, majority, keyword)
+
+
+def test_text_model_learns_when_text_carries_the_label(spark):
+    from legacyshift.plans.learn import fit_text_model, predict, text_tokens
+    # Made-up fuel texts in several spellings per class; the class is recoverable from the text.
+    spellings = {"EV": ["electric", "E-Motor", "battery", "Elektro"],
+                 "PETROL": ["petrol", "Benzin 95", "gasoline", "unleaded"],
+                 "HEV": ["hybrid", "self charging hybrid", "HYB", "full hybrid"]}
+    rows = [(f"V{c}{i:04d}", spellings[c][i % 4] + (" " * (i % 3)), c)
+            for c in spellings for i in range(120)]
+    df = spark.createDataFrame(rows, "vin string, source_fuel_desc string, rule_code string").withColumn(
+        "tokens", text_tokens("source_fuel_desc"))
+    held = F.abs(F.xxhash64("vin")) % 4 == 0
+    model = fit_text_model(df.filter(~held))
+    scored = predict(model, df.filter(held))
+    accuracy = scored.agg(F.avg((F.col("predicted_code") == F.col("rule_code")).cast("double"))).first()[0]
+    assert accuracy > 0.95
+
+
+def test_learned_classifier_covers_unruled_vehicles(spark, sf_tiny):
+    out = jobs.learned_fuel_text_classifier(spark, sf_tiny)
+    m = FleetMigration(read_fleet_sources(spark, sf_tiny))
+    unruled = labelled_vehicles(m).filter(F.col("rule_code").isNull()).count()
+    assert out.count() == unruled
+    assert out.filter(F.col("predicted_code").isNull()).count() == 0
+
+
+def test_upsert_equals_rebuild_and_keeps_ids(spark, odd_folder):
+    first = FleetMigration(read_fleet_sources(spark, odd_folder))
+    later_sources = dataclasses.replace(first.sources,
+                                        vehicle_src=read_table(spark, odd_folder, "vehicle_src_next"))
+    later = FleetMigration(later_sources)
+    current = first.vehicles
+    merged = merge_vehicles(current, later)
+    cols = [c for c in merged.columns if c != "vehicle_id"]
+    assert merged.select(cols).exceptAll(later.vehicles.select(cols)).count() == 0
+    assert later.vehicles.select(cols).exceptAll(merged.select(cols)).count() == 0
+    assert merged.count() == merged.select("vehicle_id").distinct().count()
+    both = merged.alias("n").join(current.alias("o"), "vin")
+    assert both.filter(F.col("n.vehicle_id") != F.col("o.vehicle_id")).count() == 0
+    top = current.agg(F.max("vehicle_id")).first()[0]
+    new_ids = merged.join(current.select("vin"), "vin", "left_anti")
+    assert new_ids.filter(F.col("vehicle_id") <= top).count() == 0
+
+
+def test_upsert_job_publishes(spark, sf_tiny):
+    out = jobs.vehicle_snapshot_upsert(spark, sf_tiny)
+    assert out.count() == out.select("vin").distinct().count()
+
+
+def test_upsert_job_matches_sql(spark, odd_folder):
+    from legacyshift.plans import targets_sql
+    from tests.compare import assert_same_rows
+    assert_same_rows(jobs.vehicle_snapshot_upsert(spark, odd_folder), targets_sql.VEHICLE_SNAPSHOT_UPSERT_SQL,
+                     odd_folder)
