@@ -31,14 +31,18 @@ def capped_totals(df: DataFrame, group: Sequence[str], k: int) -> DataFrame:
 
 
 def ordered_list(df: DataFrame, group: Sequence[str], item: Column, order: Sequence[str | Column],
-                 sep: str, name: str = "items", count_name: str | None = None) -> DataFrame:
-    """Ordered string aggregation per group: items joined by ``sep`` in ``order``.
-
-    With ``count_name`` the number of items is returned too, for a HAVING-style filter.
+                 sep: str, name: str = "items", count_name: str | None = None,
+                 descending: bool = False) -> DataFrame:
+    """Ordered string aggregation per group: items joined by ``sep`` in ``order`` (value columns,
+    ascending unless ``descending``). With ``count_name`` the number of items is returned too, for a
+    HAVING-style filter. The list of a group is the result itself, so its size is the output's.
     """
     keys = [F.col(o) if isinstance(o, str) else o for o in order]
     packed = F.struct(*[k.alias(f"_o{i}") for i, k in enumerate(keys)], item.alias("_item"))
-    listed = F.array_join(F.transform(F.array_sort(F.collect_list(packed)), lambda s: s["_item"]), sep)
+    ordered = F.array_sort(F.collect_list(packed))
+    if descending:
+        ordered = F.reverse(ordered)
+    listed = F.array_join(F.transform(ordered, lambda s: s["_item"]), sep)
     aggs = [listed.alias(name)]
     if count_name:
         aggs.append(F.count(F.lit(1)).alias(count_name))

@@ -45,7 +45,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, hot_rows: int = HOT
     while True:
         # smallest label among the neighbours, aggregated per node with a partial step
         seen = skew_safe_left_join(both, labels.select(F.col("node").alias("_n"), F.col("label").alias("_l")),
-                                   "dst", "_n", hot=hot_dst)
+                                   "dst", "_n", hot=hot_dst, spread="src")
         best = seen.groupBy("src").agg(F.min("_l").alias("_nb"))
         stepped = (labels.join(best, F.col("node") == F.col("src"), "left")
                    .select("node", F.least("label", F.coalesce("_nb", "label")).alias("label")))
@@ -53,7 +53,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, hot_rows: int = HOT
         hot_labels = hot_keys(stepped, "label", hot_rows)
         jumped = skew_safe_left_join(stepped, stepped.select(F.col("node").alias("_p"),
                                                              F.col("label").alias("_pl")),
-                                     "label", "_p", hot=hot_labels)
+                                     "label", "_p", hot=hot_labels, spread="node")
         new = jumped.select("node", F.least("label", F.coalesce("_pl", "label")).alias("label")) \
             .checkpoint(eager=True)
         changed = (new.join(labels.select("node", F.col("label").alias("_old")), "node")
@@ -67,4 +67,4 @@ def component_sizes(components: DataFrame, hot_rows: int = HOT_NODE_ROWS) -> Dat
     """Each node with its component and the component's size (sizes pre-aggregated, hot ones broadcast)."""
     sizes = components.groupBy(F.col("component").alias("_c")).agg(F.count(F.lit(1)).alias("size"))
     hot = hot_keys(components, "component", hot_rows)
-    return skew_safe_left_join(components, sizes, "component", "_c", hot=hot)
+    return skew_safe_left_join(components, sizes, "component", "_c", hot=hot, spread="node")

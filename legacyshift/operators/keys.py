@@ -51,7 +51,10 @@ def assign_keys(df: DataFrame, id_col: str, key: str, prefix: Sequence[str] = ()
         df = materialize(df)
     if not n or lo is None:
         return df.withColumn(id_col, F.lit(None).cast("long"))
-    buckets = max(1, math.ceil(n / rows_per_bucket))
+    # At least a few buckets per core so small inputs still number in parallel; the offset table
+    # stays bounded by max(rows / rows_per_bucket, 4 x cores) entries per prefix.
+    min_buckets = 4 * df.sparkSession.sparkContext.defaultParallelism
+    buckets = max(min_buckets, math.ceil(n / rows_per_bucket))
     width = max(1, math.ceil((hi - lo + 1) / buckets))
     bucket = F.floor((F.col(key).cast("decimal(38,0)") - F.lit(lo)) / F.lit(width)).cast("long")
     groups = [*prefix, "_bucket"]

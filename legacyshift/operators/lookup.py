@@ -109,38 +109,46 @@ def hot_keys(df: DataFrame, key: str | Column, min_rows: int, max_keys: int = BR
     return [r["_k"] for r in rows]
 
 
-def skew_safe_left_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
-                        hot_key_rows: int | None = None, hot: list | None = None) -> DataFrame:
-    """Left join against a table that is unique per key, robust to hot and NULL keys.
-
-    NULL keys never match, so those rows bypass the join (in a shuffle they would all hash to one
-    task). Hot keys -- given as ``hot``, or detected with :func:`hot_keys` when ``hot_key_rows`` is
-    set -- are joined by broadcasting their (unique) right rows; only the other keys go through the
-    shuffle join. With no hot key the plan is a plain join.
-    """
-    right_cols = [c for c in right.columns if c != right_key]
-    null_rows = left.filter(F.col(left_key).isNull()).withColumns(
-        {c: F.lit(None).cast(right.schema[c].dataType) for c in right_cols})
-    keyed = left.filter(F.col(left_key).isNotNull())
-    r = right.withColumnRenamed(right_key, "_rk")
+# Salt values per hot key, and for rows whose key is NULL.
+HOT_KEY_SALTS = 64
+NULL_KEY_SALTS = 1024
 
-    def join(side: DataFrame, rside: DataFrame) -> DataFrame:
-        return side.join(rside, F.col(left_key) == F.col("_rk"), "left").drop("_rk")
 
+def skew_safe_left_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
+                        hot_key_rows: int | None = None, hot: list | None = None,
+                        spread: str | None = None) -> DataFrame:
+    """Left join against a table that is unique per key, robust to hot and NULL keys. One join.
+
+    Rows with a NULL key never match; they get one of ``NULL_KEY_SALTS`` salts so they spread over
+    many tasks instead of hashing to one. Rows of a hot key -- given as ``hot``, or detected with
+    :func:`hot_keys` when ``hot_key_rows`` is set -- get one of ``HOT_KEY_SALTS`` salts, and only
+    those keys' right rows are replicated once per salt (a bounded set). The salt is a hash of the
+    ``spread`` column (e.g. a record id), or the input partition when none is named, so it is the
+    same when a task is recomputed.
+    """
     if hot is None and hot_key_rows is not None:
-        hot = hot_keys(keyed, left_key, hot_key_rows)
-    if not hot:
-        return join(keyed, r).unionByName(null_rows)
-    is_hot = F.col(left_key).isin(*hot)
-    hot_left = keyed.filter(is_hot)
-    cold_left = keyed.filter(~is_hot)
-    hot_right = F.broadcast(r.filter(F.col("_rk").isin(*hot)))
-    return join(cold_left, r).unionByName(join(hot_left, hot_right)).unionByName(null_rows)
+        hot = hot_keys(left, left_key, hot_key_rows)
+    hot = list(hot or [])
+    k = F.col(left_key)
+    source = F.xxhash64(F.col(spread)) if spread else F.spark_partition_id().cast("long")
+    salt = F.when(k.isNull(), F.pmod(source, F.lit(NULL_KEY_SALTS)))
+    if hot:
+        salt = salt.when(k.isin(*hot), F.pmod(source, F.lit(HOT_KEY_SALTS)))
+    salted = left.withColumn("_salt", salt.otherwise(F.lit(0)).cast("int"))
+    r = right.withColumnRenamed(right_key, "_rk")
+    if hot:
+        copies = F.when(F.col("_rk").isin(*hot), F.sequence(F.lit(0), F.lit(HOT_KEY_SALTS - 1))) \
+            .otherwise(F.array(F.lit(0)))
+        r = r.withColumn("_rsalt", F.explode(copies))
+    else:
+        r = r.withColumn("_rsalt", F.lit(0))
+    joined = salted.join(r, (k == F.col("_rk")) & (F.col("_salt") == F.col("_rsalt")), "left")
+    return joined.drop("_rk", "_rsalt", "_salt")
 
 
 def resolve_reference(df: DataFrame, bridge: DataFrame, on: str, bridge_key: str, id_col: str,
                       order_col: str, out_col: str, hot_key_rows: int | None = None,
-                      hot: list | None = None) -> DataFrame:
+                      hot: list | None = None, spread: str | None = None) -> DataFrame:
     """Optional link through a bridge table: the bridge row with the lowest ``order_col`` wins.
 
     A NULL key or a miss gives NULL. The bridge is reduced to one row per key with a partial
@@ -148,7 +156,7 @@ def resolve_reference(df: DataFrame, bridge: DataFrame, on: str, bridge_key: str
     """
     ref = (bridge.filter(F.col(bridge_key).isNotNull())
            .groupBy(bridge_key).agg(F.min_by(F.col(id_col), F.col(order_col)).alias(out_col)))
-    return skew_safe_left_join(df, ref, on, bridge_key, hot_key_rows, hot)
+    return skew_safe_left_join(df, ref, on, bridge_key, hot_key_rows, hot, spread)
 
 
 def collect_rules(rules: DataFrame, order: Sequence[str], max_rules: int = RULES_MAX) -> list:

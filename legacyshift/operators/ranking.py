@@ -11,14 +11,15 @@ from pyspark.sql import functions as F
 def distinct_records(df: DataFrame, key: str = "isn") -> DataFrame:
     """One row per record id when repeated deliveries are identical copies.
 
-    Planned as a hash aggregate with a partial (map-side) step, so even a record delivered millions
-    of times collapses before the shuffle instead of piling into one task. Columns keep their order.
+    Planned as an aggregate with a partial (map-side) step, so even a record delivered millions of
+    times collapses before the shuffle instead of piling into one task. Each column is its own
+    aggregate, so columns a query never uses are pruned from the scan. Columns keep their order.
     """
     others = [c for c in df.columns if c != key]
     if not others:
         return df.select(key).distinct()
-    picked = df.groupBy(key).agg(F.any_value(F.struct(*others)).alias("_r"))
-    return picked.select(*[F.col(key) if c == key else F.col(f"_r.{c}").alias(c) for c in df.columns])
+    picked = df.groupBy(key).agg(*[F.any_value(c).alias(c) for c in others])
+    return picked.select(*df.columns)
 
 
 def _order_cols(order: Sequence[str | Column]) -> list[Column]:

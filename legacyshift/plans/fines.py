@@ -58,7 +58,7 @@ def keyed_fines(records: DataFrame, plates: DataFrame, code_lookup: DataFrame, b
     resolved = resolve_reference(keyed, plates, on="plate_no", bridge_key="plate_no",
                                  id_col="vehicle_id", order_col="source_isn", out_col="vehicle_id",
                                  hot_key_rows=None if hot_plates is not None else hot_key_rows,
-                                 hot=hot_plates)
+                                 hot=hot_plates, spread="isn")
     return decode(resolved, code_lookup, "FINE_STATUS", "status", "status_desc",
                   broadcast=broadcast_codes)
 

@@ -44,11 +44,12 @@ class FleetMigration:
 
     def __init__(self, sources: FleetSources, config: MigrationConfig | None = None,
                  stage: Callable[[str, DataFrame], DataFrame] | None = None):
-        """``stage`` may materialise intermediates that several targets share (e.g. write them to
-        the run folder and read them back), cutting lineage; by default everything stays lazy."""
+        """``stage`` materialises intermediates that several targets share (the ranked registrations,
+        the vehicles and the keyed fines), e.g. by writing them to the run folder and reading them
+        back, which cuts lineage. Without it everything stays one lazy plan."""
         self.sources = sources
         self.config = config or MigrationConfig()
-        self._stage = stage or (lambda name, df: df)
+        self._stage = stage or self._default_stage
 
     # -- vehicles ---------------------------------------------------------------------------
     @cached_property
@@ -162,6 +163,10 @@ class FleetMigration:
                             rows_per_bucket=self.config.rows_per_bucket, materialize=self._materialize)
         return keyed.select(*REJECT_COLUMNS)
 
+    @staticmethod
+    def _default_stage(name: str, df: DataFrame) -> DataFrame:
+        return df
+
     def _materialize(self, df: DataFrame) -> DataFrame:
         checkpoint_root(df.sparkSession)
         return df.checkpoint(eager=True)

@@ -56,7 +56,7 @@ class FineStreamLoader:
         keyed = assign_keys(new, "fine_id", "isn", start=start)
         resolved = resolve_reference(keyed, self.plates, on="plate_no", bridge_key="plate_no",
                                      id_col="vehicle_id", order_col="source_isn", out_col="vehicle_id",
-                                     hot=self.hot_plates)
+                                     hot=self.hot_plates, spread="isn")
         decoded = decode(resolved, self.codes, "FINE_STATUS", "status", "status_desc", broadcast=True)
         fines = fn.build_fines(decoded).persist()
         try:
