@@ -23,13 +23,16 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--skip-extract", action="store_true", help="load without writing flat files")
     run.add_argument("--strict-vin-length", action="store_true",
                      help="fail the run when any record has a VIN shorter than 17 characters")
+    run.add_argument("--from-contract", action="store_true",
+                     help="load from the validated contract files instead of the nested sources")
     run.add_argument("--master", default=None)
     args = parser.parse_args(argv)
 
     spark = build_session("legacyshift-migrate", master=args.master)
     try:
         result = migrate(spark, args.sources, args.store, run_id=args.run_id,
-                         skip_extract=args.skip_extract, strict_vin_length=args.strict_vin_length)
+                         skip_extract=args.skip_extract, strict_vin_length=args.strict_vin_length,
+                         load_from_contract=args.from_contract)
     except Exception as err:
         print(f"FAILED: {err}", file=sys.stderr)
         return EXIT_FAILED

@@ -58,7 +58,7 @@ class SourceExpectations:
                      .agg(F.min_by("veh_type", F.struct("vin", "isn")).alias("veh_type")))
         mapped = (self.s.vehicle_type_map.filter(F.col("type_code") != "UN")
                   .select(F.col("source_type").alias("veh_type")).distinct())
-        return survivors.join(F.broadcast(mapped), "veh_type", "left_semi").agg(
+        return survivors.join(mapped, "veh_type", "left_semi").agg(
             F.count(F.lit(1)).alias("n"))
 
     def rule_matched_bases(self) -> DataFrame:

@@ -276,7 +276,8 @@ def stream_fine_load(spark: SparkSession, folder: str) -> DataFrame:
     m.plates.write.parquet(f"{out}/vehicle_plate")
     plates = spark.read.parquet(f"{out}/vehicle_plate")
     loader = FineStreamLoader(plates, m.sources.code_lookup, f"{out}/traffic_fine",
-                              f"{out}/migration_reject", hot_plates=m.hot_plates)
+                              f"{out}/migration_reject", hot_plates=m.hot_plates,
+                              codes_small=m.small("code_lookup"))
     start_fine_stream(_fine_stream(spark, folder), loader, f"{out}/_checkpoint").awaitTermination()
     return spark.read.parquet(f"{out}/traffic_fine")
 
@@ -318,3 +319,10 @@ def vehicle_snapshot_upsert(spark: SparkSession, folder: str) -> DataFrame:
     store.publish(run)
     later_sources = dataclasses.replace(first.sources, vehicle_src=read_table(spark, folder, "vehicle_src_next"))
     return upsert_vehicle_snapshot(store, FleetMigration(later_sources))
+
+
+def contract_file_migration(spark: SparkSession, folder: str) -> DataFrame:
+    """Extract to contract files, then load and reconcile from those files; the run's stage report."""
+    from legacyshift.plans.pipeline import migrate
+    from legacyshift.session import work_dir
+    return migrate(spark, folder, work_dir(spark, "store"), load_from_contract=True).report(spark)

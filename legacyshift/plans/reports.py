@@ -57,12 +57,17 @@ def reject_listing(m: FleetMigration) -> DataFrame:
 def type_lineage(m: FleetMigration) -> DataFrame:
     """Vehicles per legacy type, the standard type it became and that type's description."""
     types = m.sources.vehicle_type.select(F.col("type_code").alias("vehicle_type_code"), "description")
-    return profile(m.vehicles.join(F.broadcast(types), "vehicle_type_code"),
+    if m.small("vehicle_type"):
+        types = F.broadcast(types)
+    return profile(m.vehicles.join(types, "vehicle_type_code"),
                    ["source_vehicle_type", "vehicle_type_code", "description"], name="vehicles")
 
 
 def fines_for_vehicle(m: FleetMigration, vin: str = POOL_CAR_VIN) -> DataFrame:
-    """All fines of one vehicle across every plate it carried."""
+    """All fines of one vehicle across every plate it carried.
+
+    The VIN is unique among vehicles, so the chosen side has at most one row and is broadcast.
+    """
     chosen = m.vehicles.filter(F.col("vin") == F.lit(vin)).select("vehicle_id")
     return (m.fines.join(F.broadcast(chosen), "vehicle_id", "inner")
             .select(F.col("source_isn").alias("fine_isn"), "fine_no", "plate_no",
@@ -119,9 +124,13 @@ def multi_offence_fines(m: FleetMigration, n: int = 5, min_offences: int = 3) ->
 
 
 def payments_for_fine(m: FleetMigration, fine_no: str = SAMPLE_FINE_NO) -> DataFrame:
-    """One fine number's payments in order (every fine carrying that number)."""
+    """One fine number's payments in order (every fine carrying that number).
+
+    A fine number is not unique, so no size is assumed for the chosen fines; adaptive execution
+    broadcasts them when they turn out small.
+    """
     chosen = m.fines.filter(F.col("fine_no") == F.lit(fine_no)).select("fine_id")
-    return (m.payments.join(F.broadcast(chosen), "fine_id", "inner")
+    return (m.payments.join(chosen, "fine_id", "inner")
             .select(F.col("source_isn").alias("fine_isn"), "seq_no",
                     F.date_format("paid_date", "yyyy-MM-dd").alias("paid"), "paid_amount", "method"))
 

@@ -40,9 +40,12 @@ class FineStreamLoader:
                    "status string, offender_national_id string")
 
     def __init__(self, plates: DataFrame, code_lookup: DataFrame, fine_path: str, reject_path: str,
-                 hot_plates: list | None = None):
+                 hot_plates: list | None = None, codes_small: bool | None = None):
+        """``codes_small``: whether the code table was checked small enough to broadcast (None
+        checks it in every batch)."""
         self.plates = plates
         self.codes = code_lookup
+        self.codes_small = codes_small
         self.fine_path = fine_path
         self.reject_path = reject_path
         self.hot_plates = hot_plates or []
@@ -57,7 +60,8 @@ class FineStreamLoader:
         resolved = resolve_reference(keyed, self.plates, on="plate_no", bridge_key="plate_no",
                                      id_col="vehicle_id", order_col="source_isn", out_col="vehicle_id",
                                      hot=self.hot_plates, spread="isn")
-        decoded = decode(resolved, self.codes, "FINE_STATUS", "status", "status_desc", broadcast=True)
+        decoded = decode(resolved, self.codes, "FINE_STATUS", "status", "status_desc",
+                         broadcast=self.codes_small)
         fines = fn.build_fines(decoded).persist()
         try:
             rejects_before = _read_or_empty(spark, self.reject_path, REJECT_SCHEMA)

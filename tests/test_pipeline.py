@@ -42,3 +42,29 @@ def test_full_reload_is_repeatable(spark, sf_tiny):
 def test_stop_raises(spark, sf_tiny):
     with pytest.raises(pipeline.StopRequested):
         pipeline.migrate(spark, sf_tiny, work_dir(spark, "store-test"), skip_extract=True, stop_after=1)
+
+
+def test_load_from_contract_files_equals_direct_load(spark, sf_tiny):
+    root = work_dir(spark, "store-test")
+    direct = pipeline.migrate(spark, sf_tiny, root, publish=False)
+    flat = pipeline.migrate(spark, sf_tiny, root, load_from_contract=True)
+    assert flat.exit_code == 0 and flat.verdict == "VERIFIED", flat.stages
+    assert "read_contract" in [s for s, _, _ in flat.stages]
+    store = TableStore(spark, root)
+    a = {r["table"]: (r["rows"], r["checksum"]) for r in pipeline.table_fingerprints(store, direct.run_id).collect()}
+    b = {r["table"]: (r["rows"], r["checksum"]) for r in pipeline.table_fingerprints(store, flat.run_id).collect()}
+    assert a == b
+
+
+def test_orphan_child_fails_contract_load(spark, sf_tiny):
+    from legacyshift.plans import extract
+    from legacyshift.plans.contract_load import sources_from_contract
+    from legacyshift.plans.sources import read_fleet_sources
+    out = work_dir(spark, "orphan-test")
+    sources = read_fleet_sources(spark, sf_tiny)
+    extract.extract_flat_files(spark, sources, out)
+    # a made-up offence row whose parent fine does not exist
+    orphan = spark.createDataFrame([(999999999, 1, "SPDA")], "parent_key long, occurrence_index int, offence_code string")
+    extract.write_contract_csv(orphan, f"{out}/traffic_fine_offences.csv", mode="append")
+    with pytest.raises(ValueError):
+        sources_from_contract(spark, out, sources)
