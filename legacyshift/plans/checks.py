@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from legacyshift.functions.text import base_key, clean_text
-from legacyshift.operators.aggregate import capped_totals
+from legacyshift.operators.aggregate import capped_totals, count_where
 from legacyshift.operators.constraints import (check_foreign_key, check_not_null, check_rule,
                                                check_unique, check_width)
 from legacyshift.operators.lookup import collect_rules, matches_any_pattern
@@ -104,8 +104,8 @@ def _total(*parts: DataFrame) -> DataFrame:
 
 def _count(df: DataFrame, cond=None) -> DataFrame:
     if cond is None:
-        return df.agg(F.count(F.lit(1)).alias("n"))
-    return df.agg(F.count_if(F.coalesce(cond, F.lit(False))).alias("n"))
+        return count_where(df, total="n")
+    return count_where(df, {"n": cond}).select("n")
 
 
 def reconcile_checks(sources: FleetSources, targets: dict[str, DataFrame],

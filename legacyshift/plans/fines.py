@@ -17,7 +17,7 @@ from legacyshift.operators.keys import assign_keys
 from legacyshift.operators.lookup import decode, resolve_reference
 from legacyshift.operators.nested import flatten_multivalue, flatten_periodic
 from legacyshift.operators.ranking import distinct_records
-from legacyshift.operators.routing import quarantine
+from legacyshift.operators.routing import load_and_flag, quarantine
 
 FINE_FILE = "traffic_fines.csv"
 UNRESOLVED_REASON = "plate matches no registered vehicle"
@@ -102,8 +102,9 @@ def build_payments(keyed: DataFrame, code_lookup: DataFrame, broadcast_codes: bo
 
 def unresolved_fines(fines: DataFrame) -> DataFrame:
     """Fines whose plate resolves to no vehicle, as quarantine records; they are loaded as well."""
-    return quarantine(fines.filter(F.col("vehicle_id").isNull()), FINE_FILE, "source_isn",
-                      UNRESOLVED_REASON, describe("fine %s on plate %s", "fine_no", "plate_no"))
+    _, flagged = load_and_flag(fines, F.col("vehicle_id").isNull())
+    return quarantine(flagged, FINE_FILE, "source_isn", UNRESOLVED_REASON,
+                      describe("fine %s on plate %s", "fine_no", "plate_no"))
 
 
 def offence_rows(records: DataFrame) -> DataFrame:

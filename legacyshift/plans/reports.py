@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from legacyshift.functions.text import or_blank
-from legacyshift.operators.aggregate import ordered_list, profile
+from legacyshift.operators.aggregate import balance, ordered_list, profile
 from legacyshift.plans.migration import FleetMigration
 
 POOL_CAR_VIN = "KRVZX4NK900000000"
@@ -141,9 +141,11 @@ def _paid_per_fine(m: FleetMigration) -> DataFrame:
 
 def payment_mismatches(m: FleetMigration) -> DataFrame:
     """Fines with payments whose payments do not add up to the amount, whatever their status."""
-    joined = m.fines.filter(F.col("amount").isNotNull()).join(_paid_per_fine(m), "fine_id", "inner")
-    return (joined.filter(F.col("paid") != F.col("amount"))
-            .select(F.col("source_isn").alias("fine_isn"), "fine_no", "amount", "paid"))
+    joined = balance(m.fines.filter(F.col("amount").isNotNull()), m.payments, "fine_id", "amount",
+                     "paid_amount", how="inner")
+    paid = F.coalesce(F.col("paid"), _zero())
+    return (joined.filter(paid != F.col("amount"))
+            .select(F.col("source_isn").alias("fine_isn"), "fine_no", "amount", paid.alias("paid")))
 
 
 def powertrain_distribution(m: FleetMigration) -> DataFrame:
@@ -153,7 +155,7 @@ def powertrain_distribution(m: FleetMigration) -> DataFrame:
 
 def outstanding_balance(m: FleetMigration) -> DataFrame:
     """Amount still owed on every fine: amount minus all payments (negative when overpaid)."""
-    joined = m.fines.join(_paid_per_fine(m), "fine_id", "left")
+    joined = balance(m.fines, m.payments, "fine_id", "amount", "paid_amount", how="left")
     paid = F.coalesce(F.col("paid"), _zero())
     return joined.select(F.col("source_isn").alias("fine_isn"), "fine_no", "status_code", "amount",
                          paid.alias("paid"), (F.col("amount") - paid).alias("outstanding"))

@@ -20,7 +20,7 @@ from legacyshift.functions.text import base_key, clean_text, describe, normalise
 from legacyshift.operators.keys import assign_keys
 from legacyshift.operators.lookup import lookup, match_rules
 from legacyshift.operators.ranking import distinct_records, number_within
-from legacyshift.operators.routing import quarantine
+from legacyshift.operators.routing import quarantine, split_rows
 
 VIN_LENGTH = 17
 MAX_PLATES = 3
@@ -117,7 +117,7 @@ def build_plates(ranked: DataFrame, vehicles: DataFrame,
     A NULL plate still takes its slot. Every kept row finds its vehicle (both come from the same
     ranking), so the join is inner.
     """
-    kept = ranked.filter(F.col("seq") <= max_plates)
+    kept, _ = split_rows(ranked, F.col("seq") <= max_plates)
     ids = vehicles.select(F.col("vin").alias("base_vin"), "vehicle_id")
     return (kept.join(ids, on="base_vin", how="inner")
             .select("vehicle_id", F.col("seq").alias("plate_seq"), F.col("reg_num").alias("plate_no"),
@@ -126,6 +126,6 @@ def build_plates(ranked: DataFrame, vehicles: DataFrame,
 
 def surplus_registrations(ranked: DataFrame, max_plates: int = MAX_PLATES) -> DataFrame:
     """Registrations past the plate cap, as quarantine records; they are not loaded."""
-    surplus = ranked.filter(F.col("seq") > max_plates)
+    _, surplus = split_rows(ranked, F.col("seq") <= max_plates)
     detail = describe("plate %s (VIN %s, would have been plate %d)", "reg_num", "vin", "seq")
     return quarantine(surplus, VEHICLE_FILE, "isn", SURPLUS_REASON, detail)
