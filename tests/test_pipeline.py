@@ -68,3 +68,21 @@ def test_orphan_child_fails_contract_load(spark, sf_tiny):
     extract.write_contract_csv(orphan, f"{out}/traffic_fine_offences.csv", mode="append")
     with pytest.raises(ValueError):
         sources_from_contract(spark, out, sources)
+
+
+def test_wrong_manifest_stops_the_run(spark, sf_tiny):
+    import json
+    from legacyshift.sources.extract import read_manifest
+    from legacyshift.sources.files import write_text
+    root = work_dir(spark, "store-test")
+    run_id = TableStore.new_run_id()
+    with pytest.raises(pipeline.StopRequested):
+        pipeline.migrate(spark, sf_tiny, root, run_id=run_id, stop_after=0)
+    folder = f"{TableStore(spark, root).run_path(run_id)}/extract"
+    manifest = read_manifest(spark, folder)
+    manifest["files"]["traffic_fines.csv"] += 1
+    write_text(spark, f"{folder}/manifest.json", json.dumps(manifest))
+    rerun = pipeline.migrate(spark, sf_tiny, root, run_id=run_id)
+    assert rerun.exit_code == 1 and rerun.stages[-1][:2] == ("check_manifest", "failed")
+    assert "traffic_fines.csv" in rerun.stages[-1][2]
+    assert TableStore(spark, root).current() is None
