@@ -87,6 +87,7 @@ unresolved_fine_causes = _report("unresolved_fine_causes")
 shared_plates = _report("shared_plates")
 rule_text_agreement = _report("rule_text_agreement")
 payment_method_mix = _report("payment_method_mix")
+reject_trend = _report("reject_trend")
 
 
 def _source_job(name: str):

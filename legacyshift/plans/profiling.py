@@ -159,11 +159,16 @@ def offence_code_trend(s: FleetSources) -> DataFrame:
 
 
 def fine_no_conflicts(s: FleetSources) -> DataFrame:
-    """Fine numbers carried by two or more distinct records, with those records' isns in order."""
+    """Fine numbers carried by two or more distinct records, with those records' isns in order.
+
+    Numbers are counted first (a partial aggregate); isns are gathered only for the conflicting
+    numbers, whose lists are the result itself.
+    """
     recs = fn.fine_records(s.fine_src).select("fine_no", "isn").filter(F.col("fine_no").isNotNull())
-    grouped = recs.groupBy("fine_no").agg(F.count(F.lit(1)).alias("records"),
-                                          F.array_sort(F.collect_list("isn")).alias("isns"))
-    return grouped.filter(F.col("records") >= 2)
+    shared = recs.groupBy("fine_no").agg(F.count(F.lit(1)).alias("records")).filter(F.col("records") >= 2)
+    lists = recs.join(shared.select("fine_no"), "fine_no", "left_semi").groupBy("fine_no").agg(
+        F.array_sort(F.collect_list("isn")).alias("isns"))
+    return shared.join(lists, "fine_no").select("fine_no", "records", "isns")
 
 
 def duplicate_deliveries(s: FleetSources) -> DataFrame:

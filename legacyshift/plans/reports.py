@@ -238,3 +238,18 @@ def payment_method_mix(m: FleetMigration) -> DataFrame:
     return rows.groupBy("year", "method").agg(
         F.count(F.lit(1)).alias("payments"),
         F.coalesce(F.sum("paid_amount"), _zero()).alias("paid"))
+
+
+def reject_trend(m: FleetMigration) -> DataFrame:
+    """Rejects per source file, reason and offence month of the rejected fine.
+
+    Shows whether unresolved fines cluster in time; surplus registrations carry no date and form the
+    NULL month of their file.
+    """
+    months = m.fines.select("source_isn", F.trunc("offence_date", "month").alias("month"))
+    fine_rejects = (m.rejects.filter(F.col("source_file") == "traffic_fines.csv")
+                    .join(months, "source_isn", "left"))
+    plate_rejects = (m.rejects.filter(F.col("source_file") != "traffic_fines.csv")
+                     .withColumn("month", F.lit(None).cast("date")))
+    both = fine_rejects.unionByName(plate_rejects)
+    return profile(both, ["source_file", "reason", "month"], name="rejects")

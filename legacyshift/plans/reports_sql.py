@@ -143,3 +143,10 @@ SELECT CAST(year(paid_date) AS INTEGER) AS year, method, count(*) AS payments,
        CAST(coalesce(sum(paid_amount), 0) AS DECIMAL(19,2)) AS paid
 FROM traffic_fine_payment GROUP BY year(paid_date), method
 """
+
+REJECT_TREND_SQL = TARGETS_CTE + """
+SELECT r.source_file, r.reason, CAST(date_trunc('month', f.offence_date) AS DATE) AS month, count(*) AS rejects
+FROM migration_reject r
+LEFT JOIN traffic_fine f ON r.source_file = 'traffic_fines.csv' AND f.source_isn = r.source_isn
+GROUP BY ALL
+"""

@@ -12,7 +12,7 @@ NAMES = ["vehicle_fine_pairs", "multi_plate_vehicles", "reject_summary", "reject
          "fuel_text_outcomes", "provenance_counts", "conflict_sample", "multi_offence_fines",
          "payments_for_fine", "payment_mismatches", "powertrain_distribution", "outstanding_balance",
          "vehicle_fine_history", "offender_summary", "unresolved_fine_causes", "shared_plates",
-         "rule_text_agreement", "payment_method_mix"]
+         "rule_text_agreement", "payment_method_mix", "reject_trend"]
 
 
 @pytest.mark.parametrize("name", NAMES)
