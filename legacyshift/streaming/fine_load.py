@@ -24,12 +24,11 @@ REJECT_SCHEMA = "reject_id bigint, source_file string, source_isn bigint, reason
 
 
 def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    if path_exists(spark, f"{path}/_SUCCESS") or path_exists(spark, path):
-        try:
-            return spark.read.schema(schema).parquet(path)
-        except Exception:
-            pass
-    return spark.createDataFrame([], schema)
+    """The table written so far; only a table not yet created counts as empty (any read error
+    propagates, so a failing read can never make loaded records look new)."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
 
 
 class FineStreamLoader:
