@@ -1,7 +1,9 @@
-"""Command line: ``python -m legacyshift.cli migrate --sources DIR --store DIR``.
+"""Command line.
 
-Prints the stage report and the reconciliation checks, and exits 0 when the run is VERIFIED and
-published, 1 when any stage fails.
+``python -m legacyshift.cli migrate --sources DIR --store DIR`` runs the migration, prints the stage
+report and the reconciliation checks, and exits 0 when the run is VERIFIED and published, 1 when any
+stage fails. ``python -m legacyshift.cli reconcile --sources DIR --store DIR`` checks the published
+targets of a store against the sources again and exits 1 unless they are VERIFIED.
 """
 
 from __future__ import annotations
@@ -26,9 +28,15 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--from-contract", action="store_true",
                      help="load from the validated contract files instead of the nested sources")
     run.add_argument("--master", default=None)
+    rec = sub.add_parser("reconcile", help="check a store's published targets against the sources")
+    rec.add_argument("--sources", required=True)
+    rec.add_argument("--store", required=True)
+    rec.add_argument("--master", default=None)
     args = parser.parse_args(argv)
 
-    spark = build_session("legacyshift-migrate", master=args.master)
+    spark = build_session(f"legacyshift-{args.command}", master=args.master)
+    if args.command == "reconcile":
+        return reconcile_store(spark, args.sources, args.store)
     try:
         result = migrate(spark, args.sources, args.store, run_id=args.run_id,
                          skip_extract=args.skip_extract, strict_vin_length=args.strict_vin_length,
@@ -46,5 +54,31 @@ def main(argv: list[str] | None = None) -> int:
     return result.exit_code
 
 
+def reconcile_store(spark, sources_folder: str, store_root: str) -> int:
+    """Print the eleven checks, the reference counts and the verdict; 0 only when VERIFIED."""
+    from legacyshift.plans import checks
+    from legacyshift.plans.migration import TARGET_TABLES
+    from legacyshift.plans.sources import read_fleet_sources
+    from legacyshift.sources.store import TableStore
+
+    store = TableStore(spark, store_root)
+    if store.current() is None:
+        print(f"FAILED: no published run in {store_root}", file=sys.stderr)
+        return EXIT_FAILED
+    sources = read_fleet_sources(spark, sources_folder)
+    targets = {name: store.read(name) for name in TARGET_TABLES}
+    report = checks.reconcile_checks(sources, targets).collect()
+    refs = checks.reference_table_counts(sources)
+    for row in report:
+        print(f"  {row['check']:<16} expected {row['expected']:>10}  actual {row['actual']:>10}  "
+              f"{'ok' if row['ok'] else 'MISMATCH'}")
+    for row in refs.collect():
+        print(f"  {row['table']:<20} seed {row['expected']:>6}  actual {row['actual']:>6}  "
+              f"{'ok' if row['ok'] else 'MISMATCH'}")
+    verdict = checks.reconcile_verdict(spark.createDataFrame(report), refs).first()
+    print(f"{verdict['verdict']}: {verdict['passed']}/{verdict['total']}")
+    return 0 if verdict["verdict"] == "VERIFIED" else EXIT_FAILED
+
+
 if __name__ == "__main__":
     sys.exit(main())

@@ -86,3 +86,14 @@ def test_wrong_manifest_stops_the_run(spark, sf_tiny):
     assert rerun.exit_code == 1 and rerun.stages[-1][:2] == ("check_manifest", "failed")
     assert "traffic_fines.csv" in rerun.stages[-1][2]
     assert TableStore(spark, root).current() is None
+
+
+def test_cli_migrate_and_reconcile(spark, sf_tiny, capsys):
+    from legacyshift import cli
+    root = work_dir(spark, "store-test")
+    assert cli.main(["migrate", "--sources", sf_tiny, "--store", root, "--skip-extract"]) == 0
+    assert cli.main(["reconcile", "--sources", sf_tiny, "--store", root]) == 0
+    out = capsys.readouterr().out
+    assert "VERIFIED: 11/11" in out
+    empty = work_dir(spark, "store-test")
+    assert cli.main(["reconcile", "--sources", sf_tiny, "--store", empty]) == 1
