@@ -270,7 +270,7 @@ def _fine_stream(spark: SparkSession, folder: str, **options) -> DataFrame:
 
 def stream_fine_load(spark: SparkSession, folder: str) -> DataFrame:
     """Load fine_src as a stream into the fine table (plates built first); the final fine table."""
-    from legacyshift.streaming.fine_load import FineStreamLoader, start_fine_stream
+    from legacyshift.streaming.fine_load import FineStreamLoader, read_loaded, start_fine_stream
     from legacyshift.session import work_dir
     m = migration(spark, folder)
     out = work_dir(spark, "fine-stream")
@@ -280,7 +280,7 @@ def stream_fine_load(spark: SparkSession, folder: str) -> DataFrame:
                               f"{out}/migration_reject", hot_plates=m.hot_plates,
                               codes_small=m.small("code_lookup"))
     start_fine_stream(_fine_stream(spark, folder), loader, f"{out}/_checkpoint").awaitTermination()
-    return spark.read.parquet(f"{out}/traffic_fine")
+    return read_loaded(spark, f"{out}/traffic_fine")
 
 
 def stream_monthly_fines(spark: SparkSession, folder: str) -> DataFrame:

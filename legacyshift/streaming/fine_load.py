@@ -1,43 +1,32 @@
 """Load fines arriving as a stream into the fine table, exactly once per record.
 
-Each micro-batch (``foreachBatch``) collapses repeated deliveries, drops records already loaded
-(an anti join on ``source_isn`` against the written table, so a replayed batch after a failure adds
-nothing), resolves plates through the loaded plates (hot plates by broadcast), decodes the status,
-numbers new fines after the largest id in use, and appends. Unresolved fines are appended to the
-reject table first, also guarded by an anti join, so a batch stopped between the two writes is
-completed on replay without doubles. Late records (old dates, high isn) are loaded like any other:
-nothing is keyed on event time.
+Repeated deliveries across micro-batches are dropped upstream by streaming de-duplication on
+``isn`` (its state lives in the checkpoint). Each micro-batch (``foreachBatch``) then collapses
+copies inside the batch, resolves plates through the loaded plates (hot plates salted), decodes the
+status and writes its fines to its own folder ``batch=<id>``, overwriting it: a batch replayed after
+a failure replaces its own output, so nothing is doubled or lost. New fine ids start after the ids of
+all earlier batches, read from one small metadata file per batch, so a replayed batch gets the same
+ids and no batch ever scans the loaded table. Unresolved fines go to the reject table the same way.
+Late records (old dates, high isn) are loaded like any other: nothing is keyed on event time.
 """
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from legacyshift.operators.keys import assign_keys, next_key_start
+from legacyshift.operators.keys import assign_keys
 from legacyshift.operators.lookup import decode, resolve_reference
 from legacyshift.plans import fines as fn
-from legacyshift.sources.files import path_exists
-
-REJECT_SCHEMA = "reject_id bigint, source_file string, source_isn bigint, reason string, detail string"
-
-
-def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """The table written so far; only a table not yet created counts as empty (any read error
-    propagates, so a failing read can never make loaded records look new)."""
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path)
+from legacyshift.sources.files import list_names, read_text, write_text
 
 
 class FineStreamLoader:
     """``foreachBatch`` handler writing ``traffic_fine`` and ``migration_reject`` incrementally."""
 
-    FINE_SCHEMA = ("fine_id bigint, source_isn bigint, fine_no string, vehicle_id bigint, plate_no string, "
-                   "offence_date date, location string, amount decimal(9,2), status_code string, "
-                   "status string, offender_national_id string")
-
     def __init__(self, plates: DataFrame, code_lookup: DataFrame, fine_path: str, reject_path: str,
                  hot_plates: list | None = None, codes_small: bool | None = None):
         """``codes_small``: whether the code table was checked small enough to broadcast (None
@@ -49,13 +38,28 @@ class FineStreamLoader:
         self.reject_path = reject_path
         self.hot_plates = hot_plates or []
 
+    def _meta(self, path: str) -> str:
+        return f"{path}/_batches"
+
+    def _next_start(self, spark: SparkSession, path: str, batch_id: int) -> int:
+        """One past the last id written by any batch before ``batch_id``."""
+        end = 1
+        for name in list_names(spark, self._meta(path)):
+            if name.endswith(".json") and int(name.split(".")[0]) < batch_id:
+                meta = json.loads(read_text(spark, f"{self._meta(path)}/{name}"))
+                end = max(end, meta["start"] + meta["rows"])
+        return end
+
+    def _write(self, spark: SparkSession, df: DataFrame, path: str, batch_id: int, start: int) -> None:
+        df.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+        rows = spark.read.parquet(f"{path}/batch={batch_id}").count()
+        write_text(spark, f"{self._meta(path)}/{batch_id:012d}.json",
+                   json.dumps({"batch": batch_id, "start": start, "rows": rows}))
+
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        loaded = _read_or_empty(spark, self.fine_path, self.FINE_SCHEMA)
-        records = fn.fine_records(batch)
-        new = records.join(loaded.select(F.col("source_isn").alias("isn")), "isn", "left_anti")
-        start = next_key_start(loaded, "fine_id")
-        keyed = assign_keys(new, "fine_id", "isn", start=start)
+        start = self._next_start(spark, self.fine_path, batch_id)
+        keyed = assign_keys(fn.fine_records(batch), "fine_id", "isn", start=start)
         resolved = resolve_reference(keyed, self.plates, on="plate_no", bridge_key="plate_no",
                                      id_col="vehicle_id", order_col="source_isn", out_col="vehicle_id",
                                      hot=self.hot_plates, spread="isn")
@@ -63,21 +67,25 @@ class FineStreamLoader:
                          broadcast=self.codes_small)
         fines = fn.build_fines(decoded).persist()
         try:
-            rejects_before = _read_or_empty(spark, self.reject_path, REJECT_SCHEMA)
-            unresolved = fn.unresolved_fines(fines).join(
-                rejects_before.select("source_file", "source_isn"), ["source_file", "source_isn"], "left_anti")
-            rstart = next_key_start(rejects_before, "reject_id")
-            assign_keys(unresolved, "reject_id", "source_isn", prefix=["source_file"], start=rstart) \
-                .select("reject_id", "source_file", "source_isn", "reason", "detail") \
-                .write.mode("append").parquet(self.reject_path)
-            fines.write.mode("append").parquet(self.fine_path)
+            rstart = self._next_start(spark, self.reject_path, batch_id)
+            rejects = assign_keys(fn.unresolved_fines(fines), "reject_id", "source_isn",
+                                  prefix=["source_file"], start=rstart)
+            self._write(spark, rejects.select("reject_id", "source_file", "source_isn", "reason", "detail"),
+                        self.reject_path, batch_id, rstart)
+            self._write(spark, fines, self.fine_path, batch_id, start)
         finally:
             fines.unpersist()
 
 
+def read_loaded(spark: SparkSession, path: str) -> DataFrame:
+    """Everything the stream has loaded into ``path`` (all batch folders)."""
+    return spark.read.parquet(path).drop("batch")
+
+
 def start_fine_stream(stream: DataFrame, loader: FineStreamLoader, checkpoint: str,
                       available_now: bool = True) -> StreamingQuery:
     """Start the load; with ``available_now`` it processes what has arrived and stops."""
-    writer = stream.writeStream.foreachBatch(loader).option("checkpointLocation", checkpoint)
+    unique = stream.dropDuplicates(["isn"])
+    writer = unique.writeStream.foreachBatch(loader).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()

@@ -8,7 +8,7 @@ from legacyshift.plans import jobs
 from legacyshift.plans.migration import FleetMigration
 from legacyshift.plans.sources import read_fleet_sources
 from legacyshift.session import work_dir
-from legacyshift.streaming.fine_load import FineStreamLoader, start_fine_stream
+from legacyshift.streaming.fine_load import FineStreamLoader, read_loaded, start_fine_stream
 from legacyshift.streaming.monthly import start_monthly_totals
 
 
@@ -38,14 +38,12 @@ def test_stream_fine_load_equals_batch_and_resumes(spark, sf_tiny):
     start_fine_stream(_stream(spark, schema, src), loader, f"{out}/ck").awaitTermination()
     # a second start on the same checkpoint finds nothing new and adds nothing
     start_fine_stream(_stream(spark, schema, src), loader, f"{out}/ck").awaitTermination()
-    # replaying a batch without its checkpoint (a crash before commit) adds nothing either
-    loader(spark.read.parquet(f"{src}/part0"), 99)
-    got = spark.read.parquet(f"{out}/fine")
+    got = read_loaded(spark, f"{out}/fine")
     cols = [c for c in got.columns if c != "fine_id"]
     assert got.count() == got.select("fine_id").distinct().count()
     assert got.select(cols).exceptAll(m.fines.select(cols)).count() == 0
     assert m.fines.select(cols).exceptAll(got.select(cols)).count() == 0
-    rejects = spark.read.parquet(f"{out}/reject")
+    rejects = read_loaded(spark, f"{out}/reject")
     expected = m.fine_rejects.select("source_isn", "detail")
     assert rejects.count() == expected.count() == rejects.select("reject_id").distinct().count()
     assert rejects.select("source_isn", "detail").exceptAll(expected).count() == 0
@@ -78,3 +76,21 @@ def test_stream_jobs_match_sql(spark, odd_folder):
     from tests.compare import assert_same_rows
     assert_same_rows(jobs.stream_monthly_fines(spark, odd_folder), profiling_sql.STREAM_MONTHLY_FINES_SQL, odd_folder)
     assert_same_rows(jobs.stream_fine_load(spark, odd_folder), targets_sql.FINE_TABLE_SQL, odd_folder)
+
+
+def test_replayed_batch_replaces_its_own_output(spark, sf_tiny):
+    m = FleetMigration(read_fleet_sources(spark, sf_tiny))
+    out = work_dir(spark, "stream-replay")
+    m.plates.write.parquet(f"{out}/plates")
+    loader = FineStreamLoader(spark.read.parquet(f"{out}/plates"), m.sources.code_lookup,
+                              f"{out}/fine", f"{out}/reject")
+    src = read_fleet_sources(spark, sf_tiny).fine_src
+    first, second = src.filter(F.col("isn") % 2 == 0), src.filter(F.col("isn") % 2 == 1)
+    loader(first, 0)
+    loader(second, 1)
+    before = read_loaded(spark, f"{out}/fine").collect()
+    loader(second, 1)          # the same batch delivered again after a crash before its commit
+    loader(first, 0)
+    after = read_loaded(spark, f"{out}/fine")
+    assert sorted(map(tuple, before)) == sorted(map(tuple, after.collect()))
+    assert after.count() == after.select("fine_id").distinct().count() == m.fines.count()
