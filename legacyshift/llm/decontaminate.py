@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from legacyshift.llm import textbytes as tb
+from legacyshift.llm.frames import free_name
 from legacyshift.session import checkpoint_root
 
 WINDOW_WORDS = 10
@@ -192,5 +193,6 @@ def contamination_report(docs: DataFrame, benchmark: DataFrame, doc_id: str = "d
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text: str = "text") -> DataFrame:
     """``docs`` without the documents in which a benchmark window occurs."""
-    found = find_contamination(docs, benchmark, text, out="_hits")
-    return found.where(F.size("_hits") == 0).select(*docs.columns)
+    hits = free_name(docs, "hits")
+    found = find_contamination(docs, benchmark, text, out=hits)
+    return found.where(F.size(hits) == 0).select(*docs.columns)

@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 from legacyshift.llm.decontaminate import contamination_report
 from legacyshift.llm.frames import fold
 from legacyshift.llm.language_id import language_report, read_pieces
+from legacyshift.llm.language_model import score_texts
 from legacyshift.llm.licenses import license_report
+from legacyshift.llm.near_copies import group_near_copies
 from legacyshift.llm.page_text import page_report
 from legacyshift.llm.quality import quality_report
+from legacyshift.llm.repeated_text import repeats_report
 from legacyshift.llm.source_mix import mix_report
 from legacyshift.llm.vector_search import nearest
 
@@ -19,6 +22,23 @@ def _read(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{table}.parquet")
 
 
+def score_document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's likelihood under a model learned from documents outside the held-out fold."""
+    held_out = fold("doc_id", 5) == 1
+    return score_texts(_read(spark, folder, "documents"), ~held_out).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def report_repeated_text(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document already stands in earlier ones."""
+    return repeats_report(_read(spark, folder, "documents"))
+
+
+def group_document_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near copies that each document belongs to."""
+    return group_near_copies(_read(spark, folder, "documents"))
+
+
 def mix_document_sources(spark: SparkSession, folder: str) -> DataFrame:
     """How many words a mix of all documents to target weights takes of each document."""
     return mix_report(_read(spark, folder, "documents"))

@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 
 from legacyshift.llm import textbytes as tb
 from legacyshift.llm.components import components
+from legacyshift.llm.frames import free_name
 from legacyshift.session import checkpoint_root
 
 SHINGLE_WORDS = 5
@@ -335,5 +336,6 @@ def group_near_copies(docs: DataFrame, text: str = "text", doc_id: str = "doc_id
 
 def drop_near_copies(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
     """``docs`` with one document of each group."""
-    dropped = group_near_copies(docs, text, doc_id).where("NOT kept").select(F.col("doc_id").alias("_dropped"))
-    return docs.join(dropped, docs[doc_id] == F.col("_dropped"), "left_anti")
+    name = free_name(docs, "dropped")
+    dropped = group_near_copies(docs, text, doc_id).where("NOT kept").select(F.col("doc_id").alias(name))
+    return docs.join(dropped, F.col(doc_id) == F.col(name), "left_anti")
