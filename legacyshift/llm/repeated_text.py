@@ -44,6 +44,9 @@ PACK_BYTES = 8 << 20
 BUCKET_BYTES = 48 << 20
 LAST = np.iinfo(np.int64).max
 STRETCH = np.dtype([("hash", "u8"), ("doc", "i8"), ("row", "i4"), ("at", "i4"), ("strings", "i4")])
+SENT = ("doc", "row", "at", "strings")
+#: Compression of texts on their way between tasks.
+LEVEL = 5
 RANGE = np.dtype([("row", "i4"), ("start", "i4"), ("end", "i4")])
 
 
@@ -94,6 +97,29 @@ def gather(data: np.ndarray, start: np.ndarray, length: np.ndarray) -> np.ndarra
     return data[np.arange(length.sum()) + np.repeat(start - np.cumsum(length) + length, length)]
 
 
+def write_items(items: np.ndarray) -> bytes:
+    """The stretches' places, field by field; hashes can be found again from the text."""
+    return b"".join(items[field].tobytes() for field in SENT)
+
+
+def read_items(body: bytes, data: np.ndarray) -> np.ndarray:
+    """Stretches from their places and their text."""
+    items, at = np.zeros(len(body) // sum(STRETCH[f].itemsize for f in SENT), STRETCH), 0
+    for field in SENT:
+        items[field] = np.frombuffer(body, STRETCH[field], len(items), at)
+        at += len(items) * STRETCH[field].itemsize
+    length = items["strings"].astype(np.int64) + SPAN - 1
+    edge = np.append(0, np.cumsum(length))
+    for i, j in tb.slices(edge):
+        part = tb.prefix_hash(data[edge[i]: edge[j]])
+        hashes = np.full(len(part) - 1, np.iinfo(np.uint64).max)
+        hashes[: 1 - ANCHOR] = (part[ANCHOR:] - part[:-ANCHOR]) * tb.powers(tb.BASE, len(part) - ANCHOR)
+        for back in range(1, ANCHOR):  # strings that run into the next stretch
+            hashes[edge[i + 1: j + 1] - edge[i] - back] = np.iinfo(np.uint64).max
+        items["hash"][i:j] = np.minimum.reduceat(hashes, edge[i:j] - edge[i])
+    return items
+
+
 class Suffixes:
     """Sorts suffixes of one buffer, each compared up to a length of its own."""
 
@@ -234,7 +260,7 @@ class Pack:
     @staticmethod
     def write(batch: pa.RecordBatch) -> bytes:
         sink = pa.BufferOutputStream()
-        with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+        with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", LEVEL))) as out:
             out.write_batch(batch.take(pa.array(range(batch.num_rows))))
         return sink.getvalue().to_pybytes()
 
@@ -327,7 +353,7 @@ def _covered(packs: DataFrame, shared: DataFrame, buckets: int, text: int, doc_i
     """(pack, bucket, ranges): the bytes to remove in each pack."""
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        squeeze = zstandard.ZstdCompressor(level=1)
+        squeeze = zstandard.ZstdCompressor(level=LEVEL)
         for key, numbers, bodies in _groups(batches):
             pack = Pack(bodies[0], text, doc_id)
             (_, row, at, strings), hashes, edge, number = _own_anchors(pack, buckets)
@@ -358,7 +384,7 @@ def _covered(packs: DataFrame, shared: DataFrame, buckets: int, text: int, doc_i
             for mine in np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1):
                 if len(mine):
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array([int(bucket[mine[0]])]), pa.array([key]), pa.array([squeeze.compress(items[mine].tobytes())], pa.binary()),
+                        [pa.array([int(bucket[mine[0]])]), pa.array([key]), pa.array([squeeze.compress(write_items(items[mine]))], pa.binary()),
                          pa.array([squeeze.compress(gather(pack.data, start[mine], length[mine]).tobytes())], pa.binary())],
                         names=["bucket", "pack", "items", "body"])
 
@@ -369,8 +395,8 @@ def _covered(packs: DataFrame, shared: DataFrame, buckets: int, text: int, doc_i
             if not item.is_valid:
                 out.append((key, body.as_py()))
                 continue
-            items.append(np.frombuffer(open_.decompress(item.as_buffer()), STRETCH))
             texts.append(np.frombuffer(open_.decompress(body.as_buffer()), np.uint8))
+            items.append(read_items(open_.decompress(item.as_buffer()), texts[-1]))
             owner.append(np.full(len(items[-1]), key))
         if items:
             items, owner = np.concatenate(items), np.concatenate(owner)
