@@ -16,8 +16,8 @@ from legacyshift.functions.text import like_literal, like_to_regex
 
 # Largest table (in rows) that is broadcast to every executor.
 BROADCAST_MAX_ROWS = 100_000
-# Largest rule table evaluated as one expression per row.
-RULES_MAX = 512
+# Rules evaluated in one CASE expression; a longer table becomes several, tried in turn.
+RULES_PER_CASE = 256
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
@@ -98,14 +98,13 @@ def resolve_parent(child: DataFrame, parent: DataFrame, on: dict[str, str], id_c
 def hot_keys(df: DataFrame, key: str | Column, min_rows: int, max_keys: int = BROADCAST_MAX_ROWS) -> list:
     """Keys holding at least ``min_rows`` rows (a partial aggregate; at most rows / min_rows keys).
 
-    Any superset of the truly hot keys is fine for routing, so this can run on a cheap projection
-    of the raw input (e.g. one column, before de-duplication).
+    Keys only route rows, so a cheap projection of the raw input will do (e.g. one column, before
+    de-duplication). Where more than ``max_keys`` keys are that hot, the hottest are returned: the join
+    gives the same rows, and the others are small enough to stay unsplit.
     """
     k = F.col(key) if isinstance(key, str) else key
     rows = (df.select(k.alias("_k")).filter(F.col("_k").isNotNull()).groupBy("_k").count()
-            .filter(F.col("count") >= min_rows).select("_k").limit(max_keys + 1).collect())
-    if len(rows) > max_keys:
-        raise ValueError(f"more than {max_keys} keys hold {min_rows} rows or more; raise min_rows")
+            .filter(F.col("count") >= min_rows).orderBy(F.desc("count"), "_k").limit(max_keys).collect())
     return [r["_k"] for r in rows]
 
 
@@ -159,12 +158,9 @@ def resolve_reference(df: DataFrame, bridge: DataFrame, on: str, bridge_key: str
     return skew_safe_left_join(df, ref, on, bridge_key, hot_key_rows, hot, spread)
 
 
-def collect_rules(rules: DataFrame, order: Sequence[str], max_rules: int = RULES_MAX) -> list:
-    """Collect a small, size-checked rule table to build expressions from it."""
-    rows = rules.orderBy(*order).limit(max_rules + 1).collect()
-    if len(rows) > max_rules:
-        raise ValueError(f"rule table has more than {max_rules} rules; match them with a join instead")
-    return rows
+def collect_rules(rules: DataFrame, order: Sequence[str]) -> list:
+    """The rule table in precedence order, to build expressions from it."""
+    return rules.orderBy(*order).collect()
 
 
 def match_rules(value: Column, rules: Sequence, pattern_field: str,
@@ -172,17 +168,19 @@ def match_rules(value: Column, rules: Sequence, pattern_field: str,
     """First matching LIKE rule (rules already in precedence order) as a struct; NULL when none match.
 
     Matching is case-sensitive, ``_`` is one character and ``%`` any run; a backslash in a pattern is
-    an ordinary character. The rules become one chained CASE expression with constant patterns.
+    an ordinary character. The rules become chained CASE expressions with constant patterns.
     """
-    null_struct = F.struct(*[F.lit(None).alias(f) for f in result_fields])
-    expr: Column | None = None
-    for r in rules:
+    cases: list[Column] = []
+    for i, r in enumerate(rules):
         cond = value.like(like_literal(r[pattern_field]))
         hit = F.struct(*[F.lit(r[f]).alias(f) for f in result_fields])
-        expr = F.when(cond, hit) if expr is None else expr.when(cond, hit)
-    if expr is None:
-        return F.when(F.lit(False), null_struct)
-    return expr
+        if i % RULES_PER_CASE:
+            cases[-1] = cases[-1].when(cond, hit)
+        else:
+            cases.append(F.when(cond, hit))
+    if not cases:
+        return F.when(F.lit(False), F.struct(*[F.lit(None).alias(f) for f in result_fields]))
+    return F.coalesce(*cases)
 
 
 def matches_any_pattern(value: Column, patterns: Sequence[str]) -> Column:

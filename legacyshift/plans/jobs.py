@@ -263,9 +263,13 @@ def restart_after_stop(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _fine_stream(spark: SparkSession, folder: str, **options) -> DataFrame:
-    schema = read_fleet_sources(spark, folder).fine_src.schema
-    return (spark.readStream.schema(schema).option("pathGlobFilter", "fine_src.parquet")
-            .options(**options).parquet(folder))
+    """The fines as a stream, whether the table is one file or a folder of part files."""
+    from legacyshift.sources.files import is_folder
+    table = f"{folder}/fine_src.parquet"
+    stream = spark.readStream.schema(read_fleet_sources(spark, folder).fine_src.schema).options(**options)
+    if is_folder(spark, table):
+        return stream.parquet(table)
+    return stream.option("pathGlobFilter", "fine_src.parquet").parquet(folder)
 
 
 def stream_fine_load(spark: SparkSession, folder: str) -> DataFrame:

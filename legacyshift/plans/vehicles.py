@@ -74,7 +74,8 @@ def powertrain_rules(vin_powertrain_rule: DataFrame) -> list:
 
 def winning_rule(base_vin, rules: list):
     """Struct (rule_id, powertrain_code) of the first rule whose pattern LIKE-matches the base VIN."""
-    return match_rules(base_vin, rules, "vin_pattern", ["rule_id", "powertrain_code"])
+    return match_rules(base_vin, rules, "vin_pattern", ["rule_id", "powertrain_code"]).cast(
+        "struct<rule_id: bigint, powertrain_code: string>")
 
 
 def vehicle_rows(ranked: DataFrame, vehicle_type_map: DataFrame, rules: list,

@@ -1,7 +1,8 @@
 """Spark session defaults and shared work folders.
 
 Jobs that cut lineage or stage files write below the session's ``spark.checkpoint.dir``, which on a
-cluster names a shared, fault-tolerant folder. Nothing is written to a machine-local temporary folder.
+cluster names a shared, fault-tolerant folder; a cluster session without it is refused. Only a session on
+one machine falls back to a temporary folder.
 """
 
 from __future__ import annotations

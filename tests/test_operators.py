@@ -19,7 +19,7 @@ from legacyshift.operators.compare import diff_snapshots, multiset_mismatch, rep
 from legacyshift.operators.constraints import (apply_defaults, check_foreign_key, check_not_null,
                                                check_rule, check_unique, check_width)
 from legacyshift.operators.keys import assign_keys
-from legacyshift.operators.lookup import (decode, lookup, match_rules, matches_any_pattern, resolve_parent,
+from legacyshift.operators.lookup import (decode, hot_keys, lookup, match_rules, matches_any_pattern, resolve_parent,
                                           skew_safe_left_join)
 from legacyshift.operators.nested import cap_occurrences, flatten_group, flatten_multivalue, flatten_periodic
 from legacyshift.operators.ranking import cap_per_group, deduplicate, distinct_records
@@ -194,3 +194,15 @@ def test_comparisons(spark):
     rk = {r.isn: (r.copies, r.identical) for r in repeated_keys(rep, "isn", "t").collect()}
     assert rk == {1: (2, True), 2: (2, False)}
     assert multiset_mismatch(rep, rep.limit(4)).first().mismatched == 1
+
+
+def test_match_rules_of_any_number(spark):
+    rules = [{"p": f"A{i:04d}%", "code": f"c{i}"} for i in range(1200)] + [{"p": "A%", "code": "rest"}]
+    df = spark.createDataFrame([("A0000x",), ("A0511x",), ("A1199x",), ("A9",), ("B",), (None,)], "v string")
+    got = [r[0] for r in df.select(match_rules(F.col("v"), rules, "p", ["code"])["code"]).collect()]
+    assert got == ["c0", "c511", "c1199", "rest", None, None]
+
+
+def test_hot_keys_beyond_the_limit_are_the_hottest(spark):
+    df = spark.createDataFrame([(k,) for k in "aaabbbbcc"], "k string")
+    assert hot_keys(df, "k", 2, max_keys=2) == ["b", "a"]

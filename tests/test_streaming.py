@@ -10,6 +10,7 @@ from legacyshift.plans.sources import read_fleet_sources
 from legacyshift.session import work_dir
 from legacyshift.streaming.fine_load import FineStreamLoader, read_loaded, start_fine_stream
 from legacyshift.streaming.monthly import start_monthly_totals
+from tests.conftest import FLEET_TABLES
 
 
 def _split_source(spark, folder, parts=4):
@@ -94,3 +95,12 @@ def test_replayed_batch_replaces_its_own_output(spark, sf_tiny):
     after = read_loaded(spark, f"{out}/fine")
     assert sorted(map(tuple, before)) == sorted(map(tuple, after.collect()))
     assert after.count() == after.select("fine_id").distinct().count() == m.fines.count()
+
+
+def test_monthly_stream_reads_a_folder_of_part_files(spark, sf_tiny, tmp_path):
+    """The fines split into part files give the totals of the single file."""
+    for name in FLEET_TABLES:
+        table = spark.read.parquet(f"{sf_tiny}/{name}.parquet")
+        (table.repartition(3) if name == "fine_src" else table).write.parquet(f"{tmp_path}/{name}.parquet")
+    one, many = (sorted(jobs.stream_monthly_fines(spark, str(f)).collect(), key=str) for f in (sf_tiny, tmp_path))
+    assert one == many
