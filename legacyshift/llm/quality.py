@@ -62,8 +62,8 @@ class ByteNetwork:
             "shift": np.zeros(FILTERS), "vote": rng.normal(0, 0.3, FILTERS), "bias": np.zeros(1)}
         self.weights = {k: w.astype(np.float32) for k, w in self.weights.items()}
 
-    def respond(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Largest response of each filter in each chunk, and where it was."""
+    def respond(self, rows: np.ndarray, places: bool = True) -> tuple[np.ndarray, np.ndarray]:
+        """Largest response of each filter in each chunk and, if ``places`` are wanted, where it was."""
         w = self.weights
         table = np.einsum("be,wef->wbf", w["embed"], w["filters"])
         best = np.empty((len(rows), FILTERS), np.float32)
@@ -73,6 +73,9 @@ class ByteNetwork:
             out = table[0][part[:, :CHUNK]]
             for j in range(1, WIDTH):
                 out += table[j][part[:, j: j + CHUNK]]
+            if not places:
+                best[i: i + 64] = out.max(1)
+                continue
             where[i: i + 64] = out.argmax(1)
             best[i: i + 64] = np.take_along_axis(out, where[i: i + 64][:, None], 1)[:, 0]
         return best + w["shift"], where
@@ -80,7 +83,7 @@ class ByteNetwork:
     def score(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Probability of label 1 for each text."""
         rows, owner = chunks(data, offsets)
-        best, _ = self.respond(rows)
+        best, _ = self.respond(rows, places=False)
         votes = np.maximum(best, 0) @ self.weights["vote"]
         mean = np.bincount(owner, votes, len(offsets) - 1) / np.bincount(owner, minlength=len(offsets) - 1)
         return 1 / (1 + np.exp(-np.clip(mean + self.weights["bias"][0], -30, 30)))
