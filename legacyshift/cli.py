@@ -11,7 +11,7 @@ from __future__ import annotations
 import argparse
 import sys
 
-from legacyshift.plans.pipeline import EXIT_FAILED, migrate
+from legacyshift.plans.pipeline import EXIT_FAILED, migrate, migrate_delivery
 from legacyshift.session import build_session
 
 
@@ -28,19 +28,31 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--from-contract", action="store_true",
                      help="load from the validated contract files instead of the nested sources")
     run.add_argument("--master", default=None)
+    load = sub.add_parser("load-delivery", help="migrate from a delivered folder of contract files")
+    load.add_argument("--delivery", required=True, help="folder with the four contract files and the manifest")
+    load.add_argument("--sources", required=True, help="folder with the reference tables")
+    load.add_argument("--store", required=True)
+    load.add_argument("--master", default=None)
     rec = sub.add_parser("reconcile", help="check a store's published targets against the sources")
     rec.add_argument("--sources", required=True)
     rec.add_argument("--store", required=True)
     rec.add_argument("--master", default=None)
     args = parser.parse_args(argv)
 
+    if args.command == "migrate" and args.skip_extract and args.from_contract:
+        parser.error("--from-contract loads the extracted files, so it can't go with --skip-extract; "
+                     "use load-delivery for files that exist already")
+
     spark = build_session(f"legacyshift-{args.command}", master=args.master)
     if args.command == "reconcile":
         return reconcile_store(spark, args.sources, args.store)
     try:
-        result = migrate(spark, args.sources, args.store, run_id=args.run_id,
-                         skip_extract=args.skip_extract, strict_vin_length=args.strict_vin_length,
-                         load_from_contract=args.from_contract)
+        if args.command == "load-delivery":
+            result = migrate_delivery(spark, args.delivery, args.sources, args.store)
+        else:
+            result = migrate(spark, args.sources, args.store, run_id=args.run_id,
+                             skip_extract=args.skip_extract, strict_vin_length=args.strict_vin_length,
+                             load_from_contract=args.from_contract)
     except Exception as err:
         print(f"FAILED: {err}", file=sys.stderr)
         return EXIT_FAILED

@@ -52,9 +52,9 @@ def check_foreign_key(child: DataFrame, table: str, col: str, parent: DataFrame,
                       parent_col: str) -> DataFrame:
     """Child rows with a non-NULL reference that finds no parent; a NULL reference passes."""
     keys = parent.select(F.col(parent_col).alias("_pk")).distinct()
-    missing = (child.filter(F.col(col).isNotNull())
-               .join(keys, F.col(col) == F.col("_pk"), "left_anti")
-               .agg(F.count(F.lit(1)).cast("long").alias("violations")))
+    children = child.filter(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("_n"))
+    missing = (children.join(keys, F.col(col) == F.col("_pk"), "left_anti")
+               .agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("violations")))
     return missing.select(F.lit(table).alias("table"), F.lit(col).alias("constraint"), "violations")
 
 

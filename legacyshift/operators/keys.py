@@ -69,6 +69,22 @@ def assign_keys(df: DataFrame, id_col: str, key: str, prefix: Sequence[str] = ()
             .drop("_bucket", "_offset"))
 
 
+def keep_keys(df: DataFrame, id_col: str, key: str, order: str, known: DataFrame, start: int,
+              materialize=None) -> DataFrame:
+    """Add ``id_col``: rows whose ``key`` is in ``known`` (key, id) keep that id.
+
+    The others are numbered from ``start`` in the order of ``order``. The key is unique on both sides.
+    ``materialize`` may store the matched rows, which are read three times.
+    """
+    ids = known.select(F.col(key).alias("_known"), F.col(id_col))
+    matched = df.join(ids, F.col(key) == F.col("_known"), "left").drop("_known")
+    if materialize is not None:
+        matched = materialize(matched)
+    fresh = matched.filter(F.col(id_col).isNull()).drop(id_col)
+    return (matched.filter(F.col(id_col).isNotNull())
+            .unionByName(assign_keys(fresh, id_col, order, start=start)))
+
+
 def next_key_start(df: DataFrame, id_col: str) -> int:
     """One past the largest id in use (1 for an empty table): where new ids may start."""
     hi = df.agg(F.max(id_col)).first()[0]

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from legacyshift.functions.text import like_literal, like_to_regex
 
@@ -158,9 +159,59 @@ def resolve_reference(df: DataFrame, bridge: DataFrame, on: str, bridge_key: str
     return skew_safe_left_join(df, ref, on, bridge_key, hot_key_rows, hot, spread)
 
 
-def collect_rules(rules: DataFrame, order: Sequence[str]) -> list:
-    """The rule table in precedence order, to build expressions from it."""
-    return rules.orderBy(*order).collect()
+def add_matching_rule(df: DataFrame, value: str, rules: DataFrame, pattern: str, order: Sequence[str],
+                      results: Sequence[str], out: str) -> DataFrame:
+    """Add ``out``: ``results`` of the first rule (by ``order``) whose LIKE pattern matches ``value``.
+
+    NULL when none matches. A short rule table becomes one expression without a shuffle; a longer one is
+    joined, so the number of rules is not limited.
+    """
+    kind = StructType([rules.schema[r] for r in results])
+    first = rules.orderBy(*order).limit(RULES_PER_CASE + 1).collect()
+    if len(first) <= RULES_PER_CASE:
+        return df.withColumn(out, match_rules(F.col(value), first, pattern, results).cast(kind))
+    return _join_matching_rule(df, value, rules, pattern, order, results, out).withColumn(
+        out, F.col(out).cast(kind))
+
+
+def _substrings(text: Column, length: int) -> Column:
+    """Every substring of the given length; none when the text is shorter."""
+    starts = F.sequence(F.lit(1), F.greatest(F.length(text) - length + 1, F.lit(1)))
+    return F.when(F.length(text) >= length, F.transform(starts, lambda i: F.substr(text, i, F.lit(length)))) \
+        .otherwise(F.array().cast("array<string>"))
+
+
+def _join_matching_rule(df: DataFrame, value: str, rules: DataFrame, pattern: str, order: Sequence[str],
+                        results: Sequence[str], out: str) -> DataFrame:
+    """Match by a join on each pattern's longest literal run, which a matching value must contain.
+
+    Patterns of wildcards alone have no such run. Whether they match depends on the value's length only,
+    so one rule for each such shape decides, and those few become an expression.
+    """
+    fields = list(dict.fromkeys([*order, *results]))
+    runs = F.regexp_extract_all(F.col(pattern), F.lit("([^_%]+)"), 1)
+    longest = F.array_max(F.transform(runs, lambda r: F.struct(F.length(r).alias("n"), r.alias("text"))))
+    keyed = rules.select(F.struct(*fields).alias("_rule"), F.col(pattern).alias("_pattern"),
+                         longest["text"].alias("_literal"))
+    shape = F.concat(F.regexp_replace("_pattern", "%", ""),
+                     F.when(F.contains("_pattern", F.lit("%")), F.lit("%")).otherwise(F.lit("")))
+    wild = (keyed.filter(F.col("_literal").isNull()).groupBy(shape.alias("_pattern"))
+            .agg(F.min("_rule").alias("_rule")).orderBy("_rule").select("_pattern", "_rule.*").collect())
+    open_rule = match_rules(F.col(value), wild, "_pattern", fields).cast(keyed.schema["_rule"].dataType)
+
+    literal = keyed.filter(F.col("_literal").isNotNull())
+    lengths = [r[0] for r in literal.select(F.length("_literal")).distinct().collect()]
+    v = F.col("_value")
+    pieces = [_substrings(v, n) for n in lengths] or [F.array().cast("array<string>")]
+    values = df.select(F.col(value).alias("_value")).filter(v.isNotNull()).distinct()
+    winners = (values.withColumn("_literal", F.explode(F.array_distinct(F.concat(*pieces))))
+               .join(literal, "_literal")
+               .filter(F.like(v, F.replace("_pattern", F.lit("\\"), F.lit("\\\\"))))
+               .groupBy("_value").agg(F.min("_rule").alias("_winner")))
+    best = F.least(F.col("_winner"), open_rule)
+    return (df.join(winners, F.col(value) == v, "left")
+            .withColumn(out, F.when(best.isNotNull(), F.struct(*[best[r].alias(r) for r in results])))
+            .drop("_value", "_winner"))
 
 
 def match_rules(value: Column, rules: Sequence, pattern_field: str,

@@ -32,12 +32,12 @@ def load_and_flag(df: DataFrame, cond: Column) -> tuple[DataFrame, DataFrame]:
     return df, df.filter(F.coalesce(cond, F.lit(False)))
 
 
-def quarantine(df: DataFrame, source_file: str, key: str | Column, reason: str,
+def quarantine(df: DataFrame, source_file: str, key: str | Column, reason: str | Column,
                detail: Column) -> DataFrame:
     """Turn rows into standard reject records ``(source_file, source_isn, reason, detail)``."""
     key_col = F.col(key) if isinstance(key, str) else key
     return df.select(F.lit(source_file).alias("source_file"), key_col.cast("long").alias("source_isn"),
-                     F.lit(reason).alias("reason"), detail.cast("string").alias("detail"))
+                     (reason if isinstance(reason, Column) else F.lit(reason)).alias("reason"), detail.cast("string").alias("detail"))
 
 
 def collect_rejects(*dfs: DataFrame) -> DataFrame:

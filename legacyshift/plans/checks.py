@@ -11,20 +11,23 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from legacyshift.functions.text import base_key, clean_text
 from legacyshift.operators.aggregate import capped_totals, count_where
 from legacyshift.operators.constraints import (check_foreign_key, check_not_null, check_rule,
                                                check_unique, check_width)
-from legacyshift.operators.lookup import collect_rules, matches_any_pattern
+from legacyshift.operators.lookup import RULES_PER_CASE, add_matching_rule, matches_any_pattern
 from legacyshift.plans.sources import REFERENCE_TABLE_ROWS, FleetSources
 
 VIN_LENGTH = 17
 PLATE_CAP = 3
 CHECK_ORDER = ("vehicles", "plates", "conservation", "type_mapped", "classified", "from_vin",
                "fines", "offences", "payments", "fines_resolved", "rejects")
+# Checks whose expected value comes from the vehicle counts or the fine counts.
+VEHICLE_COUNT_CHECKS = {"vehicles", "plates", "conservation", "classified", "rejects"}
+FINE_COUNT_CHECKS = {"fines", "offences", "payments", "fines_resolved", "rejects"}
 
 
 class SourceExpectations:
@@ -62,10 +65,17 @@ class SourceExpectations:
             F.count(F.lit(1)).alias("n"))
 
     def rule_matched_bases(self) -> DataFrame:
-        rules = collect_rules(self.s.vin_powertrain_rule.select("rule_id", "vin_pattern"), ["rule_id"])
-        hit = matches_any_pattern(F.col("base"), [r["vin_pattern"] for r in rules])
-        return (self.vehicle_records().select("base").distinct()
-                .agg(F.count_if(hit).alias("n")))
+        """One row: base VINs that at least one rule matches, tested with one regular expression.
+
+        A rule table too long for that is joined.
+        """
+        bases = self.vehicle_records().select("base").distinct()
+        rules = self.s.vin_powertrain_rule
+        patterns = [r[0] for r in rules.select("vin_pattern").limit(RULES_PER_CASE + 1).collect()]
+        if len(patterns) <= RULES_PER_CASE:
+            return bases.agg(F.count_if(matches_any_pattern(F.col("base"), patterns)).alias("n"))
+        hit = add_matching_rule(bases, "base", rules, "vin_pattern", ["rule_id"], ["rule_id"], "_rule")
+        return hit.agg(F.count("_rule").alias("n"))
 
     def kept_plates(self) -> DataFrame:
         """Distinct non-NULL plates of the first ``plate_cap`` registrations of each base VIN."""
@@ -75,15 +85,21 @@ class SourceExpectations:
                 .select(F.col("reg_num").alias("_plate")).distinct())
 
     def fine_counts(self) -> DataFrame:
-        """One row: fines, offence occurrences, payment occurrences and fines on a kept plate."""
+        """One row: fines, offence occurrences, payment occurrences and fines on a kept plate.
+
+        Fines are counted per plate first, so a plate with many fines reaches the join as one row.
+        """
         fines = self.fine_records().select("isn", clean_text("plate_no").alias("plate"),
                                            F.size("offence_codes").alias("_o"), F.size("payments").alias("_p"))
-        flagged = fines.join(self.kept_plates().withColumn("_kept", F.lit(True)),
+        per_plate = fines.groupBy("plate").agg(
+            F.count(F.lit(1)).alias("_n"), F.sum(F.greatest("_o", F.lit(0))).alias("_o"),
+            F.sum(F.greatest("_p", F.lit(0))).alias("_p"))
+        flagged = per_plate.join(self.kept_plates().withColumn("_kept", F.lit(True)),
                              F.col("plate") == F.col("_plate"), "left")
-        return flagged.agg(F.count(F.lit(1)).alias("fines"),
-                           F.coalesce(F.sum(F.greatest("_o", F.lit(0))), F.lit(0)).cast("long").alias("offences"),
-                           F.coalesce(F.sum(F.greatest("_p", F.lit(0))), F.lit(0)).cast("long").alias("payments"),
-                           F.count_if(F.coalesce("_kept", F.lit(False))).alias("resolved"))
+        totals = {"fines": F.col("_n"), "offences": F.col("_o"), "payments": F.col("_p"),
+                  "resolved": F.when(F.col("_kept"), F.col("_n"))}
+        return flagged.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(name)
+                             for name, c in totals.items()])
 
 
 def _check(name: str, expected: DataFrame, expected_col: str, actual: DataFrame, actual_col: str) -> DataFrame:
@@ -102,6 +118,11 @@ def _total(*parts: DataFrame) -> DataFrame:
         F.coalesce(F.sum("n"), F.lit(0)).alias("n"))
 
 
+def _computed(counts: DataFrame) -> DataFrame:
+    """A one-row result, computed now, as a frame that is never computed again."""
+    return counts.sparkSession.createDataFrame([counts.first()], counts.schema)
+
+
 def _count(df: DataFrame, cond=None) -> DataFrame:
     if cond is None:
         return count_where(df, total="n")
@@ -110,36 +131,37 @@ def _count(df: DataFrame, cond=None) -> DataFrame:
 
 def reconcile_checks(sources: FleetSources, targets: dict[str, DataFrame],
                      names: tuple[str, ...] = CHECK_ORDER) -> DataFrame:
-    """The eleven count checks as rows ``(check, expected, actual, ok)``."""
+    """The eleven count checks as rows ``(check, expected, actual, ok)``.
+
+    Only the targets that the named checks need are looked up. The expected counts that several checks
+    share are computed once and kept as one-row results.
+    """
     exp = SourceExpectations(sources)
-    vehicle = targets["vehicle"]
-    plates = targets["vehicle_plate"]
-    fines = targets["traffic_fine"]
-    rejects = targets["migration_reject"]
-    vc = exp.vehicle_counts()
-    fc = exp.fine_counts()
+    vc = _computed(exp.vehicle_counts()) if VEHICLE_COUNT_CHECKS & set(names) else None
+    fc = _computed(exp.fine_counts()) if FINE_COUNT_CHECKS & set(names) else None
     builders = {
-        "vehicles": lambda: _check("vehicles", vc, "bases", _count(vehicle), "n"),
-        "plates": lambda: _check("plates", vc, "kept", _count(plates), "n"),
+        "vehicles": lambda: _check("vehicles", vc, "bases", _count(targets["vehicle"]), "n"),
+        "plates": lambda: _check("plates", vc, "kept", _count(targets["vehicle_plate"]), "n"),
         "conservation": lambda: _check(
             "conservation", vc, "records",
-            _total(_count(plates), _count(rejects, F.col("source_file") == "vehicles.csv")), "n"),
+            _total(_count(targets["vehicle_plate"]),
+                   _count(targets["migration_reject"], F.col("source_file") == "vehicles.csv")), "n"),
         "type_mapped": lambda: _check("type_mapped", exp.mapped_survivors(), "n",
-                                      _count(vehicle, F.col("vehicle_type_code") != "UN"), "n"),
+                                      _count(targets["vehicle"], F.col("vehicle_type_code") != "UN"), "n"),
         "classified": lambda: _check("classified", vc, "bases",
-                                     _count(vehicle, F.col("powertrain_code").isNotNull()), "n"),
+                                     _count(targets["vehicle"], F.col("powertrain_code").isNotNull()), "n"),
         "from_vin": lambda: _check("from_vin", exp.rule_matched_bases(), "n",
-                                   _count(vehicle, F.col("powertrain_source").startswith("VIN_RULE")), "n"),
-        "fines": lambda: _check("fines", fc, "fines", _count(fines), "n"),
+                                   _count(targets["vehicle"], F.col("powertrain_source").startswith("VIN_RULE")), "n"),
+        "fines": lambda: _check("fines", fc, "fines", _count(targets["traffic_fine"]), "n"),
         "offences": lambda: _check("offences", fc, "offences", _count(targets["traffic_fine_offence"]), "n"),
         "payments": lambda: _check("payments", fc, "payments", _count(targets["traffic_fine_payment"]), "n"),
         "fines_resolved": lambda: _check("fines_resolved", fc, "resolved",
-                                         _count(fines, F.col("vehicle_id").isNotNull()), "n"),
+                                         _count(targets["traffic_fine"], F.col("vehicle_id").isNotNull()), "n"),
         "rejects": lambda: _check(
             "rejects",
             _total(vc.select(F.col("surplus").alias("n")),
                    fc.select((F.col("fines") - F.col("resolved")).alias("n"))), "n",
-            _count(rejects), "n"),
+            _count(targets["migration_reject"]), "n"),
     }
     return reduce(lambda a, b: a.unionByName(b), [builders[n]() for n in names])
 
@@ -244,7 +266,3 @@ def check_plate_seq_rule(plates: DataFrame, cap: int = PLATE_CAP) -> DataFrame:
 def check_widths_targets(targets: dict[str, DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b),
                   [check_width(targets[t], t, WIDTHS.get(t), DIGITS.get(t)) for t in WIDTHS])
-
-
-def empty_report(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], "check string, expected bigint, actual bigint, ok boolean")

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from legacyshift.functions.dates import format_yyyymmdd, parse_yyyymmdd
 from legacyshift.functions.text import clean_text, describe
-from legacyshift.operators.keys import assign_keys
 from legacyshift.operators.lookup import decode, resolve_reference
 from legacyshift.operators.nested import flatten_multivalue, flatten_periodic
 from legacyshift.operators.ranking import distinct_records
@@ -45,19 +44,15 @@ def fine_records(fine_src: DataFrame) -> DataFrame:
     )
 
 
-def keyed_fines(records: DataFrame, plates: DataFrame, code_lookup: DataFrame, bounds=None,
-                hot_key_rows: int | None = None, rows_per_bucket: int | None = None,
-                hot_plates: list | None = None, broadcast_codes: bool | None = None) -> DataFrame:
-    """Fines with their dense ``fine_id`` (isn order), resolved vehicle and decoded status.
+def resolved_fines(keyed: DataFrame, plates: DataFrame, code_lookup: DataFrame, hot_plates: list,
+                   broadcast_codes: bool | None = None) -> DataFrame:
+    """Numbered fine records with their resolved vehicle and decoded status.
 
     The repeating offence codes and payments are kept for the child tables. ``hot_plates`` names
     plates carrying so many fines that they are joined by broadcast.
     """
-    kwargs = {} if rows_per_bucket is None else {"rows_per_bucket": rows_per_bucket}
-    keyed = assign_keys(records, "fine_id", "isn", bounds=bounds, **kwargs)
     resolved = resolve_reference(keyed, plates, on="plate_no", bridge_key="plate_no",
                                  id_col="vehicle_id", order_col="source_isn", out_col="vehicle_id",
-                                 hot_key_rows=None if hot_plates is not None else hot_key_rows,
                                  hot=hot_plates, spread="isn")
     return decode(resolved, code_lookup, "FINE_STATUS", "status", "status_desc",
                   broadcast=broadcast_codes)

@@ -6,45 +6,68 @@ legacy extracts and the five reference tables.
 
 from __future__ import annotations
 
+import dataclasses
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
-from legacyshift.plans.migration import FleetMigration, MigrationConfig, surrogate_keys
-from legacyshift.plans.sources import read_fleet_sources
+from legacyshift.plans import checks
+from legacyshift.plans.load import WrittenTargets
+from legacyshift.plans.migration import FleetMigration, surrogate_keys
+from legacyshift.plans.refresh import Refresh, moved_fines, refresh_store
+from legacyshift.plans.sources import read_fleet_sources, read_table
+from legacyshift.session import work_dir
+from legacyshift.sources.store import TableStore
+
+log = logging.getLogger(__name__)
+
 
+def load(spark: SparkSession, folder: str) -> WrittenTargets:
+    """The targets over the tables of ``folder``, written to a new store as they are asked for."""
+    store = TableStore(spark, work_dir(spark, "store"))
+    return WrittenTargets(store, TableStore.new_run_id(), read_fleet_sources(spark, folder))
 
-def migration(spark: SparkSession, folder: str, config: MigrationConfig | None = None) -> FleetMigration:
-    """The migration graph over the tables of ``folder``."""
-    return FleetMigration(read_fleet_sources(spark, folder), config)
+
+def migration(spark: SparkSession, folder: str) -> FleetMigration:
+    """The migration over the tables of ``folder``; what several results share is stored once."""
+    return load(spark, folder).migration
 
 
 def build_vehicles(spark: SparkSession, folder: str) -> DataFrame:
-    """One vehicle per base VIN: survivor row, standard type, powertrain with its provenance."""
-    return migration(spark, folder).vehicles
+    """One vehicle per base VIN: survivor row, standard type, powertrain with its provenance.
+
+    Short and missing VINs are reported before the table is written; they do not stop it.
+    """
+    targets = load(spark, folder)
+    vin = checks.check_vin_length(targets.migration.sources).first()
+    if not vin["ok"]:
+        log.warning("%d short or missing VINs, first isn %d", vin["short_vins"], vin["first_isn"])
+    return targets["vehicle"]
 
 
 def build_vehicle_plates(spark: SparkSession, folder: str) -> DataFrame:
     """The first three registrations of each vehicle as its plates."""
-    return migration(spark, folder).plates
+    return load(spark, folder)["vehicle_plate"]
 
 
 def build_traffic_fines(spark: SparkSession, folder: str) -> DataFrame:
     """Every fine with its plate resolved to a vehicle and its status decoded."""
-    return migration(spark, folder).fines
+    return load(spark, folder)["traffic_fine"]
 
 
 def build_fine_offences(spark: SparkSession, folder: str) -> DataFrame:
     """Each fine's offence codes under the fine's surrogate key, decoded."""
-    return migration(spark, folder).offences
+    return load(spark, folder)["traffic_fine_offence"]
 
 
 def build_fine_payments(spark: SparkSession, folder: str) -> DataFrame:
     """Each fine's part payments under the fine's surrogate key, dates parsed, methods decoded."""
-    return migration(spark, folder).payments
+    return load(spark, folder)["traffic_fine_payment"]
 
 
 def migration_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """The shared quarantine: surplus registrations and fines whose plate finds no vehicle."""
-    return migration(spark, folder).rejects
+    return load(spark, folder)["migration_reject"]
 
 
 def assign_surrogate_keys(spark: SparkSession, folder: str) -> DataFrame:
@@ -127,7 +150,6 @@ approx_amount_quantiles = _source_job("approx_amount_quantiles")
 def diff_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     """Record-by-record changes between the register extract and its later extract."""
     from legacyshift.plans import profiling
-    from legacyshift.plans.sources import read_table
 
     return profiling.diff_vehicle_snapshots(read_table(spark, folder, "vehicle_src"),
                                             read_table(spark, folder, "vehicle_src_next"))
@@ -135,9 +157,8 @@ def diff_snapshots(spark: SparkSession, folder: str) -> DataFrame:
 
 def _reconcile_job(name: str, check: str):
     def job(spark: SparkSession, folder: str) -> DataFrame:
-        from legacyshift.plans.checks import reconcile_checks
-        m = migration(spark, folder)
-        return reconcile_checks(m.sources, m.targets(), (check,))
+        targets = load(spark, folder)
+        return checks.reconcile_checks(targets.migration.sources, targets, (check,))
 
     job.__name__ = name
     job.__doc__ = f"Reconciliation check '{check}': source expectation against the loaded targets."
@@ -159,66 +180,57 @@ check_reject_count = _reconcile_job("check_reject_count", "rejects")
 
 def reconcile_verdict(spark: SparkSession, folder: str) -> DataFrame:
     """All eleven checks and the reference counts folded into one verdict."""
-    from legacyshift.plans import checks
-    m = migration(spark, folder)
-    return checks.reconcile_verdict(checks.reconcile_checks(m.sources, m.targets()),
-                                    checks.reference_table_counts(m.sources))
+    targets = load(spark, folder)
+    sources = targets.migration.sources
+    return checks.reconcile_verdict(checks.reconcile_checks(sources, targets),
+                                    checks.reference_table_counts(sources))
 
 
 def check_vin_length(spark: SparkSession, folder: str) -> DataFrame:
     """Records whose VIN is missing or shorter than 17 characters: count, first isn, ok."""
-    from legacyshift.plans import checks
     return checks.check_vin_length(read_fleet_sources(spark, folder))
 
 
 def reference_table_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Configured against actual row counts of the reference tables."""
-    from legacyshift.plans import checks
     return checks.reference_table_counts(read_fleet_sources(spark, folder))
 
 
 def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
     """NULLs in required target columns."""
-    from legacyshift.plans import checks
-    return checks.check_not_null_targets(migration(spark, folder).targets())
+    return checks.check_not_null_targets(load(spark, folder))
 
 
 def check_unique_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Rows breaking a primary or unique key of the targets."""
-    from legacyshift.plans import checks
-    return checks.check_unique_targets(migration(spark, folder).targets())
+    return checks.check_unique_targets(load(spark, folder))
 
 
 def check_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Child rows whose reference finds no parent."""
-    from legacyshift.plans import checks
-    m = migration(spark, folder)
-    return checks.check_foreign_keys_targets(m.targets(), m.sources)
+    targets = load(spark, folder)
+    return checks.check_foreign_keys_targets(targets, targets.migration.sources)
 
 
 def check_plate_seq_rule(spark: SparkSession, folder: str) -> DataFrame:
     """Plates numbered outside 1 to 3."""
-    from legacyshift.plans import checks
-    return checks.check_plate_seq_rule(migration(spark, folder).plates)
+    return checks.check_plate_seq_rule(load(spark, folder)["vehicle_plate"])
 
 
 def check_widths(spark: SparkSession, folder: str) -> DataFrame:
     """Target values wider than their declared width or precision."""
-    from legacyshift.plans import checks
-    return checks.check_widths_targets(migration(spark, folder).targets())
+    return checks.check_widths_targets(load(spark, folder))
 
 
 def extract_flat_files(spark: SparkSession, folder: str) -> DataFrame:
     """Write the four contract files and a manifest to a new work folder; records per file."""
     from legacyshift.plans import extract
-    from legacyshift.session import work_dir
     return extract.extract_flat_files(spark, read_fleet_sources(spark, folder), work_dir(spark, "extract"))
 
 
 def validate_inputs(spark: SparkSession, folder: str) -> DataFrame:
     """Extract the contract files, then validate every row of each against its declared types."""
     from legacyshift.plans import extract
-    from legacyshift.session import work_dir
     out = work_dir(spark, "extract")
     extract.extract_flat_files(spark, read_fleet_sources(spark, folder), out)
     return extract.validate_inputs(spark, out)
@@ -227,7 +239,6 @@ def validate_inputs(spark: SparkSession, folder: str) -> DataFrame:
 def check_manifest(spark: SparkSession, folder: str) -> DataFrame:
     """Extract the contract files, then compare the manifest's counts with the records in each file."""
     from legacyshift.plans import extract
-    from legacyshift.session import work_dir
     out = work_dir(spark, "extract")
     extract.extract_flat_files(spark, read_fleet_sources(spark, folder), out)
     return extract.check_manifest(spark, out)
@@ -236,7 +247,6 @@ def check_manifest(spark: SparkSession, folder: str) -> DataFrame:
 def contract_csv_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     """Write the four contract shapes as CSV and read them back; nothing may change."""
     from legacyshift.plans import extract
-    from legacyshift.session import work_dir
     return extract.contract_csv_roundtrip(spark, read_fleet_sources(spark, folder),
                                           work_dir(spark, "roundtrip"))
 
@@ -244,21 +254,18 @@ def contract_csv_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
 def migrate_all(spark: SparkSession, folder: str) -> DataFrame:
     """Extract, validate, load, reconcile and publish into a new store; the run's stage report."""
     from legacyshift.plans.pipeline import migrate
-    from legacyshift.session import work_dir
     return migrate(spark, folder, work_dir(spark, "store")).report(spark)
 
 
 def full_reload(spark: SparkSession, folder: str) -> DataFrame:
     """Reload twice and once with a failing gate: identical reruns, failed runs publish nothing."""
     from legacyshift.plans.pipeline import full_reload as reload_drill
-    from legacyshift.session import work_dir
     return reload_drill(spark, folder, work_dir(spark, "store"))
 
 
 def restart_after_stop(spark: SparkSession, folder: str) -> DataFrame:
     """Stop a run partway, resume it, and compare it with an uninterrupted run."""
     from legacyshift.plans.pipeline import restart_after_stop as restart_drill
-    from legacyshift.session import work_dir
     return restart_drill(spark, folder, work_dir(spark, "store"))
 
 
@@ -275,7 +282,6 @@ def _fine_stream(spark: SparkSession, folder: str, **options) -> DataFrame:
 def stream_fine_load(spark: SparkSession, folder: str) -> DataFrame:
     """Load fine_src as a stream into the fine table (plates built first); the final fine table."""
     from legacyshift.streaming.fine_load import FineStreamLoader, read_loaded, start_fine_stream
-    from legacyshift.session import work_dir
     m = migration(spark, folder)
     out = work_dir(spark, "fine-stream")
     m.plates.write.parquet(f"{out}/vehicle_plate")
@@ -290,7 +296,6 @@ def stream_fine_load(spark: SparkSession, folder: str) -> DataFrame:
 def stream_monthly_fines(spark: SparkSession, folder: str) -> DataFrame:
     """Running fine counts and amounts per offence month from fine_src read as a stream."""
     from legacyshift.streaming.monthly import start_monthly_totals
-    from legacyshift.session import work_dir
     out = work_dir(spark, "monthly-stream")
     start_monthly_totals(_fine_stream(spark, folder), f"{out}/result", f"{out}/_checkpoint").awaitTermination()
     return spark.read.parquet(f"{out}/result")
@@ -308,26 +313,61 @@ def learned_fuel_text_classifier(spark: SparkSession, folder: str) -> DataFrame:
     return learned(migration(spark, folder))
 
 
+def _migrated_then_refreshed(spark: SparkSession, folder: str) -> Refresh:
+    """Migrate the register into a new store, then refresh that store with the later extract."""
+    targets = load(spark, folder)
+    for name in targets:
+        targets[name]
+    targets.store.publish(targets.run_id)
+    later = dataclasses.replace(targets.migration.sources,
+                                vehicle_src=read_table(spark, folder, "vehicle_src_next"))
+    return refresh_store(targets.store, later)
+
+
 def vehicle_snapshot_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """Build vehicles from the register, write them, then merge the later extract into them."""
-    from legacyshift.plans.migration import FleetMigration
-    from legacyshift.plans.sources import read_table
-    from legacyshift.plans.upsert import upsert_vehicle_snapshot
-    from legacyshift.session import work_dir
-    from legacyshift.sources.store import TableStore
-    import dataclasses
-
-    store = TableStore(spark, work_dir(spark, "vehicle-store"))
-    first = migration(spark, folder)
-    run = TableStore.new_run_id()
-    store.write(run, "vehicle", first.vehicles)
-    store.publish(run)
-    later_sources = dataclasses.replace(first.sources, vehicle_src=read_table(spark, folder, "vehicle_src_next"))
-    return upsert_vehicle_snapshot(store, FleetMigration(later_sources))
+    """The vehicle table after a migrated store took in the later extract; ids are stable."""
+    return _migrated_then_refreshed(spark, folder).targets["vehicle"]
+
+
+def refresh_all_targets(spark: SparkSession, folder: str) -> DataFrame:
+    """Refresh all six targets with the later extract; the fines that change vehicle."""
+    return moved_fines(_migrated_then_refreshed(spark, folder))
+
+
+def plate_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Per plate, every vehicle and registration rank that carried it in either register extract."""
+    from legacyshift.plans import profiling
+    return profiling.plate_history(read_table(spark, folder, "vehicle_src"),
+                                   read_table(spark, folder, "vehicle_src_next"))
+
+
+def freeze_powertrain_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Freeze powertrains decided from fuel text into VIN rules, then apply them to the later extract."""
+    from legacyshift.plans import rules
+    return rules.freeze_powertrain_rules(load(spark, folder), read_table(spark, folder, "vehicle_src_next"))
+
+
+def suggest_vin_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """VIN rules proposed from what inspectors wrote about the drive."""
+    from legacyshift.plans import rules
+    return rules.suggest_vin_rules(read_table(spark, folder, "inspection_src"),
+                                   read_table(spark, folder, "vin_powertrain_rule"))
+
+
+def rebuild_fine_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Migrate the fines, then rebuild the nested legacy records from the written tables as a table."""
+    from legacyshift.plans import rollback
+    targets = load(spark, folder)
+    return targets.store.write(targets.run_id, "fine_records", rollback.rebuild_fine_records(targets))
+
+
+def load_enforced_targets(spark: SparkSession, folder: str) -> DataFrame:
+    """Load only rows that meet the target model's constraints; every refused row with its reason."""
+    from legacyshift.plans.enforce import load_enforced
+    return load_enforced(load(spark, folder), TableStore.new_run_id())
 
 
 def contract_file_migration(spark: SparkSession, folder: str) -> DataFrame:
     """Extract to contract files, then load and reconcile from those files; the run's stage report."""
     from legacyshift.plans.pipeline import migrate
-    from legacyshift.session import work_dir
     return migrate(spark, folder, work_dir(spark, "store"), load_from_contract=True).report(spark)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from legacyshift.functions.classify import classify_text
 from legacyshift.functions.text import normalise_letters
 from legacyshift.plans.migration import FleetMigration
-from legacyshift.plans.vehicles import winning_rule
+from legacyshift.plans.vehicles import with_powertrain_rule
 
 FEATURES = 1 << 12
 
@@ -33,9 +33,9 @@ def text_tokens(col: str):
 
 def labelled_vehicles(m: FleetMigration) -> DataFrame:
     """Every vehicle with its fuel text tokens and, where a VIN rule matches, that rule's code."""
-    return m.vehicles.select(
+    return with_powertrain_rule(m.vehicles, "vin", m.sources.vin_powertrain_rule).select(
         "vin", "source_fuel_desc", text_tokens("source_fuel_desc").alias("tokens"),
-        winning_rule(F.col("vin"), m.rules)["powertrain_code"].alias("rule_code"),
+        F.col("_rule.powertrain_code").alias("rule_code"),
         classify_text(normalise_letters("source_fuel_desc")).alias("text_class"))
 
 

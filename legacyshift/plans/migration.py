@@ -1,21 +1,21 @@
 """The migration as one lazy graph: six target tables built from the sources.
 
-``FleetMigration`` exposes every intermediate and target as a DataFrame. Nothing runs until an action;
-the only eager work is small: key bounds of the raw sources (for surrogate-key buckets), size checks
-of the reference tables before they are broadcast, and collecting the (size-checked) VIN rules.
+``FleetMigration`` exposes every intermediate and target as a DataFrame, built when first asked for.
+The eager work is small: key bounds of the raw sources (for surrogate-key buckets) and size checks of
+the reference tables before they are broadcast. A ``stage`` function stores what several targets share.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from legacyshift.functions.text import clean_text
-from legacyshift.operators.keys import ROWS_PER_BUCKET, assign_keys
+from legacyshift.operators.keys import ROWS_PER_BUCKET, assign_keys, keep_keys
 from legacyshift.operators.lookup import BROADCAST_MAX_ROWS, hot_keys
 from legacyshift.operators.routing import collect_rejects
 from legacyshift.plans import fines as fn
@@ -23,8 +23,15 @@ from legacyshift.plans import vehicles as vh
 from legacyshift.plans.sources import FleetSources
 from legacyshift.session import checkpoint_root
 
-TARGET_TABLES = ("vehicle", "vehicle_plate", "traffic_fine", "traffic_fine_offence",
-                 "traffic_fine_payment", "migration_reject")
+# Target tables in the order they are written, with the attribute of the migration that builds each.
+TARGET_TABLES = {
+    "vehicle": "vehicles",
+    "vehicle_plate": "plates",
+    "traffic_fine": "fines",
+    "traffic_fine_offence": "offences",
+    "traffic_fine_payment": "payments",
+    "migration_reject": "rejects",
+}
 REJECT_COLUMNS = ("reject_id", "source_file", "source_isn", "reason", "detail")
 
 
@@ -39,17 +46,30 @@ class MigrationConfig:
     rows_per_bucket: int = ROWS_PER_BUCKET
 
 
+@dataclass(frozen=True)
+class GivenIds:
+    """Ids given out by earlier runs. They stay with their row; new rows are numbered above all of them."""
+
+    vehicles: DataFrame  # vin, vehicle_id
+    fines: DataFrame  # isn, fine_id
+    next_vehicle: int
+    next_fine: int
+
+
 class FleetMigration:
     """Targets of the vehicle and fine migration over one set of sources."""
 
     def __init__(self, sources: FleetSources, config: MigrationConfig | None = None,
-                 stage: Callable[[str, DataFrame], DataFrame] | None = None):
+                 stage: Callable[[str, DataFrame], DataFrame] | None = None,
+                 given: GivenIds | None = None):
         """``stage`` materialises intermediates that several targets share (the ranked registrations,
         the vehicles and the keyed fines), e.g. by writing them to the run folder and reading them
-        back, which cuts lineage. Without it everything stays one lazy plan."""
+        back, which cuts lineage. Without it everything stays one lazy plan. ``given`` keeps ids
+        stable when a migrated store is refreshed."""
         self.sources = sources
         self.config = config or MigrationConfig()
-        self._stage = stage or self._default_stage
+        self._stage = stage
+        self._given = given
 
     # -- vehicles ---------------------------------------------------------------------------
     @cached_property
@@ -59,11 +79,7 @@ class FleetMigration:
     @cached_property
     def registrations(self) -> DataFrame:
         """Records with a VIN, ranked within their base VIN (``seq``)."""
-        return self._stage("registrations", vh.registrations(self.vehicle_records, self.config.vin_length))
-
-    @cached_property
-    def rules(self) -> list:
-        return vh.powertrain_rules(self.sources.vin_powertrain_rule)
+        return self._stored("registrations", vh.registrations(self.vehicle_records, self.config.vin_length))
 
     @cached_property
     def statistics(self) -> dict:
@@ -104,12 +120,22 @@ class FleetMigration:
             return []
         return hot_keys(self.sources.fine_src, clean_text("plate_no"), self.config.hot_key_rows)
 
+    @cached_property
+    def vehicle_rows(self) -> DataFrame:
+        """The vehicles without their ids, and the VIN rule that decided each (``rule_id``)."""
+        return vh.vehicle_rows(self.registrations, self.sources.vehicle_type_map,
+                               self.sources.vin_powertrain_rule, self.small("vehicle_type_map"))
+
     @cached_property
     def vehicles(self) -> DataFrame:
-        return self._stage("vehicles", vh.build_vehicles(
-            self.registrations, self.sources.vehicle_type_map, self.rules,
-            bounds=self.vehicle_bounds, rows_per_bucket=self.config.rows_per_bucket,
-            broadcast_map=self.small("vehicle_type_map")))
+        rows = self.vehicle_rows.drop("rule_id")
+        if self._given is None:
+            keyed = assign_keys(rows, "vehicle_id", "source_isn", bounds=self.vehicle_bounds,
+                                rows_per_bucket=self.config.rows_per_bucket)
+        else:
+            keyed = keep_keys(rows, "vehicle_id", "vin", "source_isn", self._given.vehicles,
+                              self._given.next_vehicle, partial(self._stored, "matched_vehicles"))
+        return self._stored("vehicle", keyed.select(*vh.VEHICLE_COLUMNS))
 
     @cached_property
     def plates(self) -> DataFrame:
@@ -126,10 +152,14 @@ class FleetMigration:
 
     @cached_property
     def keyed_fines(self) -> DataFrame:
-        return self._stage("keyed_fines", fn.keyed_fines(
-            self.fine_records, self.plates, self.sources.code_lookup, bounds=self.fine_bounds,
-            rows_per_bucket=self.config.rows_per_bucket, hot_plates=self.hot_plates,
-            broadcast_codes=self.small("code_lookup")))
+        if self._given is None:
+            keyed = assign_keys(self.fine_records, "fine_id", "isn", bounds=self.fine_bounds,
+                                rows_per_bucket=self.config.rows_per_bucket)
+        else:
+            keyed = keep_keys(self.fine_records, "fine_id", "isn", "isn", self._given.fines,
+                              self._given.next_fine, partial(self._stored, "matched_fines"))
+        return self._stored("keyed_fines", fn.resolved_fines(
+            keyed, self.plates, self.sources.code_lookup, self.hot_plates, self.small("code_lookup")))
 
     @cached_property
     def fines(self) -> DataFrame:
@@ -158,29 +188,27 @@ class FleetMigration:
         bounds = (min(los) if los else None, max(his) if his else None, v_n + f_n)
         united = collect_rejects(self.plate_rejects, self.fine_rejects)
         # The union is read twice (bucket counts, numbering) and depends on the whole fine resolution;
-        # a reliable checkpoint stores it once instead of resolving every fine twice.
+        # it is stored once instead of resolving every fine twice.
         keyed = assign_keys(united, "reject_id", "source_isn", prefix=["source_file"], bounds=bounds,
-                            rows_per_bucket=self.config.rows_per_bucket, materialize=self._materialize)
+                            rows_per_bucket=self.config.rows_per_bucket, materialize=self._store_rejects)
         return keyed.select(*REJECT_COLUMNS)
 
-    @staticmethod
-    def _default_stage(name: str, df: DataFrame) -> DataFrame:
-        return df
+    def _stored(self, name: str, df: DataFrame) -> DataFrame:
+        return df if self._stage is None else self._stage(name, df)
 
-    def _materialize(self, df: DataFrame) -> DataFrame:
+    def _store_rejects(self, df: DataFrame) -> DataFrame:
+        if self._stage is not None:
+            return self._stage("unnumbered_rejects", df)
         checkpoint_root(df.sparkSession)
         return df.checkpoint(eager=True)
 
+    def target(self, name: str) -> DataFrame:
+        """One target table by name; nothing that only the others need is built."""
+        return getattr(self, TARGET_TABLES[name])
+
     def targets(self) -> dict[str, DataFrame]:
         """The six target tables by name."""
-        return {
-            "vehicle": self.vehicles,
-            "vehicle_plate": self.plates,
-            "traffic_fine": self.fines,
-            "traffic_fine_offence": self.offences,
-            "traffic_fine_payment": self.payments,
-            "migration_reject": self.rejects,
-        }
+        return {name: self.target(name) for name in TARGET_TABLES}
 
 
 def surrogate_keys(m: FleetMigration) -> DataFrame:

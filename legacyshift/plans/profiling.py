@@ -86,13 +86,11 @@ def vehicle_type_lookup(s: FleetSources) -> DataFrame:
 
 def vin_rule_match(s: FleetSources) -> DataFrame:
     """The winning VIN rule of each base VIN: lowest (priority, rule_id) among matching patterns."""
-    rules = vh.powertrain_rules(s.vin_powertrain_rule)
     recs = distinct_records(s.vehicle_src.select("isn", "vin"), "isn")
     bases = (recs.select(vh.base_key_of(clean_text("vin")).alias("base_vin"))
              .filter(F.col("base_vin").isNotNull()).distinct())
-    hit = vh.winning_rule(F.col("base_vin"), rules)
-    return bases.select("base_vin", hit["rule_id"].cast("long").alias("rule_id"),
-                        hit["powertrain_code"].cast("string").alias("powertrain_code"))
+    return (vh.with_powertrain_rule(bases, "base_vin", s.vin_powertrain_rule)
+            .select("base_vin", "_rule.rule_id", "_rule.powertrain_code"))
 
 
 def registration_numbering(s: FleetSources) -> DataFrame:
@@ -101,6 +99,23 @@ def registration_numbering(s: FleetSources) -> DataFrame:
     return ranked.select("isn", "base_vin", "seq")
 
 
+def plate_history(first: DataFrame, later: DataFrame) -> DataFrame:
+    """Every vehicle and registration rank that carried a plate in either extract of the register.
+
+    ``vehicles`` counts the vehicles of a plate over both; 2 or more marks a re-registered or shared plate.
+    """
+    def carried(extract: DataFrame, flag: str) -> DataFrame:
+        ranked = vh.registrations(vh.vehicle_records(extract)).filter(F.col("reg_num").isNotNull())
+        return ranked.select(F.col("reg_num").alias("plate_no"), F.col("base_vin").alias("vin"), "seq",
+                             F.lit(flag == "in_first").alias("in_first"), F.lit(flag == "in_next").alias("in_next"))
+
+    rows = (carried(first, "in_first").unionByName(carried(later, "in_next"))
+            .groupBy("plate_no", "vin", "seq")
+            .agg(F.max("in_first").alias("in_first"), F.max("in_next").alias("in_next")))
+    counts = rows.groupBy("plate_no").agg(F.count_distinct("vin").alias("vehicles"))
+    return rows.join(counts, "plate_no").select("plate_no", "vin", "seq", "in_first", "in_next", "vehicles")
+
+
 def rule_defaults(s: FleetSources, default_priority: int = 100) -> DataFrame:
     """Rule priorities with the default filled in where it is NULL or the column is absent."""
     return apply_defaults(s.vin_powertrain_rule, {"priority": (default_priority, "int")}).select(

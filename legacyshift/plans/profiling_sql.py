@@ -177,3 +177,46 @@ SELECT CAST(date_trunc('month', """ + _VALID_DATE.format(c="offence_date") + """
        count(*) AS fines, CAST(coalesce(sum(amount), 0) AS DECIMAL(19,2)) AS fined
 FROM f_rec GROUP BY ALL
 """
+
+PLATE_HISTORY_SQL = """
+WITH ranked AS (
+  SELECT extract_no, nullif(trim(reg_num), '') AS plate_no, substring(vin, 1, 17) AS vin,
+         CAST(row_number() OVER (PARTITION BY extract_no, substring(vin, 1, 17) ORDER BY vin, isn) AS INTEGER) AS seq
+  FROM (SELECT DISTINCT 1 AS extract_no, isn, reg_num, nullif(trim(vin), '') AS vin FROM vehicle_src
+        UNION ALL
+        SELECT DISTINCT 2, isn, reg_num, nullif(trim(vin), '') FROM vehicle_src_next)
+  WHERE vin IS NOT NULL
+), found AS (
+  SELECT plate_no, vin, seq, bool_or(extract_no = 1) AS in_first, bool_or(extract_no = 2) AS in_next
+  FROM ranked WHERE plate_no IS NOT NULL GROUP BY ALL
+)
+SELECT f.*, n.vehicles FROM found f
+JOIN (SELECT plate_no, count(DISTINCT vin) AS vehicles FROM found GROUP BY plate_no) n USING (plate_no)
+"""
+
+SUGGEST_VIN_RULES_SQL = """
+WITH texts AS (
+  SELECT trim(vin) AS vin, regexp_replace(upper(coalesce(drive_note, '')), '[^A-Z]', '', 'g') AS t
+  FROM inspection_src WHERE regexp_full_match(trim(vin), '[A-Z0-9]{17}')
+), notes AS (
+  SELECT vin[1:3] AS maker, vin, CASE
+      WHEN t LIKE '%PLUG%' OR t LIKE '%PHEV%' THEN 'PHEV'
+      WHEN t LIKE '%HYB%' OR t LIKE '%HEV%' THEN 'HEV'
+      WHEN t LIKE '%ELEC%' OR t LIKE '%BATTERY%' OR t = 'EV' THEN 'EV'
+      WHEN t LIKE '%PETROL%' OR t LIKE '%GASOLINE%' OR t LIKE '%BENZIN%' THEN 'PETROL' END AS code
+  FROM texts
+), placed AS (
+  SELECT maker, code, maker || repeat('_', p - 4) || vin[p:p] || repeat('_', 17 - p) AS vin_pattern
+  FROM notes, range(4, 9) r(p) WHERE code IS NOT NULL
+), found AS (
+  SELECT maker, vin_pattern, mode(code) AS powertrain_code, count(*) AS notes FROM placed GROUP BY ALL
+), counted AS (
+  SELECT f.*, (SELECT count(*) FROM placed p WHERE p.vin_pattern = f.vin_pattern AND p.code = f.powertrain_code)
+    AS agreeing FROM found f
+)
+SELECT vin_pattern, powertrain_code, notes, agreeing,
+       vin_pattern IN (SELECT vin_pattern FROM vin_powertrain_rule) AS known
+FROM counted c WHERE notes >= 20 AND agreeing * 100 >= notes * 80
+  AND (SELECT count(*) FILTER (n.code = c.powertrain_code) * 100 < count(*) * 80
+       FROM notes n WHERE n.maker = c.maker AND n.code IS NOT NULL)
+"""

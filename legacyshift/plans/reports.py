@@ -27,9 +27,10 @@ def _asc(*cols: str):
 def vehicle_fine_pairs(m: FleetMigration, n: int = 10) -> DataFrame:
     """Vehicle count and the first ``n`` vehicle-fine pairs by (fine_no, fine source_isn)."""
     vehicles_total = m.vehicles.count()
-    pairs = (m.fines.filter(F.col("vehicle_id").isNotNull())
-             .join(m.vehicles.select("vehicle_id", "vin", "owner_national_id"), "vehicle_id", "inner")
+    first = (m.fines.filter(F.col("vehicle_id").isNotNull())
              .orderBy(*_asc("fine_no", "source_isn")).limit(n))
+    pairs = (m.vehicles.select("vehicle_id", "vin", "owner_national_id")
+             .join(F.broadcast(first), "vehicle_id").orderBy(*_asc("fine_no", "source_isn")))
     return pairs.select(F.lit(vehicles_total).cast("long").alias("vehicles"), "vin", "owner_national_id",
                         "fine_no", F.col("source_isn").alias("fine_isn"), "amount", "status")
 
@@ -200,13 +201,14 @@ def unresolved_fine_causes(m: FleetMigration) -> DataFrame:
     """Why unresolved fines found no vehicle: no plate, a surplus registration's plate, or unknown."""
     surplus_plates = (m.registrations.filter(F.col("seq") > m.config.max_plates)
                       .select(F.col("reg_num").alias("_plate")).dropna().distinct())
-    unresolved = m.fines.filter(F.col("vehicle_id").isNull())
+    unresolved = (m.fines.filter(F.col("vehicle_id").isNull())
+                  .groupBy("plate_no").agg(F.count(F.lit(1)).alias("_fines")))
     flagged = unresolved.join(surplus_plates.withColumn("_surplus", F.lit(True)),
                               F.col("plate_no") == F.col("_plate"), "left")
     cause = (F.when(F.col("plate_no").isNull(), F.lit("no plate"))
              .when(F.col("_surplus"), F.lit("surplus plate"))
              .otherwise(F.lit("unregistered plate")))
-    return profile(flagged.select(cause.alias("cause")), ["cause"], name="fines")
+    return flagged.groupBy(cause.alias("cause")).agg(F.sum("_fines").alias("fines"))
 
 
 def shared_plates(m: FleetMigration) -> DataFrame:
@@ -225,9 +227,9 @@ def rule_text_agreement(m: FleetMigration) -> DataFrame:
     """How VIN rules and fuel text agree: vehicles per winning-rule code and text class."""
     from legacyshift.functions.classify import classify_text
     from legacyshift.functions.text import normalise_letters
-    from legacyshift.plans.vehicles import winning_rule
-    rows = m.vehicles.select(
-        winning_rule(F.col("vin"), m.rules)["powertrain_code"].alias("rule_code"),
+    from legacyshift.plans.vehicles import with_powertrain_rule
+    rows = with_powertrain_rule(m.vehicles, "vin", m.sources.vin_powertrain_rule).select(
+        F.col("_rule.powertrain_code").alias("rule_code"),
         classify_text(normalise_letters("source_fuel_desc")).alias("text_class"))
     return profile(rows, ["rule_code", "text_class"], name="vehicles")
 

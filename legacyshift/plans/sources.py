@@ -45,7 +45,12 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def read_reference_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """The reference tables of the new model, by name."""
+    return {name: read_table(spark, folder, name) for name in REFERENCE_TABLES}
+
+
 def read_fleet_sources(spark: SparkSession, folder: str) -> FleetSources:
     """Read the seven input tables of the migration from one folder."""
-    return FleetSources(**{name: read_table(spark, folder, name)
-                           for name in SOURCE_TABLES + REFERENCE_TABLES})
+    return FleetSources(**{name: read_table(spark, folder, name) for name in SOURCE_TABLES},
+                        **read_reference_tables(spark, folder))

@@ -144,10 +144,11 @@ UNION ALL
 SELECT 'migration_reject', source_file || ':' || CAST(source_isn AS VARCHAR), reject_id FROM migration_reject
 """
 
-# The vehicle CTEs over the later register extract, for the snapshot merge.
-_NEXT_CTE = TARGETS_CTE.replace("FROM (SELECT DISTINCT * FROM vehicle_src)",
-                                "FROM (SELECT DISTINCT * FROM vehicle_src_next)")
-_NEXT_VEHICLES = _NEXT_CTE[_NEXT_CTE.index("v_rec AS ("):_NEXT_CTE.index("vehicle_plate AS (")].rstrip().rstrip(",")
+# The targets over the later register extract.
+NEXT_TARGETS_CTE = TARGETS_CTE.replace("FROM (SELECT DISTINCT * FROM vehicle_src)",
+                                       "FROM (SELECT DISTINCT * FROM vehicle_src_next)")
+_NEXT_VEHICLES = NEXT_TARGETS_CTE[
+    NEXT_TARGETS_CTE.index("v_rec AS ("):NEXT_TARGETS_CTE.index("vehicle_plate AS (")].rstrip().rstrip(",")
 VEHICLE_SNAPSHOT_UPSERT_SQL = TARGETS_CTE + ", " + "\n".join(
     line.replace("v_rec", "n_rec").replace("v_reg", "n_reg").replace("v_rule", "n_rule")
     .replace("v_text", "n_text").replace("vehicle AS (", "n_vehicle AS (")
@@ -158,3 +159,73 @@ SELECT CAST(coalesce(o.vehicle_id, (SELECT max(vehicle_id) FROM vehicle)
        n.source_vehicle_type, n.vehicle_type_code, n.source_fuel_desc, n.powertrain_code, n.powertrain_source
 FROM n_vehicle n LEFT JOIN vehicle o ON o.vin = n.vin
 """
+
+REBUILD_FINE_RECORDS_SQL = TARGETS_CTE + """
+SELECT source_isn AS isn, fine_no, plate_no, CAST(strftime(offence_date, '%Y%m%d') AS INTEGER) AS offence_date,
+       location, amount, status_code AS status, offender_national_id AS offender_id,
+       coalesce((SELECT list(offence_code ORDER BY seq_no) FROM traffic_fine_offence o
+                 WHERE o.fine_id = f.fine_id), []) AS offence_codes,
+       coalesce((SELECT list({'pay_date': CAST(strftime(paid_date, '%Y%m%d') AS INTEGER),
+                              'pay_amt': paid_amount, 'pay_meth': method_code} ORDER BY seq_no)
+                 FROM traffic_fine_payment p WHERE p.fine_id = f.fine_id), []) AS payments
+FROM traffic_fine f
+"""
+
+# Fines that resolve to another vehicle once the later extract replaces the register.
+_FINE_VINS = " SELECT f.source_isn, v.vin FROM traffic_fine f LEFT JOIN vehicle v ON v.vehicle_id = f.vehicle_id"
+REFRESH_ALL_TARGETS_SQL = f"""
+SELECT source_isn, o.vin AS old_vin, n.vin AS new_vin
+FROM ({TARGETS_CTE + _FINE_VINS}) o JOIN ({NEXT_TARGETS_CTE + _FINE_VINS}) n USING (source_isn)
+WHERE o.vin IS DISTINCT FROM n.vin
+"""
+
+# The later extract's vehicles under the rule table joined with the frozen fuel-text decisions.
+_JOINED_RULES = f"""JOIN (
+  SELECT rule_id, vin_pattern, powertrain_code, priority FROM vin_powertrain_rule
+  UNION ALL
+  SELECT 1000000 + row_number() OVER (ORDER BY vin), vin, powertrain_code, 100
+  FROM ({TARGETS_CTE} SELECT * FROM vehicle WHERE powertrain_source = 'FUEL_DESC')
+) r ON"""
+FREEZE_POWERTRAIN_RULES_SQL = NEXT_TARGETS_CTE.replace("JOIN vin_powertrain_rule r ON", _JOINED_RULES) + """
+SELECT v.vin, v.powertrain_code, v.powertrain_source, coalesce(r.rule_id > 1000000, false) AS frozen
+FROM vehicle v LEFT JOIN v_rule r ON r.base_vin = v.vin
+"""
+
+LOAD_ENFORCED_TARGETS_SQL = TARGETS_CTE + """
+, bad_vehicle AS (
+  SELECT *, CASE
+      WHEN length(vin) > 17 OR length(owner_national_id) > 8 OR length(make) > 30 OR length(model) > 30
+        OR length(color) > 15 OR length(source_vehicle_type) > 8 OR length(source_fuel_desc) > 20
+        OR abs(year_built) > 9999 THEN 'too wide'
+      WHEN vehicle_type_code NOT IN (SELECT type_code FROM vehicle_type)
+        OR powertrain_code NOT IN (SELECT code FROM powertrain_type) THEN 'no parent' END AS reason
+  FROM vehicle
+), bad_plate AS (
+  SELECT p.source_isn, CASE WHEN length(p.plate_no) > 15 THEN 'too wide'
+                            WHEN v.reason IS NOT NULL THEN 'no parent' END AS reason
+  FROM vehicle_plate p JOIN bad_vehicle v USING (vehicle_id)
+), own_fault AS (
+  SELECT *, CASE WHEN fine_no IS NULL THEN 'missing value'
+      WHEN length(fine_no) > 10 OR length(plate_no) > 15 OR length(location) > 30 OR length(status_code) > 1
+        OR length(status) > 30 OR length(offender_national_id) > 8 THEN 'too wide' END AS fault
+  FROM traffic_fine
+), bad_fine AS (
+  SELECT *, coalesce(fault, CASE WHEN row_number() OVER (PARTITION BY fine_no, fault ORDER BY source_isn) > 1
+                                 THEN 'repeated number' END) AS reason
+  FROM own_fault
+), refused AS (
+  SELECT 'vehicle' AS "table", source_isn, 0 AS seq_no, reason FROM bad_vehicle
+  UNION ALL SELECT 'vehicle_plate', source_isn, 0, reason FROM bad_plate
+  UNION ALL SELECT 'traffic_fine', source_isn, 0, reason FROM bad_fine
+  UNION ALL SELECT 'traffic_fine_offence', o.source_isn, seq_no,
+      CASE WHEN offence_code IS NULL THEN 'missing value'
+           WHEN length(offence_code) > 4 OR length(offence_desc) > 60 THEN 'too wide'
+           WHEN f.reason IS NOT NULL THEN 'no parent' END
+    FROM traffic_fine_offence o JOIN bad_fine f USING (fine_id)
+  UNION ALL SELECT 'traffic_fine_payment', p.source_isn, seq_no,
+      CASE WHEN length(method_code) > 2 OR length(method) > 30 THEN 'too wide'
+           WHEN f.reason IS NOT NULL THEN 'no parent' END
+    FROM traffic_fine_payment p JOIN bad_fine f USING (fine_id)
+)
+SELECT * FROM refused WHERE reason IS NOT NULL
+"""

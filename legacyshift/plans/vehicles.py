@@ -17,8 +17,7 @@ from pyspark.sql import functions as F
 
 from legacyshift.functions.classify import classify_text, derive_with_provenance
 from legacyshift.functions.text import base_key, clean_text, describe, normalise_letters
-from legacyshift.operators.keys import assign_keys
-from legacyshift.operators.lookup import lookup, match_rules
+from legacyshift.operators.lookup import add_matching_rule, lookup
 from legacyshift.operators.ranking import distinct_records, number_within
 from legacyshift.operators.routing import quarantine, split_rows
 
@@ -65,27 +64,21 @@ def base_key_of(vin_col, vin_length: int = VIN_LENGTH):
     return base_key(vin_col, vin_length)
 
 
-def powertrain_rules(vin_powertrain_rule: DataFrame) -> list:
-    """The VIN rules in precedence order: lowest (priority, rule_id) first."""
-    from legacyshift.operators.lookup import collect_rules
-    return collect_rules(vin_powertrain_rule.select("rule_id", "vin_pattern", "powertrain_code", "priority"),
-                         ["priority", "rule_id"])
+def with_powertrain_rule(df: DataFrame, vin: str, rules: DataFrame, out: str = "_rule") -> DataFrame:
+    """Add the winning VIN rule, struct (rule_id, powertrain_code): lowest (priority, rule_id) that matches."""
+    return add_matching_rule(df, vin, rules, "vin_pattern", ["priority", "rule_id"],
+                             ["rule_id", "powertrain_code"], out)
 
 
-def winning_rule(base_vin, rules: list):
-    """Struct (rule_id, powertrain_code) of the first rule whose pattern LIKE-matches the base VIN."""
-    return match_rules(base_vin, rules, "vin_pattern", ["rule_id", "powertrain_code"]).cast(
-        "struct<rule_id: bigint, powertrain_code: string>")
-
-
-def vehicle_rows(ranked: DataFrame, vehicle_type_map: DataFrame, rules: list,
+def vehicle_rows(ranked: DataFrame, vehicle_type_map: DataFrame, rules: DataFrame,
                  broadcast_map: bool | None = None) -> DataFrame:
     """The surviving row of each base VIN with its standard type and derived powertrain (no id yet)."""
     survivors = ranked.filter(F.col("seq") == 1)
     typed = lookup(survivors, vehicle_type_map, on={"veh_type": "source_type"},
                    values={"vehicle_type_code": "type_code"}, default={"vehicle_type_code": "UN"},
                    broadcast=broadcast_map)
-    derived = derive_with_provenance(winning_rule(F.col("base_vin"), rules)["powertrain_code"],
+    typed = with_powertrain_rule(typed, "base_vin", rules)
+    derived = derive_with_provenance(F.col("_rule.powertrain_code"),
                                      classify_text(normalise_letters("fuel_desc")))
     return typed.select(
         F.col("isn").alias("source_isn"),
@@ -97,20 +90,11 @@ def vehicle_rows(ranked: DataFrame, vehicle_type_map: DataFrame, rules: list,
         "vehicle_type_code",
         F.col("fuel_desc").alias("source_fuel_desc"),
         derived.alias("_pt"),
+        F.col("_rule.rule_id").alias("rule_id"),
     ).withColumns({"powertrain_code": F.col("_pt.code"),
                    "powertrain_source": F.col("_pt.source")}).drop("_pt")
 
 
-def build_vehicles(ranked: DataFrame, vehicle_type_map: DataFrame, rules: list,
-                   bounds=None, rows_per_bucket: int | None = None,
-                   broadcast_map: bool | None = None) -> DataFrame:
-    """The ``vehicle`` target: one row per base VIN with a dense ``vehicle_id`` in source_isn order."""
-    kwargs = {} if rows_per_bucket is None else {"rows_per_bucket": rows_per_bucket}
-    keyed = assign_keys(vehicle_rows(ranked, vehicle_type_map, rules, broadcast_map), "vehicle_id",
-                        "source_isn", bounds=bounds, **kwargs)
-    return keyed.select(*VEHICLE_COLUMNS)
-
-
 def build_plates(ranked: DataFrame, vehicles: DataFrame,
                  max_plates: int = MAX_PLATES) -> DataFrame:
     """The ``vehicle_plate`` target: registrations ranked 1 to ``max_plates`` under their vehicle's id.

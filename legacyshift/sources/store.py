@@ -42,6 +42,12 @@ class TableStore:
         df.write.mode("overwrite").parquet(path)
         return self.spark.read.parquet(path)
 
+    def write_once(self, run_id: str, name: str, df: DataFrame) -> DataFrame:
+        """Write a table of the run unless it is complete already, and return it read back."""
+        if self.is_complete(run_id, name):
+            return self.read(name, run_id)
+        return self.write(run_id, name, df)
+
     def read(self, name: str, run_id: str | None = None) -> DataFrame:
         run_id = run_id or self.current()
         if run_id is None:
@@ -50,10 +56,7 @@ class TableStore:
 
     def stage(self, run_id: str, name: str, df: DataFrame) -> DataFrame:
         """Materialise an intermediate in the run folder (reused if already complete)."""
-        key = f"_stage/{name}"
-        if not self.is_complete(run_id, key):
-            return self.write(run_id, key, df)
-        return self.spark.read.parquet(self.table_path(run_id, key))
+        return self.write_once(run_id, f"_stage/{name}", df)
 
     def publish(self, run_id: str) -> None:
         write_text(self.spark, f"{self.root}/CURRENT", run_id)

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 FLEET_TABLES = ("vehicle_src", "vehicle_src_next", "fine_src", "code_lookup", "vehicle_type",
-                "vehicle_type_map", "powertrain_type", "vin_powertrain_rule")
+                "vehicle_type_map", "powertrain_type", "vin_powertrain_rule", "inspection_src")
 
 
 def data_root() -> str:

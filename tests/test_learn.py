@@ -1,4 +1,4 @@
-"""The learned classifier beats the majority class on held-out vehicles; the upsert keeps ids."""
+"""The learned classifier beats the majority class on held-out vehicles."""
 
 from __future__ import annotations
 
@@ -7,9 +7,7 @@ from pyspark.sql import functions as F
 from legacyshift.plans import jobs
 from legacyshift.plans.learn import held_out_accuracy, labelled_vehicles
 from legacyshift.plans.migration import FleetMigration
-from legacyshift.plans.sources import read_fleet_sources, read_table
-from legacyshift.plans.upsert import merge_vehicles
-import dataclasses
+from legacyshift.plans.sources import read_fleet_sources
 
 
 def test_learned_classifier_held_out_accuracy(spark, sf_small):
@@ -47,33 +45,3 @@ def test_learned_classifier_covers_unruled_vehicles(spark, sf_tiny):
     unruled = labelled_vehicles(m).filter(F.col("rule_code").isNull()).count()
     assert out.count() == unruled
     assert out.filter(F.col("predicted_code").isNull()).count() == 0
-
-
-def test_upsert_equals_rebuild_and_keeps_ids(spark, odd_folder):
-    first = FleetMigration(read_fleet_sources(spark, odd_folder))
-    later_sources = dataclasses.replace(first.sources,
-                                        vehicle_src=read_table(spark, odd_folder, "vehicle_src_next"))
-    later = FleetMigration(later_sources)
-    current = first.vehicles
-    merged = merge_vehicles(current, later)
-    cols = [c for c in merged.columns if c != "vehicle_id"]
-    assert merged.select(cols).exceptAll(later.vehicles.select(cols)).count() == 0
-    assert later.vehicles.select(cols).exceptAll(merged.select(cols)).count() == 0
-    assert merged.count() == merged.select("vehicle_id").distinct().count()
-    both = merged.alias("n").join(current.alias("o"), "vin")
-    assert both.filter(F.col("n.vehicle_id") != F.col("o.vehicle_id")).count() == 0
-    top = current.agg(F.max("vehicle_id")).first()[0]
-    new_ids = merged.join(current.select("vin"), "vin", "left_anti")
-    assert new_ids.filter(F.col("vehicle_id") <= top).count() == 0
-
-
-def test_upsert_job_publishes(spark, sf_tiny):
-    out = jobs.vehicle_snapshot_upsert(spark, sf_tiny)
-    assert out.count() == out.select("vin").distinct().count()
-
-
-def test_upsert_job_matches_sql(spark, odd_folder):
-    from legacyshift.plans import targets_sql
-    from tests.compare import assert_same_rows
-    assert_same_rows(jobs.vehicle_snapshot_upsert(spark, odd_folder), targets_sql.VEHICLE_SNAPSHOT_UPSERT_SQL,
-                     odd_folder)

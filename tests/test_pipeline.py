@@ -67,7 +67,7 @@ def test_orphan_child_fails_contract_load(spark, sf_tiny):
     orphan = spark.createDataFrame([(999999999, 1, "SPDA")], "parent_key long, occurrence_index int, offence_code string")
     extract.write_contract_csv(orphan, f"{out}/traffic_fine_offences.csv", mode="append")
     with pytest.raises(ValueError):
-        sources_from_contract(spark, out, sources)
+        sources_from_contract(spark, out, sources.reference())
 
 
 def test_wrong_manifest_stops_the_run(spark, sf_tiny):
