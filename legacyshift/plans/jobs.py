@@ -186,6 +186,14 @@ def reconcile_verdict(spark: SparkSession, folder: str) -> DataFrame:
                                     checks.reference_table_counts(sources))
 
 
+def reconcile_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Every written column compared with the sources, value by value; a difference fails the run."""
+    from legacyshift.plans import values
+    targets = load(spark, folder)
+    return values.require_right_values(values.reconcile_values(
+        targets.migration.sources, targets, lambda name, df: targets.store.stage(targets.run_id, name, df)))
+
+
 def check_vin_length(spark: SparkSession, folder: str) -> DataFrame:
     """Records whose VIN is missing or shorter than 17 characters: count, first isn, ok."""
     return checks.check_vin_length(read_fleet_sources(spark, folder))

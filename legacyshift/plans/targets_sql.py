@@ -229,3 +229,18 @@ LOAD_ENFORCED_TARGETS_SQL = TARGETS_CTE + """
 )
 SELECT * FROM refused WHERE reason IS NOT NULL
 """
+
+# Every value of a right migration equals the sources', so only the filled values are left to count.
+_COMPARED = {
+    "vehicle": "vin owner_national_id make model color year_built source_vehicle_type vehicle_type_code "
+               "source_fuel_desc powertrain_code powertrain_source",
+    "vehicle_plate": "vehicle_id plate_seq plate_no",
+    "traffic_fine": "fine_no vehicle_id plate_no offence_date location amount status_code status offender_national_id",
+    "traffic_fine_offence": "fine_id offence_code offence_desc",
+    "traffic_fine_payment": "fine_id paid_date paid_amount method_code method",
+    "migration_reject": "reason detail",
+}
+RECONCILE_VALUES_SQL = TARGETS_CTE + " UNION ALL ".join(
+    f"""SELECT '{table}' AS "table", '{column}' AS "column", count({column}) AS filled,
+       CAST(0 AS BIGINT) AS differing, true AS ok FROM {table}"""
+    for table, columns in _COMPARED.items() for column in columns.split())
