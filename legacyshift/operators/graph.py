@@ -19,15 +19,16 @@ from legacyshift.session import checkpoint_root
 HOT_NODE_ROWS = 100_000
 
 
-def star_edges(members: DataFrame, node: str, attribute: Column) -> DataFrame:
+def star_edges(members: DataFrame, node: str, attribute: Column, hot_rows: int = HOT_NODE_ROWS) -> DataFrame:
     """Edges (node, hub) linking every node holding an attribute value to that value's smallest node.
 
-    ``members`` holds one row per (node, attribute occurrence); NULL attributes link nothing.
+    ``members`` holds one row per (node, attribute occurrence); NULL attributes link nothing. A value that
+    ``hot_rows`` nodes or more hold, such as a large fleet's owner, is spread over many tasks.
     """
     pairs = members.select(F.col(node).alias("node"), attribute.alias("_a")).filter(
         F.col("_a").isNotNull()).distinct()
-    hubs = pairs.groupBy("_a").agg(F.min("node").alias("hub"))
-    return (pairs.join(hubs, "_a").select("node", "hub").filter(F.col("node") != F.col("hub"))
+    hubs = pairs.groupBy(F.col("_a").alias("_hub_of")).agg(F.min("node").alias("hub"))
+    return (skew_safe_left_join(pairs, hubs, "_a", "_hub_of", hot_rows, spread="node").select("node", "hub").filter(F.col("node") != F.col("hub"))
             .distinct())
 
 

@@ -1,8 +1,8 @@
 """Dense, repeatable surrogate keys without funnelling rows through one partition.
 
-``row_number() OVER (ORDER BY key)`` over a whole table runs in a single task. Instead the key range
-is cut into buckets, rows are numbered within their bucket (one task per bucket, in parallel) and the
-running total of the earlier buckets is added. The result equals the global row number.
+``row_number() OVER (ORDER BY key)`` over a whole table runs in a single task. Instead the keys are cut
+into buckets of about equal row counts, rows are numbered within their bucket (one task per bucket, in
+parallel) and the running total of the earlier buckets is added. The result equals the global row number.
 """
 
 from __future__ import annotations
@@ -10,55 +10,45 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # Target rows per bucket: each bucket is sorted by one task.
 ROWS_PER_BUCKET = 1 << 20
+# Past this many buckets they hold more rows instead, so that their edges stay a small list.
+MOST_BUCKETS = 50_000
 
 
-def key_bounds(df: DataFrame, key: str) -> tuple[int | None, int | None, int]:
-    """Minimum, maximum and row count of an integral key column (one small aggregate job)."""
-    return key_bounds_many({"_": (df, key)})["_"]
+def bucket_edges(keys: DataFrame, key: str, rows_per_bucket: int = ROWS_PER_BUCKET) -> list[float]:
+    """Values that cut an integral key column into buckets of about equal row counts.
 
-
-def key_bounds_many(frames: dict[str, tuple[DataFrame, str]]) -> dict[str, tuple[int | None, int | None, int]]:
-    """Bounds of several key columns in one job (a union of one-row aggregates)."""
-    parts = [df.agg(F.min(key).cast("long").alias("lo"), F.max(key).cast("long").alias("hi"),
-                    F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("name"), "lo", "hi", "n")
-             for name, (df, key) in frames.items()]
-    union = parts[0]
-    for p in parts[1:]:
-        union = union.unionByName(p)
-    return {r["name"]: (r["lo"], r["hi"], r["n"]) for r in union.collect()}
+    Edges are quantiles, so neither gaps nor outliers among the ids fill one bucket with most of the rows.
+    """
+    # at least a few buckets per core, so that small inputs are numbered in parallel too
+    least = 4 * keys.sparkSession.sparkContext.defaultParallelism
+    buckets = min(MOST_BUCKETS, max(least, math.ceil(keys.count() / rows_per_bucket)))
+    return sorted(set(keys.approxQuantile(key, [i / buckets for i in range(1, buckets)], 1 / (4 * buckets))))
 
 
 def assign_keys(df: DataFrame, id_col: str, key: str, prefix: Sequence[str] = (),
-                tie_break: Sequence[str] = (), start: int = 1,
-                bounds: tuple[int | None, int | None, int] | None = None,
-                rows_per_bucket: int = ROWS_PER_BUCKET, materialize=None) -> DataFrame:
-    """Add ``id_col`` = ``start - 1 + row_number() OVER (ORDER BY prefix, key, tie_break)``.
+                tie_break: Sequence[str] = (), start: int = 1, keys: DataFrame | None = None,
+                rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+    """Add ``id_col`` = ``start - 1 + row_number() OVER (ORDER BY prefix, key, tie_break)``, NULL keys last.
 
     ``key`` is an integral column; ``prefix`` holds low-cardinality leading order columns (such as
-    a source file name). ``bounds`` may supply (min, max, rows) of the key from a cheaper frame, e.g.
-    the raw source before de-duplication; any superset of the keys gives correct ids. The per-bucket
-    offset table has at most ``distinct prefixes x (rows / rows_per_bucket + 1)`` rows, which bounds
-    what is broadcast. The input is read twice (bucket counts, then numbering); ``materialize`` (for
-    example ``lambda d: d.checkpoint()``) may store it once when it is expensive to recompute.
+    a source file name). ``keys`` may name a cheaper frame with about the same values in ``key``, e.g. the
+    raw source before de-duplication; it decides the size of the buckets, never an id. The offsets
+    have one row per prefix and bucket, which bounds what is broadcast. The input is read twice (bucket
+    counts, then numbering).
     """
-    lo, hi, n = bounds if bounds is not None else key_bounds(df, key)
-    if materialize is not None:
-        df = materialize(df)
-    if not n or lo is None:
-        return df.withColumn(id_col, F.lit(None).cast("long"))
-    # At least a few buckets per core so small inputs still number in parallel; the offset table
-    # stays bounded by max(rows / rows_per_bucket, 4 x cores) entries per prefix.
-    min_buckets = 4 * df.sparkSession.sparkContext.defaultParallelism
-    buckets = max(min_buckets, math.ceil(n / rows_per_bucket))
-    width = max(1, math.ceil((hi - lo + 1) / buckets))
-    bucket = F.floor((F.col(key).cast("decimal(38,0)") - F.lit(lo)) / F.lit(width)).cast("long")
+    edges = bucket_edges(df if keys is None else keys, key, rows_per_bucket)
+    staged = df.withColumn("_bucket", F.lit(0.0))
+    if edges:
+        cut = Bucketizer(splits=[-math.inf, *edges, math.inf], inputCol=key, outputCol="_bucket")
+        staged = cut.setHandleInvalid("keep").transform(df)
+    staged = staged.withColumn("_bucket", F.when(F.col(key).isNull(), len(edges) + 1).otherwise(F.col("_bucket")).cast("int"))
     groups = [*prefix, "_bucket"]
-    staged = df.withColumn("_bucket", bucket)
     counts = staged.groupBy(*groups).agg(F.count(F.lit(1)).alias("_n"))
     running = Window.orderBy(*groups).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(*groups, F.coalesce(F.sum("_n").over(running), F.lit(0)).alias("_offset"))

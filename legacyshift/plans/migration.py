@@ -1,15 +1,15 @@
 """The migration as one lazy graph: six target tables built from the sources.
 
 ``FleetMigration`` exposes every intermediate and target as a DataFrame, built when first asked for.
-The eager work is small: key bounds of the raw sources (for surrogate-key buckets) and size checks of
-the reference tables before they are broadcast. A ``stage`` function stores what several targets share.
+The eager work is small: quantiles of the raw record numbers (for surrogate-key buckets) and size checks
+of the reference tables before they are broadcast. A ``stage`` function stores what several targets share.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import cached_property, partial
+from functools import cached_property, partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -82,36 +82,15 @@ class FleetMigration:
         return self._stored("registrations", vh.registrations(self.vehicle_records, self.config.vin_length))
 
     @cached_property
-    def statistics(self) -> dict:
-        """One small job: key bounds of both extracts and the row count of each reference table.
-
-        The inputs are unioned into (name, key) pairs and aggregated once, one shuffle stage.
-        """
-        parts = [self.sources.vehicle_src.select(F.lit("vehicle_src").alias("name"), F.col("isn").cast("long").alias("k")),
-                 self.sources.fine_src.select(F.lit("fine_src").alias("name"), F.col("isn").cast("long").alias("k"))]
-        parts += [df.select(F.lit(name).alias("name"), F.lit(None).cast("long").alias("k"))
-                  for name, df in self.sources.reference().items()]
-        union = parts[0]
-        for p in parts[1:]:
-            union = union.unionByName(p)
-        rows = union.groupBy("name").agg(F.min("k").alias("lo"), F.max("k").alias("hi"),
-                                         F.count(F.lit(1)).alias("n")).collect()
-        stats = {r["name"]: (r["lo"], r["hi"], r["n"]) for r in rows}
-        for name in ("vehicle_src", "fine_src", *self.sources.reference()):
-            stats.setdefault(name, (None, None, 0))
-        return stats
-
-    @property
-    def vehicle_bounds(self):
-        return self.statistics["vehicle_src"]
-
-    @property
-    def fine_bounds(self):
-        return self.statistics["fine_src"]
+    def reference_rows(self) -> dict[str, int]:
+        """The row count of each reference table, from one small job."""
+        union = reduce(DataFrame.unionByName, [df.select(F.lit(name).alias("name"))
+                                               for name, df in self.sources.reference().items()])
+        return {r["name"]: r["count"] for r in union.groupBy("name").count().collect()}
 
     def small(self, table: str) -> bool:
         """Whether a reference table is small enough to broadcast (checked, not assumed)."""
-        return self.statistics[table][2] <= BROADCAST_MAX_ROWS
+        return self.reference_rows.get(table, 0) <= BROADCAST_MAX_ROWS
 
     @cached_property
     def hot_plates(self) -> list:
@@ -130,7 +109,8 @@ class FleetMigration:
     def vehicles(self) -> DataFrame:
         rows = self.vehicle_rows.drop("rule_id")
         if self._given is None:
-            keyed = assign_keys(rows, "vehicle_id", "source_isn", bounds=self.vehicle_bounds,
+            keyed = assign_keys(rows, "vehicle_id", "source_isn",
+                                keys=self.sources.vehicle_src.select(F.col("isn").alias("source_isn")),
                                 rows_per_bucket=self.config.rows_per_bucket)
         else:
             keyed = keep_keys(rows, "vehicle_id", "vin", "source_isn", self._given.vehicles,
@@ -153,7 +133,7 @@ class FleetMigration:
     @cached_property
     def keyed_fines(self) -> DataFrame:
         if self._given is None:
-            keyed = assign_keys(self.fine_records, "fine_id", "isn", bounds=self.fine_bounds,
+            keyed = assign_keys(self.fine_records, "fine_id", "isn", keys=self.sources.fine_src,
                                 rows_per_bucket=self.config.rows_per_bucket)
         else:
             keyed = keep_keys(self.fine_records, "fine_id", "isn", "isn", self._given.fines,
@@ -181,16 +161,11 @@ class FleetMigration:
     @cached_property
     def rejects(self) -> DataFrame:
         """The shared quarantine with a dense ``reject_id`` in (source_file, source_isn) order."""
-        v_lo, v_hi, v_n = self.vehicle_bounds
-        f_lo, f_hi, f_n = self.fine_bounds
-        los = [x for x in (v_lo, f_lo) if x is not None]
-        his = [x for x in (v_hi, f_hi) if x is not None]
-        bounds = (min(los) if los else None, max(his) if his else None, v_n + f_n)
-        united = collect_rejects(self.plate_rejects, self.fine_rejects)
-        # The union is read twice (bucket counts, numbering) and depends on the whole fine resolution;
-        # it is stored once instead of resolving every fine twice.
-        keyed = assign_keys(united, "reject_id", "source_isn", prefix=["source_file"], bounds=bounds,
-                            rows_per_bucket=self.config.rows_per_bucket, materialize=self._store_rejects)
+        # The union is read several times (bucket edges and counts, numbering) and depends on the whole fine
+        # resolution; it is stored once instead of resolving every fine again.
+        united = self._store_rejects(collect_rejects(self.plate_rejects, self.fine_rejects))
+        keyed = assign_keys(united, "reject_id", "source_isn", prefix=["source_file"],
+                            rows_per_bucket=self.config.rows_per_bucket)
         return keyed.select(*REJECT_COLUMNS)
 
     def _stored(self, name: str, df: DataFrame) -> DataFrame:

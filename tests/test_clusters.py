@@ -43,7 +43,7 @@ def test_components_equal_brute_force(spark, case):
     nodes = spark.createDataFrame([(x,) for x in names], "node string")
     members = spark.createDataFrame([(names[a], f"a{b}") for a, b in links] or [(names[0], None)],
                                     "node string, attr string")
-    edges = star_edges(members, "node", members["attr"])
+    edges = star_edges(members, "node", members["attr"], hot_rows=3)
     got = {r["node"]: (r["component"], r["size"])
            for r in component_sizes(connected_components(nodes, edges), hot_rows=3).collect()}
     want = {names[i]: (names[c], size) for i, (c, size) in _brute(n, links).items()}

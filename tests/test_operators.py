@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import bisect
 import datetime
 import decimal
+from collections import Counter
 
 import pytest
 from hypothesis import given, settings, strategies as st
@@ -18,7 +20,7 @@ from legacyshift.operators.aggregate import capped_totals, count_where, ordered_
 from legacyshift.operators.compare import diff_snapshots, multiset_mismatch, repeated_keys
 from legacyshift.operators.constraints import (apply_defaults, check_foreign_key, check_not_null,
                                                check_rule, check_unique, check_width)
-from legacyshift.operators.keys import assign_keys
+from legacyshift.operators.keys import assign_keys, bucket_edges
 from legacyshift.operators.lookup import (decode, hot_keys, lookup, match_rules, matches_any_pattern, resolve_parent,
                                           skew_safe_left_join)
 from legacyshift.operators.nested import cap_occurrences, flatten_group, flatten_multivalue, flatten_periodic
@@ -145,6 +147,16 @@ def test_assign_keys_equals_row_number(spark, keys, per_bucket):
     assert len(rows) == len(keys) and all(r.id == r.want for r in rows)
 
 
+def test_outlying_ids_leave_buckets_even(spark):
+    df = spark.range(50_000).unionByName(spark.createDataFrame([(10**15,), (None,)], "id long")).withColumnRenamed("id", "k")
+    edges = bucket_edges(df, "k")
+    keys = [*range(50_000), 10**15]
+    sizes = Counter(bisect.bisect_right(edges, k) for k in keys)
+    assert max(sizes.values()) < 3 * len(keys) / len(sizes) and len(sizes) > 8
+    ids = {r["k"]: r["id"] for r in assign_keys(df, "id", "k").collect()}
+    assert ids[0] == 1 and ids[49_999] == 50_000 and ids[10**15] == 50_001 and ids[None] == 50_002
+
+
 def test_ranking_operators(spark):
     df = spark.createDataFrame([("V", "V10", 5), ("V", "V2", 3), ("V", "V", 9), ("V", "V1", 1), ("W", "W", 2)],
                                "g string, vin string, isn int")
