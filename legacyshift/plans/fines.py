@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from legacyshift.functions.dates import format_yyyymmdd, parse_yyyymmdd
+from legacyshift.functions.numbers import format_amount
 from legacyshift.functions.text import clean_text, describe
 from legacyshift.operators.lookup import decode, resolve_reference
 from legacyshift.operators.nested import flatten_multivalue, flatten_periodic
@@ -102,6 +103,14 @@ def unresolved_fines(fines: DataFrame) -> DataFrame:
                       describe("fine %s on plate %s", "fine_no", "plate_no"))
 
 
+def fine_rows(records: DataFrame) -> DataFrame:
+    """Contract rows of traffic_fines.csv: dates and amounts as contract text."""
+    return records.select("isn", "fine_no", "plate_no",
+                          format_yyyymmdd("offence_date").alias("offence_yyyymmdd"), "location",
+                          format_amount("amount").alias("amount"), "status",
+                          F.col("offender_id").alias("offender_national_id"))
+
+
 def offence_rows(records: DataFrame) -> DataFrame:
     """Contract rows of traffic_fine_offences.csv: (parent_key, occurrence_index, offence_code)."""
     return flatten_multivalue(records, "isn", "offence_codes", "offence_code", value_expr=clean_text)

@@ -10,8 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from legacyshift.functions.classify import classify_text
-from legacyshift.functions.dates import format_yyyymmdd, month_start, parse_yyyymmdd, valid_yyyymmdd
-from legacyshift.functions.numbers import format_amount
+from legacyshift.functions.dates import month_start, parse_yyyymmdd, valid_yyyymmdd
 from legacyshift.functions.text import clean_text, normalise_letters
 from legacyshift.operators.aggregate import profile
 from legacyshift.operators.compare import diff_snapshots, repeated_keys
@@ -39,11 +38,7 @@ def vehicle_contract_rows(s: FleetSources) -> DataFrame:
 
 def fine_contract_rows(s: FleetSources) -> DataFrame:
     """Fine records in the traffic_fines.csv shape: dates and amounts as contract text."""
-    recs = fn.fine_records(s.fine_src)
-    return recs.select("isn", "fine_no", "plate_no",
-                       format_yyyymmdd("offence_date").alias("offence_yyyymmdd"), "location",
-                       format_amount("amount").alias("amount"), "status",
-                       F.col("offender_id").alias("offender_national_id"))
+    return fn.fine_rows(fn.fine_records(s.fine_src))
 
 
 def flatten_offence_codes(s: FleetSources) -> DataFrame:

@@ -6,8 +6,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from legacyshift.plans import checks, checks_sql, jobs
-from legacyshift.plans.migration import FleetMigration
-from legacyshift.plans.sources import read_fleet_sources
 from tests.compare import assert_same_rows
 
 NAMES = ["check_vehicle_count", "check_plate_count", "check_plate_conservation", "check_type_mapped",
@@ -28,6 +26,11 @@ def test_verdict_verified_on_sample(spark, sf_small):
     assert (row["passed"], row["total"], row["verdict"]) == (11, 11, "VERIFIED")
 
 
+@pytest.fixture(scope="module")
+def written(spark, sf_tiny):
+    return jobs.load(spark, sf_tiny)
+
+
 @pytest.mark.parametrize("check,table,mutate", [
     ("vehicles", "vehicle", lambda df: df.limit(df.count() - 1)),
     ("plates", "vehicle_plate", lambda df: df.unionByName(df.limit(1))),
@@ -36,10 +39,12 @@ def test_verdict_verified_on_sample(spark, sf_small):
     ("fines_resolved", "traffic_fine", lambda df: df.withColumn("vehicle_id", F.lit(None).cast("long"))),
     ("offences", "traffic_fine_offence", lambda df: df.filter(F.col("seq_no") != 1)),
     ("rejects", "migration_reject", lambda df: df.filter(F.col("source_isn") % 2 == 0)),
+    ("conservation", "vehicle_plate", lambda df: df.filter(F.col("plate_seq") < 2)),
+    ("classified", "vehicle", lambda df: df.withColumn("powertrain_code", F.nullif("powertrain_code", F.lit("EV")))),
+    ("fines", "traffic_fine", lambda df: df.filter(F.col("vehicle_id").isNotNull())),
+    ("payments", "traffic_fine_payment", lambda df: df.unionByName(df.limit(1))),
 ])
-def test_mutated_target_fails_its_check(spark, sf_tiny, check, table, mutate):
-    m = FleetMigration(read_fleet_sources(spark, sf_tiny))
-    targets = m.targets()
-    targets[table] = mutate(targets[table])
-    row = checks.reconcile_checks(m.sources, targets, (check,)).first()
+def test_mutated_target_fails_its_check(written, check, table, mutate):
+    targets = {**written, table: mutate(written[table])}
+    row = checks.reconcile_checks(written.migration.sources, targets, (check,)).first()
     assert row["ok"] is False

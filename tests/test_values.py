@@ -1,4 +1,4 @@
-"""Values of the written tables against the sources, and a small case worked by hand."""
+"""Every written value is compared with the sources, and wrong ones are named."""
 
 from __future__ import annotations
 
