@@ -3,7 +3,8 @@
 ``python -m legacyshift.cli migrate --sources DIR --store DIR`` runs the migration, prints the stage
 report and the reconciliation checks, and exits 0 when the run is VERIFIED and published, 1 when any
 stage fails. ``python -m legacyshift.cli reconcile --sources DIR --store DIR`` checks the published
-targets of a store against the sources again and exits 1 unless they are VERIFIED.
+targets of a store against the sources again and exits 1 unless they are VERIFIED; with ``--values`` every
+column is compared value by value as well.
 """
 
 from __future__ import annotations
@@ -36,6 +37,7 @@ def main(argv: list[str] | None = None) -> int:
     rec = sub.add_parser("reconcile", help="check a store's published targets against the sources")
     rec.add_argument("--sources", required=True)
     rec.add_argument("--store", required=True)
+    rec.add_argument("--values", action="store_true", help="compare every value with the sources, not only counts")
     rec.add_argument("--master", default=None)
     args = parser.parse_args(argv)
 
@@ -45,7 +47,7 @@ def main(argv: list[str] | None = None) -> int:
 
     spark = build_session(f"legacyshift-{args.command}", master=args.master)
     if args.command == "reconcile":
-        return reconcile_store(spark, args.sources, args.store)
+        return reconcile_store(spark, args.sources, args.store, args.values)
     try:
         if args.command == "load-delivery":
             result = migrate_delivery(spark, args.delivery, args.sources, args.store)
@@ -66,11 +68,15 @@ def main(argv: list[str] | None = None) -> int:
     return result.exit_code
 
 
-def reconcile_store(spark, sources_folder: str, store_root: str) -> int:
-    """Print the eleven checks, the reference counts and the verdict; 0 only when VERIFIED."""
-    from legacyshift.plans import checks
+def reconcile_store(spark, sources_folder: str, store_root: str, compare_values: bool = False) -> int:
+    """Print the eleven checks, the reference counts and the verdict; 0 only when VERIFIED.
+
+    With ``compare_values``, columns that hold other values than the sources give are named and fail it too.
+    """
+    from legacyshift.plans import checks, values
     from legacyshift.plans.migration import TARGET_TABLES
     from legacyshift.plans.sources import read_fleet_sources
+    from legacyshift.session import work_dir
     from legacyshift.sources.store import TableStore
 
     store = TableStore(spark, store_root)
@@ -89,6 +95,15 @@ def reconcile_store(spark, sources_folder: str, store_root: str) -> int:
               f"{'ok' if row['ok'] else 'MISMATCH'}")
     verdict = checks.reconcile_verdict(spark.createDataFrame(report), refs).first()
     print(f"{verdict['verdict']}: {verdict['passed']}/{verdict['total']}")
+    if compare_values:
+        scratch = TableStore(spark, work_dir(spark, "expected-values"))
+        report = values.reconcile_values(sources, targets, lambda name, df: scratch.write("expected", name, df))
+        try:
+            values.require_right_values(report)
+        except values.WrongValuesError as err:
+            print(f"FAILED: {err}", file=sys.stderr)
+            return EXIT_FAILED
+        print("every value equals the sources")
     return 0 if verdict["verdict"] == "VERIFIED" else EXIT_FAILED
 
 

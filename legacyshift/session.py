@@ -19,6 +19,8 @@ DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.filterPushdown": "true",
     "spark.ui.enabled": "false",
+    # Spark removes a checkpoint's files once no DataFrame of the session needs them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
