@@ -107,13 +107,10 @@ def word_scores(lengths: np.ndarray, found: np.ndarray, log_prob: np.ndarray) ->
 def learn_pieces(pieces: Pieces, words: list[bytes], counts: np.ndarray) -> np.ndarray:
     """Log probabilities of the pieces for one language, by expectation maximisation."""
     lengths, found = pieces.find(words)
-    usable = np.bincount(found[found >= 0], minlength=pieces.size) > 0
+    found[found < 0] = pieces.size  # has no chance
+    usable = np.bincount(found.ravel(), minlength=pieces.size + 1)[:-1] > 0
     per_byte = np.repeat(counts, lengths).astype(float)
-    use = np.zeros(pieces.size + 1)
-    for n in range(LONGEST_PIECE):
-        use += np.bincount(found[:, n], per_byte * (n + 1), pieces.size + 1) if (found[:, n] >= 0).all() else \
-            np.bincount(np.where(found[:, n] < 0, pieces.size, found[:, n]), per_byte * (n + 1), pieces.size + 1)
-    use[-1] = 0
+    use = sum(np.bincount(found[:, n], per_byte * (n + 1), pieces.size + 1) for n in range(LONGEST_PIECE))
     for turn in range(ROUNDS + 1):
         use = use[:-1] + np.where(usable, 0.01, 0.001)
         prob = np.append(use / use.sum(), 0.0)
@@ -121,23 +118,25 @@ def learn_pieces(pieces: Pieces, words: list[bytes], counts: np.ndarray) -> np.n
             return np.log(prob[:-1])
         use = np.zeros(pieces.size + 1)
         for length, part, first in _by_length(lengths):
-            ahead = np.zeros((length + 1, len(part)))
-            back = np.zeros((length + 1, len(part)))
-            ahead[0] = back[length] = 1
-            scale = 256.0 if length < 100 else 64.0
+            # how likely the piece ending at each byte is of each length, if one ends there
+            share = np.zeros((LONGEST_PIECE, length, len(part)))
+            forward = [np.ones(len(part))]
             for i in range(length):
                 for n in range(1, min(LONGEST_PIECE, i + 1) + 1):
-                    ahead[i + 1] += ahead[i + 1 - n] * prob[found[first + i, n - 1]] * scale ** n
+                    share[n - 1, i] = forward[-n] * prob[found[first + i, n - 1]]
+                now = share[:, i].sum(0)
+                share[:, i] /= now
+                forward = [f / now for f in forward[-LONGEST_PIECE + 1:]] + [np.ones_like(now)]
+            # how often a piece ends at each byte, from the word's end back
+            ends = np.zeros((length, len(part)))
+            ends[-1] = counts[part]
             for i in range(length - 1, -1, -1):
-                for n in range(1, min(LONGEST_PIECE, length - i) + 1):
-                    back[i] += back[i + n] * prob[found[first + i + n - 1, n - 1]] * scale ** n
-            whole = np.where((ahead[length] > 0) & np.isfinite(ahead[length]), counts[part] / ahead[length], 0.0)
-            for i in range(length):
-                for n in range(1, min(LONGEST_PIECE, i + 1) + 1):
-                    piece = found[first + i, n - 1]
-                    gain = ahead[i + 1 - n] * prob[piece] * scale ** n * back[i + 1] * whole
-                    use += np.bincount(np.where(piece < 0, pieces.size, piece), gain, pieces.size + 1)
-        use[-1] = 0
+                share[:, i] *= ends[i]
+                for n in range(1, min(LONGEST_PIECE, i) + 1):
+                    ends[i - n] += share[n - 1, i]
+            place = first + np.arange(length)[:, None]
+            for n in range(LONGEST_PIECE):
+                use += np.bincount(found[place, n].ravel(), share[n].ravel(), pieces.size + 1)
 
 
 def split_words(text: str | None) -> list[bytes]:

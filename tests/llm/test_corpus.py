@@ -141,6 +141,14 @@ def test_word_chance_sums_all_segmentations():
     assert math.exp(score[0, 0]) == pytest.approx(0.1 * 0.2 * 0.3 + 0.1 * 0.3 + 0.1 * 0.2 + 0.1)
 
 
+def test_long_words_teach_as_much_as_short_ones():
+    pieces = language_id.Pieces([bytes([i]) for i in range(256)] + [b"ab", b"abc"])
+    once = language_id.learn_pieces(pieces, [b"abcab" * 1_000], np.array([1.0]))
+    often = language_id.learn_pieces(pieces, [b"abcab" * 10], np.array([100.0]))
+    assert np.isfinite(once).all()
+    assert np.exp(once) == pytest.approx(np.exp(often), abs=1e-3)
+
+
 def test_quality_is_learned_and_held_out(spark):
     rows = [(i, " ".join(words(40, i)) if i % 3 else "!? " * (20 + i)) for i in range(150)] + [(200, None), (201, "")]
     table = spark.createDataFrame(rows, "doc_id long, text string")
