@@ -1,11 +1,10 @@
 """Find license notices in documents by how much a known notice helps to compress them.
 
-A line that speaks of a license, of rights or of permission starts a candidate. For each template the
-candidate is the text from there to somewhat more than the template's length, so notices broken over
-several lines are seen whole. It is compressed with Zstandard on its own and with the template as raw
-dictionary. Templates are ranked by the share that the dictionary saves. Of those that save enough, the
-notice found is the longest whose wording the text repeats, word for word but for a few differences; the
-differing words are reported.
+Wherever a text speaks of a license, of rights or of permission, each known notice with the same expression
+is laid over it at that place, so a notice is seen anywhere in a line or over several lines. The notice found
+is the longest whose wording the text repeats, word for word but for a few differences; the differing words
+are reported. Its words are compressed with Zstandard on their own and with the known notice as raw
+dictionary; the share that the dictionary saves is reported and must not be small.
 
 Text may be null, empty or of any length; such rows without a notice give no row. Documents are read in
 full and stay where they are.
@@ -14,6 +13,8 @@ full and stay where they are.
 from __future__ import annotations
 
 import re
+from array import array
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from difflib import SequenceMatcher
 from typing import NamedTuple
@@ -73,56 +74,75 @@ class Scanner:
     def __init__(self, templates: tuple[tuple[str, str], ...] = TEMPLATES):
         self.names = [name for name, _ in templates]
         self.words = [WORD.findall(text.lower()) for _, text in templates]
-        self.reach = [len(text) * 5 // 4 + 16 for _, text in templates]
+        self.cues = [_cue_words(text) for _, text in templates]
         self.plain = zstandard.ZstdCompressor(level=3, write_content_size=False)
         self.primed = [zstandard.ZstdCompressor(
             level=3, write_content_size=False, dict_data=zstandard.ZstdCompressionDict(
-                text.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)) for _, text in templates]
-
-    def ranked(self, text: str, start: int) -> list[tuple[float, int]]:
-        """Templates by the share they save of the compressed text at ``start``, best first."""
-        sizes: dict[int, int] = {}
-        out = []
-        for k, reach in enumerate(self.reach):
-            block = text[start: start + reach].encode()
-            own = sizes.setdefault(reach, 0) or len(self.plain.compress(block))
-            sizes[reach] = own
-            out.append((1 - len(self.primed[k].compress(block)) / own, k))
-        return sorted(out, key=lambda x: (-x[0], x[1]))
-
-    def confirm(self, text: str, start: int, k: int, gain: float) -> Notice | None:
-        """The notice at ``start`` if its wording is the template's but for a few words."""
-        found = [(m[0].lower(), m.start(), m.end()) for m in WORD.finditer(text, start, start + self.reach[k])]
+                " ".join(words).encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)) for words in self.words]
+
+    def confirm(self, found: list[str], k: int) -> tuple[int, int, float, list[str], list[str]] | None:
+        """Where some words repeat a template but for a few words: first, end, gain, missing and added words."""
         wanted = self.words[k]
-        same = [x for x in SequenceMatcher(None, [w for w, _, _ in found], wanted, False).get_matching_blocks() if x.size]
-        if not same:
+        most = int(MOST_DIFFERENT * len(wanted))
+        if len(set(wanted).difference(found)) > most:
             return None
+        core = SequenceMatcher(None, found, wanted, False).find_longest_match()
+        low = max(0, core.a - core.b - most)
+        near = found[low: core.a - core.b + len(wanted) + most]
+        same = [x for x in SequenceMatcher(None, near, wanted, False).get_matching_blocks() if x.size]
         first, last = same[0].a, same[-1].a + same[-1].size
         kept = {x.b + i for x in same for i in range(x.size)}
         mine = {x.a + i for x in same for i in range(x.size)}
         missing = [w for i, w in enumerate(wanted) if i not in kept]
-        added = [found[i][0] for i in range(first, last) if i not in mine]
-        if len(missing) + len(added) > MOST_DIFFERENT * len(wanted):
+        added = [near[i] for i in range(first, last) if i not in mine]
+        if len(missing) + len(added) > most:
             return None
-        return Notice(self.names[k], found[first][1], found[last - 1][2], gain, missing, added)
+        notice = " ".join(near[first:last]).encode()
+        gain = 1 - len(self.primed[k].compress(notice)) / len(self.plain.compress(notice))
+        return (low + first, low + last, gain, missing, added) if gain >= LEAST_GAIN else None
 
     def scan(self, text: str) -> list[Notice]:
         """All notices in a text, in order and without overlap."""
         out: list[Notice] = []
+        if not CUE.search(text):
+            return out
+        starts, ends = array("q"), array("q")
+        for word in WORD.finditer(text):
+            starts.append(word.start())
+            ends.append(word.end())
         after = 0
         for cue in CUE.finditer(text):
             if cue.start() < after:
                 continue
-            start = max(text.rfind("\n", 0, cue.start()) + 1, after, cue.start() - 200)
-            best = (self.confirm(text, start, k, gain) for gain, k in self.ranked(text, start) if gain >= LEAST_GAIN)
-            notices = [n for n in best if n]
+            at, free, notices = bisect_right(starts, cue.start()) - 1, bisect_left(starts, after), []
+            for k, cues in enumerate(self.cues):
+                if (places := cues.get(_kind(cue))) is None:
+                    continue
+                size = len(self.words[k])
+                most = int(MOST_DIFFERENT * size)
+                low = max(free, at - places[-1] - most)
+                high = min(len(starts), at - places[0] + size + most)
+                found = self.confirm([text[starts[i]: ends[i]].lower() for i in range(low, high)], k)
+                if found and low + found[0] <= at < low + found[1]:
+                    notices.append(Notice(self.names[k], starts[low + found[0]], ends[low + found[1] - 1], *found[2:]))
             if notices:
-                notice = max(notices, key=lambda n: (n.end - n.start, n.gain))
-                out.append(notice)
-                after = notice.end
+                out.append(max(notices, key=lambda n: (n.end - n.start, n.gain)))
+                after = out[-1].end
         return out
 
 
+def _kind(cue: re.Match[str]) -> str:
+    return cue[0].lower().replace("licenc", "licens")
+
+
+def _cue_words(text: str) -> dict[str, list[int]]:
+    """For each cue in a template, the numbers of the words where it stands."""
+    starts, out = [word.start() for word in WORD.finditer(text)], {}
+    for cue in CUE.finditer(text):
+        out.setdefault(_kind(cue), []).append(bisect_right(starts, cue.start()) - 1)
+    return out
+
+
 def find_licenses(docs: DataFrame, text: str = "text", templates: tuple[tuple[str, str], ...] = TEMPLATES) -> DataFrame:
     """A row for each license notice: the other columns of its document, and the columns of ``FOUND``.
 

@@ -204,6 +204,15 @@ def test_license_notices(spark):
     assert text[rows[0].start: rows[0].end] == "Released under the MIT License"
 
 
+@pytest.mark.parametrize("notice", ["All rights reserved", "ALL RIGHTS\n * RESERVED", "Released under the MIT License",
+                                    licenses.TEMPLATES[1][1]])
+def test_license_notice_anywhere_in_a_line(notice):
+    for before in ("", "Copyright 2020 Example Corporation and its contributors. ", "Words of a long line, " * 40, "Licensed. " * 9):
+        for after in ("", ". And more words follow it" * 20):
+            found = licenses.Scanner().scan(before + notice + after)
+            assert [(n.start, n.end) for n in found] == [(len(before), len(before + notice))]
+
+
 def test_model_scores(docs):
     rows = language_model.score_texts(docs, fold("doc_id", 5) != 1).collect()
     own = {i: [*(t or "").encode().lower().split(), None] for i, t in enumerate(odd_texts())}
