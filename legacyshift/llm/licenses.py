@@ -3,7 +3,7 @@
 Wherever a text speaks of a license, of rights or of permission, each known notice with the same expression
 is laid over it at that place, so a notice is seen anywhere in a line or over several lines. The notice found
 is the longest whose wording the text repeats, word for word but for a few differences; the differing words
-are reported. Its words are compressed with Zstandard on their own and with the known notice as raw
+are reported. Names and versions of licenses may not differ. Its words are compressed with Zstandard on their own and with the known notice as raw
 dictionary; the share that the dictionary saves is reported and must not be small.
 
 Text may be null, empty or of any length; such rows without a notice give no row. Documents are read in
@@ -24,18 +24,29 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+#: Names and versions of the GNU licenses.
+GNU = (("GPL", "General", "2"), ("GPL", "General", "3"), ("LGPL", "Library General", "2"), ("LGPL", "Lesser General", "2.1"),
+       ("LGPL", "Lesser General", "3"), ("AGPL", "Affero General", "3"))
+#: Their usual wordings, by what follows the SPDX name.
+GNU_WORDINGS = (
+    ("", "This work is licensed under the GNU {} Public License, version {}."),
+    ("-or-later", "This work is licensed under the GNU {} Public License, version {} or later."),
+    ("", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} Public License"
+         " as published by the Free Software Foundation, version {} of the License."),
+    ("-or-later", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} Public"
+                  " License as published by the Free Software Foundation, either version {} of the License, or (at your option)"
+                  " any later version."),
+)
 #: Opening or short wordings of common licenses, by SPDX name.
 TEMPLATES = (
+    *((f"{name}-{version if '.' in version else version + '.0'}{later}", wording.format(kind, version))
+      for later, wording in GNU_WORDINGS for name, kind, version in GNU),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("Apache-2.0", 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in'
                    " compliance with the License. You may obtain a copy of the License at"),
     ("MIT", "Released under the MIT License."),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated"
             ' documentation files (the "Software"), to deal in the Software without restriction'),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0-or-later", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU"
-                         " General Public License as published by the Free Software Foundation, either version 3 of the"
-                         " License, or (at your option) any later version."),
     ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that"
             " the following conditions are met:"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
@@ -50,6 +61,12 @@ TEMPLATES = (
 )
 CUE = re.compile(r"licen[sc]|rights|permission|redistribut|creative commons|free software|public domain", re.I)
 WORD = re.compile(r"\w+(?:[.'-]\w+)*")
+#: Words that tell licenses apart: names and versions. They may not differ.
+TELLING = re.compile(
+    r"(?<!\S)(?:\S*\d\S*|apache|mit|mozilla|gnu|lesser|library(?= general)|affero|later|by(?:-\w+)*(?= \d)"
+    r"|\S*(?:attribution|sharealike|share-alike|noncommercial|non-commercial|noderiv|no-deriv)\S*)(?!\S)")
+#: What follows a notice that holds for later versions too.
+OR_LATER = re.compile(r"[\W_]*(?:\+|(?:or|and)\b(?:[\W_]+\w+){0,5}?[\W_]+(?:later|newer|higher|above)\b)", re.I)
 #: Least share of the compressed size that a template saves, and the largest share of differing words.
 LEAST_GAIN, MOST_DIFFERENT = 0.2, 0.15
 
@@ -74,6 +91,8 @@ class Scanner:
     def __init__(self, templates: tuple[tuple[str, str], ...] = TEMPLATES):
         self.names = [name for name, _ in templates]
         self.words = [WORD.findall(text.lower()) for _, text in templates]
+        self.telling = [TELLING.findall(" ".join(words)) for words in self.words]
+        self.one_version = ["gnu" in words and "later" not in words for words in self.words]
         self.cues = [_cue_words(text) for _, text in templates]
         self.plain = zstandard.ZstdCompressor(level=3, write_content_size=False)
         self.primed = [zstandard.ZstdCompressor(
@@ -97,6 +116,8 @@ class Scanner:
         added = [near[i] for i in range(first, last) if i not in mine]
         if len(missing) + len(added) > most:
             return None
+        if TELLING.findall(" ".join(near[first:last])) != self.telling[k]:
+            return None
         notice = " ".join(near[first:last]).encode()
         gain = 1 - len(self.primed[k].compress(notice)) / len(self.plain.compress(notice))
         return (low + first, low + last, gain, missing, added) if gain >= LEAST_GAIN else None
@@ -123,7 +144,8 @@ class Scanner:
                 low = max(free, at - places[-1] - most)
                 high = min(len(starts), at - places[0] + size + most)
                 found = self.confirm([text[starts[i]: ends[i]].lower() for i in range(low, high)], k)
-                if found and low + found[0] <= at < low + found[1]:
+                if found and low + found[0] <= at < low + found[1] and not (
+                        self.one_version[k] and OR_LATER.match(text, ends[low + found[1] - 1])):
                     notices.append(Notice(self.names[k], starts[low + found[0]], ends[low + found[1] - 1], *found[2:]))
             if notices:
                 out.append(max(notices, key=lambda n: (n.end - n.start, n.gain)))

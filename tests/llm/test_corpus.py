@@ -205,7 +205,7 @@ def test_license_notices(spark):
 
 
 @pytest.mark.parametrize("notice", ["All rights reserved", "ALL RIGHTS\n * RESERVED", "Released under the MIT License",
-                                    licenses.TEMPLATES[1][1]])
+                                    next(text for _, text in licenses.TEMPLATES if "obtain a copy of the License" in text)])
 def test_license_notice_anywhere_in_a_line(notice):
     for before in ("", "Copyright 2020 Example Corporation and its contributors. ", "Words of a long line, " * 40, "Licensed. " * 9):
         for after in ("", ". And more words follow it" * 20):
@@ -213,6 +213,28 @@ def test_license_notice_anywhere_in_a_line(notice):
             assert [(n.start, n.end) for n in found] == [(len(before), len(before + notice))]
 
 
+def test_licenses_are_told_apart():
+    long = ("This {} is free software; you can redistribute it and/or modify it under the terms of the GNU {} Public License as"
+            " published by the Free Software Foundation; {} of the License{}.")
+    option = ", or (at your option) any later version"
+    short = "This work is licensed under the GNU {} Public License, version {}"
+    cases = [
+        (long.format("program", "General", "either version 2", option), ["GPL-2.0-or-later"]),
+        (long.format("program", "General", "either version 3", option), ["GPL-3.0-or-later"]),
+        (long.format("program", "General", "version 2", ""), ["GPL-2.0"]),
+        (long.format("library", "Library General", "either version 2", option), ["LGPL-2.0-or-later"]),
+        (long.format("library", "Lesser General", "either version 2.1", option), ["LGPL-2.1-or-later"]),
+        (long.format("library", "General", "either version 3", option), ["GPL-3.0-or-later"]),
+        (long.format("program", "Affero General", "either version 3", option), ["AGPL-3.0-or-later"]),
+        (long.format("program", "General", "either version 4", option), []),
+        (short.format("General", "3."), ["GPL-3.0"]), (short.format("Lesser General", "3 or later."), ["LGPL-3.0-or-later"]),
+        (short.format("General", "1."), []),
+        ("This work is licensed under a Creative Commons Attribution NonCommercial 4.0 International License.", []),
+    ]
+    for text, names in cases:
+        assert [n.license for n in licenses.Scanner().scan(text)] == names, text
+
+
 def test_model_scores(docs):
     rows = language_model.score_texts(docs, fold("doc_id", 5) != 1).collect()
     own = {i: [*(t or "").encode().lower().split(), None] for i, t in enumerate(odd_texts())}
