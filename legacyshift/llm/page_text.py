@@ -6,6 +6,9 @@ elements around it, its links and its length. Neighbouring blocks, and blocks fo
 same element, pay for being told apart, the less the further apart they stand in the document tree. The
 labelling of least total cost is a minimum cut, found by maximum flow.
 
+Names such as "sidebar" also stand on elements around whole pages, as in "site no-sidebar", and so do forms.
+Their cost fades as less of the page's text is left outside the element, and is gone when nothing is.
+
 Scripts, styles, comments in the markup and form fields are never text. Character references are decoded,
 white space within a block becomes one space, and the blocks kept are joined by line breaks in page order.
 Null or empty pages, and pages without content, give an empty text.
@@ -13,6 +16,7 @@ Null or empty pages, and pages without content, give an empty text.
 
 from __future__ import annotations
 
+import heapq
 import html
 import math
 import re
@@ -45,12 +49,16 @@ BLOCKS = frozenset(
     " h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu nav ol p pre section summary table tbody td tfoot th"
     " thead tr ul".split())
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-OUTSIDE = frozenset("nav footer aside form menu dialog fieldset head".split())
+OUTSIDE = frozenset("nav footer aside menu dialog fieldset head".split())
 CLOSED_BY = {"p": BLOCKS, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"},
              "th": {"td", "th", "tr"}}
 HEADINGS = frozenset(("h1", "h2", "h3", "h4", "h5", "h6"))
 #: Cost of telling two neighbouring blocks of the same element apart.
 SMOOTH = 0.6
+#: Cost of calling a block content that stands in an element for something else.
+APART = 14.0
+#: Least share of the text outside a named element for its name to count in full.
+REST = 0.2
 
 
 class Element(NamedTuple):
@@ -59,6 +67,7 @@ class Element(NamedTuple):
     depth: int
     outside: bool
     article: bool
+    named: int
 
 
 class Block(NamedTuple):
@@ -67,10 +76,14 @@ class Block(NamedTuple):
     linked: float
 
 
-def read_blocks(page: str) -> list[Block]:
-    """The page's blocks of text, with white space made single."""
+def read_blocks(page: str) -> tuple[list[Block], dict[int, int]]:
+    """The page's blocks of text, with white space made single, and the named element around each named one.
+
+    Named elements are forms and those with a word of ``BOILERPLATE``; 0 stands for none.
+    """
     blocks: list[Block] = []
-    stack = [Element("", 0, 0, False, False)]
+    around_named: dict[int, int] = {}
+    stack = [Element("", 0, 0, False, False, 0)]
     parts: list[str] = []
     count, linked, in_link = 0, 0, False
 
@@ -108,20 +121,51 @@ def read_blocks(page: str) -> list[Block]:
             around, count = stack[-1], count + 1
             article = around.article or name in ("article", "main")
             outside = around.outside or name in OUTSIDE or name == "header" and not article
-            if not outside and name not in ("html", "body", "article", "main") and name not in HEADINGS and token[4]:
-                outside = any(BOILERPLATE.search("".join(x)) for x in NAMES.findall(token[4]))
-            stack.append(Element(name, count, around.depth + 1, outside, article))
+            named = around.named
+            if not outside and name not in ("html", "body", "article", "main") and name not in HEADINGS and (
+                    name == "form" or any(BOILERPLATE.search("".join(x)) for x in NAMES.findall(token[4]))):
+                named, around_named[count] = count, named
+            stack.append(Element(name, count, around.depth + 1, outside, article, named))
     close()
-    return blocks
+    return blocks, around_named
+
+
+def name_costs(blocks: list[Block], around_named: dict[int, int]) -> dict[int, float]:
+    """What the names around a block cost it, by its innermost named element.
+
+    Where the page has an article, only the article's text counts as text.
+    """
+    inside = [b for b in blocks if not b.element.outside]
+    inside = [b for b in inside if b.element.article] or inside
+    own = dict.fromkeys([0, *around_named], 0.0)
+    for block in inside:
+        own[block.element.named] += len(block.text) * (1 - block.linked)
+    whole, within = dict(own), {}
+    for number in sorted(around_named, reverse=True):
+        whole[around_named[number]] += whole[number]
+        within.setdefault(around_named[number], []).append(number)
+    # the largest elements first: what they hold is outside of the smaller ones
+    costs, rest = {0: 0.0}, own[0]
+    queue = [(-whole[n], n) for n in within.get(0, ())]
+    heapq.heapify(queue)
+    while queue:
+        _, number = heapq.heappop(queue)
+        share = rest / (rest + whole[number]) if whole[number] else 1.0
+        costs[number] = max(costs[around_named[number]], APART * min(1.0, share / REST) ** 2)
+        if costs[number] < APART:
+            rest += own[number]
+        for n in within.get(number, ()):
+            heapq.heappush(queue, (-whole[n], n))
+    return costs
 
 
-def content_odds(block: Block, has_article: bool) -> float:
+def content_odds(block: Block, has_article: bool, name_cost: float) -> float:
     """Log odds that a block is content."""
     odds = -1.0 + 0.6 * math.log1p(len(block.text) / 20) - 3.0 * block.linked
     odds += 1.0 if block.element.tag in ("p", "blockquote", "pre") or block.element.tag in HEADINGS else 0.0
     if has_article:
         odds += 5.0 if block.element.article else -6.0
-    return odds - (14.0 if block.element.outside else 0.0)
+    return odds - (APART if block.element.outside else name_cost)
 
 
 def distance(a: Element, b: Element) -> int:
@@ -178,7 +222,8 @@ def label(odds: list[float], edges: list[tuple[int, int, float]]) -> list[bool]:
 
 def main_text(page: str | None) -> str:
     """The main text of one page."""
-    blocks = read_blocks(page or "")
+    blocks, around_named = read_blocks(page or "")
+    costs = name_costs(blocks, around_named)
     has_article = any(b.element.article for b in blocks)
     edges, last = [], {}
     for i, block in enumerate(blocks):
@@ -188,7 +233,7 @@ def main_text(page: str | None) -> str:
         if before is not None and before < i - 1:
             edges.append((before, i, SMOOTH))
         last[block.element.number] = i
-    kept = label([content_odds(b, has_article) for b in blocks], edges)
+    kept = label([content_odds(b, has_article, costs[b.element.named]) for b in blocks], edges)
     return "\n".join(b.text for b, keep in zip(blocks, kept, strict=True) if keep)
 
 

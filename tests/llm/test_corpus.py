@@ -184,6 +184,17 @@ def test_page_text():
     assert page_text.main_text(None) == page_text.main_text("") == ""
 
 
+@pytest.mark.parametrize("wrapper", ['div class="site no-sidebar"', 'div class="content with-sidebar"', "form id=aspnetForm",
+                                     'div class="page-wrapper has-header"'])
+@pytest.mark.parametrize("inner", ["article", "main", "div"])
+def test_page_text_within_named_wrappers(wrapper, inner):
+    first, last = "The first paragraph tells what happened in the town. " * 5, "The last one tells what came of it in the end. " * 5
+    aside = "<p>Read our other stories about towns and what happened there.</p>" * 2
+    page = f"""<body><nav><a href=/>Home</a></nav><{wrapper}><div class="row has-menu"><{inner}><p>{first}<div class="ad">Buy now</div>
+        <p>{last}</{inner}><div class="sidebar">{aside}</div></div><div id="comments">{aside}</div></{wrapper.split()[0]}></body>"""
+    assert page_text.main_text(page) == f"{first.strip()}\n{last.strip()}"
+
+
 def test_min_cut_equals_all_labellings():
     rng = random.Random(3)
     for _ in range(30):
