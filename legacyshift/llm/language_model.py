@@ -1,16 +1,16 @@
 """Score texts with a hidden Markov model of the corpus's words.
 
 A text is a sequence of lower-cased words (A-Z only) between white space and one end mark. Hidden states
-follow each other, and each emits words. A word's chance in a state is the chance of its class there times
-the word's share of its class. Words making up at least one in ``FREQUENT`` tokens are classes of their
-own; all others share ``ENDINGS`` classes by their last three bytes. So the states' parameters have a fixed
-size, while the words' counts grow with the corpus. Words never seen in training are one event, with the
-share of words seen once as its chance in every state.
+follow each other, and each emits words. Every word of the training texts has a chance of its own in each
+state, so what is learned grows with the corpus. Words never seen in training are one event, with the share
+of words seen once as its chance in every state.
 
 Baum-Welch training starts on the driver from a sample of about ``START_TOKENS`` tokens, to tell the states
-apart. Then, in each of ``ROUNDS`` passes, every task adds up the expected counts of all its training texts,
-and their sums make the next model. In training, texts are cut into sequences of ``SEQUENCE`` words. Scoring
-runs the scaled forward recursion over each whole text, which gives its exact likelihood.
+apart. There, words making up at least one in ``FREQUENT`` tokens are classes of their own, and all others
+share ``ENDINGS`` classes by their last three bytes. Then, in each of ``ROUNDS`` passes, the expected counts of
+every word in each state are added up over all training texts, and make the next model. In training, texts
+are cut into sequences of ``SEQUENCE`` words. Scoring runs the scaled forward recursion over each whole text,
+which gives its exact likelihood.
 
 Words are known by a 64-bit hash. They are kept in packs of texts, each with its own vocabulary; corpus counts
 are added up by hash and sent back to the packs, so no task or driver holds the vocabulary. Null text is an
@@ -105,9 +105,12 @@ class Model:
         return (1 - SHARED) * count / total + SHARED * self.share[:, None]
 
     def update(self, start: np.ndarray, move: np.ndarray, emit: np.ndarray) -> None:
+        self.follow(start, move)
+        self.emit = self._mixed(emit.astype(float))
+
+    def follow(self, start: np.ndarray, move: np.ndarray) -> None:
         self.start = (start + 0.1) / (start + 0.1).sum(1, keepdims=True)
         self.move = (move + 0.1) / (move + 0.1).sum(1, keepdims=True)
-        self.emit = self._mixed(emit.astype(float))
 
     def expect(self, classes: np.ndarray, sizes: np.ndarray, counts: list[np.ndarray]) -> None:
         """Add the expected starts, moves and emissions of some texts to ``counts``."""
@@ -269,37 +272,85 @@ def _first_model(packs: DataFrame, frequent: np.ndarray, share: np.ndarray, toke
     return model
 
 
-def _train(packs: DataFrame, frequent: np.ndarray, model: Model) -> Model:
-    """One Baum-Welch pass over all training texts."""
-    sent = packs.sparkSession.sparkContext.broadcast((frequent, model))
-    rows = 512  # classes whose counts travel together
+class Words:
+    """Corpus figures of a pack's words, from the rows of all buckets."""
+
+    def __init__(self, texts: dict[str, np.ndarray], numbers: list[int], bodies: list[bytes], buckets: int):
+        self.order, self.edge = _by_bucket(texts["word"], buckets)
+        self.texts = texts
+        self.count = np.zeros(len(texts["word"]), np.int64)
+        self.state = None
+        for b, body in zip(numbers, bodies, strict=True):
+            me, part = self.order[self.edge[b]: self.edge[b + 1]], load(body)
+            self.count[me] = part["count"]
+            if "state" in part:
+                self.state = np.zeros((len(self.count), STATES), np.float32) if self.state is None else self.state
+                self.state[me] = part["state"]
+
+    def chances(self, model: Model, frequent: np.ndarray, weight: np.ndarray) -> np.ndarray:
+        """Each word's chance in every state as a multiple of its share of the corpus; 1 for words never seen."""
+        if self.state is None:
+            classes = word_classes(self.texts["word"], self.texts["ending"], frequent)
+            out = model.emit[classes] / np.maximum(model.share[classes], 1e-300)[:, None]
+        else:
+            out = (1 - SHARED) * self.state * weight + SHARED
+        return np.where(self.count[:, None] > 0, out, 1.0)
+
+
+def _train(packs: DataFrame, counts: DataFrame, buckets: int, frequent: np.ndarray, model: Model, weight: np.ndarray,
+           tokens: int) -> tuple[DataFrame, np.ndarray]:
+    """One Baum-Welch pass over all training texts.
+
+    Returns rows like ``counts`` that also tell how often each word is in each state, and the states' weights:
+    the corpus's tokens for each token expected in the state.
+    """
+    sent = packs.sparkSession.sparkContext.broadcast((frequent, model, weight))
 
     def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own, now = sent.value
-        counts, used = new_counts(len(now.share)), False
-        for batch in batches:
-            for body in batch.column(0):
-                texts = load(body.as_py())
-                if texts["train"].any():
-                    classes = word_classes(texts["word"], texts["ending"], own)
-                    token = texts["token"][np.repeat(texts["train"], texts["size"])]
-                    now.expect(classes[token], texts["size"][texts["train"]], counts)
-                    used = True
-        flat = np.concatenate(counts).astype(np.float32)
-        for i in range(0, len(flat) if used else 0, rows):
-            yield pa.RecordBatch.from_arrays([pa.array([i]), pa.array([flat[i: i + rows].tobytes()], pa.binary())],
-                                             names=["first", "counts"])
+        own, now, scale = sent.value
+        for key, numbers, bodies in _groups(batches):
+            texts = load(bodies[0])
+            words, train = Words(texts, numbers[1:], bodies[1:], buckets), texts["train"]
+            pack = Model(now.share[:1])
+            pack.start, pack.move, pack.emit = now.start, now.move, words.chances(now, own, scale)
+            found = new_counts(len(words.count))
+            if train.any():
+                pack.expect(texts["token"][np.repeat(train, texts["size"])], texts["size"][train], found)
+            state = (found[2] / np.maximum(texts["seen"], 1)[:, None]).astype(np.float16)
+            first = {"start": found[0], "move": found[1]}
+            for b in np.flatnonzero(np.diff(words.edge)).tolist():
+                me = words.order[words.edge[b]: words.edge[b + 1]]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([b]), pa.array([key]),
+                     pa.array([dump(word=texts["word"][me], seen=texts["seen"][me], state=state[me], **first)], pa.binary())],
+                    names=["bucket", "pack", "body"])
+                first = {}
 
     def add(table: pa.Table) -> pa.Table:
-        total = sum(np.frombuffer(x.as_buffer(), np.float32).astype(float) for x in table["counts"])
-        return pa.table({"first": table["first"][:1], "counts": pa.array([total.tobytes()], pa.binary())})
-
-    parts = sorted(packs.select("body").mapInArrow(expect, "first long, counts binary").groupBy("first").applyInArrow(
-        add, "first long, counts binary").collect())
-    if parts:
-        flat = np.concatenate([np.frombuffer(value, float) for _, value in parts]).reshape(-1, STATES)
-        model.update(flat[:2], flat[2: 2 + STATES], flat[2 + STATES:])
-    return model
+        parts = [load(x.as_py()) for x in table["body"]]
+        number = np.unique(np.concatenate([p["word"] for p in parts]), return_inverse=True)[1]
+        seen = np.concatenate([p["seen"] for p in parts])
+        count = np.bincount(number, seen).astype(np.int64)
+        state = np.stack([np.bincount(number, np.concatenate([p["state"][:, k] for p in parts]) * seen.astype(float))
+                          for k in range(STATES)], 1)
+        start, move, _ = new_counts(0)
+        figures = dump(start=sum((p["start"] for p in parts if "start" in p), start),
+                       move=sum((p["move"] for p in parts if "move" in p), move), total=state.sum(0))
+        share = (state / np.maximum(count, 1)[:, None]).astype(np.float16)
+        back = np.split(number, np.cumsum([len(p["word"]) for p in parts])[:-1])
+        return pa.table({"pack": pa.array([*table["pack"].to_pylist(), -1], pa.int64()),
+                         "bucket": pa.array([*table["bucket"].to_pylist(), -1], pa.int64()),
+                         "body": pa.array([*(dump(count=count[n], state=share[n]) for n in back), figures], pa.binary())})
+
+    counts = (_by_pack(packs, counts.where("pack >= 0")).mapInArrow(expect, "bucket long, pack long, body binary")
+              .groupBy("bucket").applyInArrow(add, "pack long, bucket long, body binary").checkpoint())
+    start, move, _ = new_counts(0)
+    total = np.zeros(STATES)
+    for row in counts.where("pack = -1").select("body").toLocalIterator():
+        part = load(row[0])
+        start, move, total = start + part["start"], move + part["move"], total + part["total"]
+    model.follow(start, move)
+    return counts, tokens / np.maximum(total, 1e-12)
 
 
 def score_texts(docs: DataFrame, train: Column, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
@@ -327,24 +378,21 @@ def score_texts(docs: DataFrame, train: Column, text: str = "text", doc_id: str
     frequent, total = frequent[order], np.zeros(CLASSES)
     total[: len(order)], total[FREQUENT:] = often[order], rest
     model = _first_model(packs, frequent, total / max(tokens, 1), tokens)
+    weight = np.ones(STATES)
     for _ in range(ROUNDS if tokens else 0):
-        model = _train(packs, frequent, model)
+        counts, weight = _train(packs, counts, buckets, frequent, model, weight, tokens)
     unseen = (once + 0.5) / (tokens + 1)
-    sent = docs.sparkSession.sparkContext.broadcast((frequent, total, model))
+    sent = docs.sparkSession.sparkContext.broadcast((frequent, model, weight))
     names = ["doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score"]
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own, class_total, last = sent.value
+        own, last, scale = sent.value
         for _, numbers, bodies in _groups(batches):
             texts = load(bodies[0])
-            where, edge = _by_bucket(texts["word"], buckets)
-            count = np.zeros(len(texts["word"]), np.int64)
-            for b, body in zip(numbers[1:], bodies[1:], strict=True):
-                count[where[edge[b]: edge[b + 1]]] = load(body)["count"]
-            classes = word_classes(texts["word"], texts["ending"], own)
-            seen = count > 0
-            table = np.where(seen[:, None], last.emit[classes], 1.0)
-            part = np.where(seen, (1 - unseen) * count / np.maximum(class_total[classes], 1), unseen)
+            words = Words(texts, numbers[1:], bodies[1:], buckets)
+            count, seen = words.count, words.count > 0
+            table = words.chances(last, own, scale)
+            part = np.where(seen, (1 - unseen) * count / max(tokens, 1), unseen)
             token, sizes = texts["token"], texts["size"]
             first = np.cumsum(sizes) - sizes
             base = np.log10((count + 0.5) / (tokens + 0.5 * (known + 1)))

@@ -254,6 +254,22 @@ def test_model_scores(docs):
     assert all(r.score < 0 and r.n_known <= r.n_tokens for r in rows)
 
 
+def test_model_learns_rare_words(spark):
+    rng, rows = random.Random(4), []
+    for i in range(1_200):
+        text = [f"{'ab'[i % 2]}{rng.randrange(20)}" for _ in range(30)]
+        text[15] = f"{'xy'[i % 2]}{i % 400}rare"  # three times in all
+        rows.append((i, " ".join(text)))
+    for i in range(100):
+        text = [f"a{rng.randrange(20)}" for _ in range(30)]
+        for j, kind in enumerate("xy"):
+            text[15] = f"{kind}{2 * i + j}rare"
+            rows.append((10_000 * (j + 1) + i, " ".join(text)))
+    found = language_model.score_texts(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") < 10_000)
+    score = {r.doc_id: r.score for r in found.collect()}
+    assert np.mean([score[10_000 + i] - score[20_000 + i] for i in range(100)]) > 0.3
+
+
 def test_forward_recursion_sums_all_paths():
     model = language_model.Model(np.array([0.5, 0.3, 0.2]))
     token = np.array([0, 2, 1])
