@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from legacyshift.llm.clustering import cluster_report
 from legacyshift.llm.decontaminate import contamination_report
 from legacyshift.llm.frames import fold
+from legacyshift.llm.infill import infill_report
 from legacyshift.llm.language_id import language_report, read_pieces
 from legacyshift.llm.language_model import score_texts
 from legacyshift.llm.licenses import license_report
@@ -15,6 +17,7 @@ from legacyshift.llm.page_text import page_report
 from legacyshift.llm.quality import quality_report
 from legacyshift.llm.repeated_text import repeats_report
 from legacyshift.llm.source_mix import mix_report
+from legacyshift.llm.toxicity import toxicity_report
 from legacyshift.llm.vector_search import nearest
 
 
@@ -72,3 +75,18 @@ def report_contamination(spark: SparkSession, folder: str) -> DataFrame:
 def scan_document_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """Every license notice in the documents."""
     return license_report(_read(spark, folder, "documents"))
+
+
+def score_document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """The toxicity score of every document, learned from labels outside the held-out fold."""
+    return toxicity_report(_read(spark, folder, "documents"), _read(spark, folder, "labels"), fold("doc_id", 3) == 1)
+
+
+def cluster_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster of every embedding around 40 centroids."""
+    return cluster_report(_read(spark, folder, "embeddings"))
+
+
+def rearrange_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How each document is cut and rearranged for filling in its middle."""
+    return infill_report(_read(spark, folder, "documents"))
