@@ -60,12 +60,13 @@ def test_orphan_child_fails_contract_load(spark, sf_tiny):
     from legacyshift.plans import extract
     from legacyshift.plans.contract_load import sources_from_contract
     from legacyshift.plans.sources import read_fleet_sources
+    from legacyshift.sources.files import read_text, write_text
     out = work_dir(spark, "orphan-test")
     sources = read_fleet_sources(spark, sf_tiny)
     extract.extract_flat_files(spark, sources, out)
     # a made-up offence row whose parent fine does not exist
-    orphan = spark.createDataFrame([(999999999, 1, "SPDA")], "parent_key long, occurrence_index int, offence_code string")
-    extract.write_contract_csv(orphan, f"{out}/traffic_fine_offences.csv", mode="append")
+    offences = f"{out}/traffic_fine_offences.csv"
+    write_text(spark, offences, f"{read_text(spark, offences)}\n999999999,1,SPDA\n")
     with pytest.raises(ValueError):
         sources_from_contract(spark, out, sources.reference())
 
