@@ -7,28 +7,57 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from legacyshift.operators.ranking import distinct_records
+
+
+def _digests(df: DataFrame, key: str, columns: Sequence[str], name: str) -> DataFrame:
+    """(key, digest) of every row; equal rows have equal digests, and NULL, empty and moved values differ."""
+    text = F.to_json(F.struct(*columns), {"ignoreNullFields": "false"})
+    return df.select(F.col(key).alias(f"_k{name}"), F.unhex(F.md5(text)).alias(f"_d{name}"))
+
+
+def differing_keys(before: DataFrame, after: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+    """(key, in_before, in_after) of the keys that only one side has or whose columns differ.
+
+    Both sides must be unique per key. Only keys and 16-byte digests are shuffled, whatever the rows' width.
+    """
+    joined = _digests(before, key, columns, "b").join(
+        _digests(after, key, columns, "a"), F.col("_kb") == F.col("_ka"), "full_outer")
+    return joined.filter(~F.col("_db").eqNullSafe(F.col("_da"))).select(
+        F.coalesce("_kb", "_ka").alias(key), F.col("_db").isNotNull().alias("in_before"),
+        F.col("_da").isNotNull().alias("in_after"))
+
 
 def diff_snapshots(before: DataFrame, after: DataFrame, key: str,
                    columns: Sequence[str] | None = None) -> DataFrame:
     """One row per key that was removed, added or changed, naming the differing columns in order.
 
     Columns compare with NULL equal to NULL (``<=>``), text exactly. Both sides must already be
-    unique per key. A full outer join on the key is the only shuffle.
+    unique per key. Rows are compared by digest; whole rows are fetched only for the keys that changed.
     """
     cols = [c for c in (columns or before.columns) if c != key]
-    b = before.select(F.col(key).alias("_kb"), F.struct(*cols).alias("_b"), F.lit(True).alias("_inb"))
-    a = after.select(F.col(key).alias("_ka"), F.struct(*cols).alias("_a"), F.lit(True).alias("_ina"))
-    j = b.join(a, F.col("_kb") == F.col("_ka"), "full_outer")
+    differing = differing_keys(before, after, key, cols)
+    one_side = differing.filter(~F.col("in_before") | ~F.col("in_after")).select(
+        key, F.when(F.col("in_before"), "removed").otherwise("added").alias("change"),
+        F.array().cast("array<string>").alias("columns"))
+    both = differing.filter(F.col("in_before") & F.col("in_after")).select(key)
+    old = before.join(both, key, "left_semi").select(key, F.struct(*cols).alias("_b"))
+    new = after.join(both, key, "left_semi").select(key, F.struct(*cols).alias("_a"))
     names = F.array(*[F.when(~F.col(f"_b.{c}").eqNullSafe(F.col(f"_a.{c}")), F.lit(c)) for c in cols])
-    changed = F.filter(names, lambda x: x.isNotNull())
-    change = (F.when(F.col("_ina").isNull(), F.lit("removed"))
-              .when(F.col("_inb").isNull(), F.lit("added"))
-              .when(F.size(changed) > 0, F.lit("changed")))
-    empty = F.array().cast("array<string>")
-    return (j.select(F.coalesce("_kb", "_ka").alias(key), change.alias("change"),
-                     F.when(F.col("_inb").isNotNull() & F.col("_ina").isNotNull(), changed)
-                     .otherwise(empty).alias("columns"))
-            .filter(F.col("change").isNotNull()))
+    return one_side.unionByName(old.join(new, key).select(
+        key, F.lit("changed").alias("change"), F.array_compact(names).alias("columns")))
+
+
+def change_feed(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
+    """What turns one extract into a later one: new and changed records whole, and deleted ones by key.
+
+    Has the columns of ``after`` and ``deleted``. Repeated deliveries must be identical copies and count once.
+    """
+    before, after = distinct_records(before, key), distinct_records(after, key)
+    differing = differing_keys(before, after, key, [c for c in after.columns if c != key])
+    alive = after.join(differing.filter("in_after").select(key), key, "left_semi").withColumn("deleted", F.lit(False))
+    gone = differing.filter(~F.col("in_after")).select(key, F.lit(True).alias("deleted"))
+    return alive.unionByName(gone, allowMissingColumns=True)
 
 
 def repeated_keys(df: DataFrame, key: str, table: str) -> DataFrame:

@@ -35,7 +35,7 @@ class Refresh:
     hot_key_rows: int | None
 
 
-def _next_ids(store: TableStore, run_id: str, tables: Mapping[str, DataFrame]) -> dict[str, int]:
+def next_ids(store: TableStore, run_id: str, tables: Mapping[str, DataFrame]) -> dict[str, int]:
     """First unused ids: above those in the tables and above those that earlier runs gave out."""
     text = read_text(store.spark, f"{store.run_path(run_id)}/{NEXT_IDS}")
     earlier = json.loads(text) if text else {}
@@ -43,22 +43,27 @@ def _next_ids(store: TableStore, run_id: str, tables: Mapping[str, DataFrame]) -
             for table, id_col in (("vehicle", "vehicle_id"), ("traffic_fine", "fine_id"))}
 
 
+def publish_with_ids(store: TableStore, run_id: str, tables: Mapping[str, DataFrame], start: dict[str, int]) -> None:
+    """Publish a run and note the first ids that it leaves unused; ``start`` are those before it."""
+    used = next_ids(store, run_id, tables)
+    write_text(store.spark, f"{store.run_path(run_id)}/{NEXT_IDS}",
+               json.dumps({name: max(start[name], used[name]) for name in start}))
+    store.publish(run_id)
+
+
 def refresh_store(store: TableStore, later: FleetSources, config: MigrationConfig | None = None,
                   run_id: str | None = None) -> Refresh:
     """Rebuild the six tables from ``later`` with the ids of the published run, and publish them."""
     current = store.current()
     before = {name: store.read(name, current) for name in TARGET_TABLES}
-    start = _next_ids(store, current, before)
+    start = next_ids(store, current, before)
     given = GivenIds(vehicles=before["vehicle"].select("vin", "vehicle_id"),
                      fines=before["traffic_fine"].select(F.col("source_isn").alias("isn"), "fine_id"),
                      next_vehicle=start["vehicle"], next_fine=start["traffic_fine"])
     run_id = run_id or TableStore.new_run_id()
     written = WrittenTargets(store, run_id, later, config, given)
     after = {name: written[name] for name in TARGET_TABLES}
-    used = _next_ids(store, run_id, after)
-    write_text(store.spark, f"{store.run_path(run_id)}/{NEXT_IDS}",
-               json.dumps({name: max(start[name], used[name]) for name in start}))
-    store.publish(run_id)
+    publish_with_ids(store, run_id, after, start)
     return Refresh(before, after, written.migration.config.hot_key_rows)
 
 
