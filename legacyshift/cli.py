@@ -4,7 +4,8 @@
 report and the reconciliation checks, and exits 0 when the run is VERIFIED and published, 1 when any
 stage fails. ``python -m legacyshift.cli reconcile --sources DIR --store DIR`` checks the published
 targets of a store against the sources again and exits 1 unless they are VERIFIED; with ``--values`` every
-column is compared value by value as well.
+column is compared value by value as well. ``python -m legacyshift.cli report NAME --store DIR --types FILE`` prints
+a report on the published tables, or writes it as Parquet with ``--out``.
 """
 
 from __future__ import annotations
@@ -13,7 +14,9 @@ import argparse
 import sys
 
 from legacyshift.plans.pipeline import EXIT_FAILED, migrate, migrate_delivery
+from legacyshift.plans.published import REPORTS, PublishedTables
 from legacyshift.session import build_session
+from legacyshift.sources.store import TableStore
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -39,6 +42,12 @@ def main(argv: list[str] | None = None) -> int:
     rec.add_argument("--store", required=True)
     rec.add_argument("--values", action="store_true", help="compare every value with the sources, not only counts")
     rec.add_argument("--master", default=None)
+    rep = sub.add_parser("report", help="report on a store's published targets; reads no source")
+    rep.add_argument("name", choices=sorted(REPORTS))
+    rep.add_argument("--store", required=True)
+    rep.add_argument("--types", required=True, help="Parquet file with the vehicle types of the new model")
+    rep.add_argument("--out", default=None, help="new folder for all rows; without it the first 50 are printed")
+    rep.add_argument("--master", default=None)
     args = parser.parse_args(argv)
 
     if args.command == "migrate" and args.skip_extract and args.from_contract:
@@ -46,6 +55,8 @@ def main(argv: list[str] | None = None) -> int:
                      "use load-delivery for files that exist already")
 
     spark = build_session(f"legacyshift-{args.command}", master=args.master)
+    if args.command == "report":
+        return report_on_store(spark, args.name, args.store, args.types, args.out)
     if args.command == "reconcile":
         return reconcile_store(spark, args.sources, args.store, args.values)
     try:
@@ -68,6 +79,20 @@ def main(argv: list[str] | None = None) -> int:
     return result.exit_code
 
 
+def report_on_store(spark, name: str, store_root: str, types: str, out: str | None = None) -> int:
+    """Print a report on the published tables, or write all its rows to the new folder ``out``."""
+    store = TableStore(spark, store_root)
+    if store.current() is None:
+        print(f"FAILED: no published run in {store_root}", file=sys.stderr)
+        return EXIT_FAILED
+    rows = PublishedTables(store, spark.read.parquet(types)).report(name)
+    if out:
+        rows.write.parquet(out)
+    else:
+        rows.show(50, truncate=False)
+    return 0
+
+
 def reconcile_store(spark, sources_folder: str, store_root: str, compare_values: bool = False) -> int:
     """Print the eleven checks, the reference counts and the verdict; 0 only when VERIFIED.
 
@@ -77,7 +102,6 @@ def reconcile_store(spark, sources_folder: str, store_root: str, compare_values:
     from legacyshift.plans.migration import TARGET_TABLES
     from legacyshift.plans.sources import read_fleet_sources
     from legacyshift.session import work_dir
-    from legacyshift.sources.store import TableStore
 
     store = TableStore(spark, store_root)
     if store.current() is None:

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from legacyshift.functions.text import like_literal, like_to_regex
 
@@ -166,8 +166,10 @@ def add_matching_rule(df: DataFrame, value: str, rules: DataFrame, pattern: str,
     NULL when none matches. A short rule table becomes one expression without a shuffle; a longer one is
     joined, so the number of rules is not limited.
     """
-    kind = StructType([rules.schema[r] for r in results])
+    kind = StructType([StructField(r, rules.schema[r].dataType) for r in results])
     first = rules.orderBy(*order).limit(RULES_PER_CASE + 1).collect()
+    if not first:
+        return df.withColumn(out, F.lit(None).cast(kind))
     if len(first) <= RULES_PER_CASE:
         return df.withColumn(out, match_rules(F.col(value), first, pattern, results).cast(kind))
     return _join_matching_rule(df, value, rules, pattern, order, results, out).withColumn(
@@ -181,32 +183,65 @@ def _substrings(text: Column, length: int) -> Column:
         .otherwise(F.array().cast("array<string>"))
 
 
+def _anchored(pattern: Column) -> tuple[Column, Column]:
+    """The places of the characters that a pattern fixes from either end, and those characters.
+
+    Places count from 1 up to the first ``%``, and from -1 down behind the last one.
+    """
+    head = F.substring_index(pattern, "%", 1)
+    tail = F.when(F.contains(pattern, F.lit("%")), F.substring_index(pattern, "%", -1)).otherwise(F.lit(""))
+    every = F.concat(*(F.filter(F.transform(F.split(part, ""), lambda c, i: F.struct((i + first).alias("at"), c.alias("c"))),
+                                lambda x: ~x["c"].isin("_", "")) for part, first in ((head, F.lit(1)), (tail, -F.length(tail)))))
+    return every["at"], F.array_join(every["c"], "")
+
+
+def candidate_rules(values: DataFrame, rules: DataFrame) -> DataFrame:
+    """Each ``_value`` with the rules whose anchored characters it has: all that match, and few others.
+
+    ``rules`` have ``_places`` and ``_chars`` from ``_anchored``. A value looks itself up once for each set of
+    places in use, so rules that share a prefix but differ in another character aren't tried in turn.
+    """
+    shapes = [r[0] for r in rules.select("_places").distinct().collect()]
+    if not shapes:
+        shapes = [[0]]
+    used = F.array(*(F.array(*map(F.lit, places)) for places in shapes))
+    found = F.transform(used, lambda places: F.struct(places.alias("_places"), F.array_join(
+        F.transform(places, lambda at: F.substr(F.col("_value"), at, F.lit(1))), "").alias("_chars")))
+    return values.select("_value", F.inline(found)).join(rules, ["_places", "_chars"])
+
+
 def _join_matching_rule(df: DataFrame, value: str, rules: DataFrame, pattern: str, order: Sequence[str],
                         results: Sequence[str], out: str) -> DataFrame:
-    """Match by a join on each pattern's longest literal run, which a matching value must contain.
+    """Match by joins on characters that a matching value must have.
 
-    Patterns of wildcards alone have no such run. Whether they match depends on the value's length only,
-    so one rule for each such shape decides, and those few become an expression.
+    Most patterns fix characters from their start or end, and are looked up by all of these. Others are found
+    by their longest literal run. Patterns of wildcards alone depend on the value's length only, so one rule
+    for each such shape decides, and those few become an expression.
     """
     fields = list(dict.fromkeys([*order, *results]))
     runs = F.regexp_extract_all(F.col(pattern), F.lit("([^_%]+)"), 1)
     longest = F.array_max(F.transform(runs, lambda r: F.struct(F.length(r).alias("n"), r.alias("text"))))
+    places, chars = _anchored(F.col(pattern))
     keyed = rules.select(F.struct(*fields).alias("_rule"), F.col(pattern).alias("_pattern"),
-                         longest["text"].alias("_literal"))
+                         longest["text"].alias("_literal"), places.alias("_places"), chars.alias("_chars"))
     shape = F.concat(F.regexp_replace("_pattern", "%", ""),
                      F.when(F.contains("_pattern", F.lit("%")), F.lit("%")).otherwise(F.lit("")))
     wild = (keyed.filter(F.col("_literal").isNull()).groupBy(shape.alias("_pattern"))
             .agg(F.min("_rule").alias("_rule")).orderBy("_rule").select("_pattern", "_rule.*").collect())
-    open_rule = match_rules(F.col(value), wild, "_pattern", fields).cast(keyed.schema["_rule"].dataType)
+    open_rule = match_rules(F.col(value), wild, "_pattern", fields) if wild else F.lit(None)
+    open_rule = open_rule.cast(keyed.schema["_rule"].dataType)
 
-    literal = keyed.filter(F.col("_literal").isNotNull())
-    lengths = [r[0] for r in literal.select(F.length("_literal")).distinct().collect()]
     v = F.col("_value")
-    pieces = [_substrings(v, n) for n in lengths] or [F.array().cast("array<string>")]
     values = df.select(F.col(value).alias("_value")).filter(v.isNotNull()).distinct()
-    winners = (values.withColumn("_literal", F.explode(F.array_distinct(F.concat(*pieces))))
-               .join(literal, "_literal")
-               .filter(F.like(v, F.replace("_pattern", F.lit("\\"), F.lit("\\\\"))))
+    anchored = candidate_rules(values, keyed.filter(F.size("_places") > 0).select("_places", "_chars", "_pattern", "_rule"))
+    loose = keyed.filter((F.size("_places") == 0) & F.col("_literal").isNotNull()).select("_literal", "_pattern", "_rule")
+    pieces = [_substrings(v, r[0]) for r in loose.select(F.length("_literal")).distinct().collect()]
+    candidates = anchored.select("_value", "_pattern", "_rule")
+    if pieces:
+        candidates = candidates.unionByName(
+            values.withColumn("_literal", F.explode(F.array_distinct(F.concat(*pieces)))).join(loose, "_literal")
+            .select("_value", "_pattern", "_rule"))
+    winners = (candidates.filter(F.like(v, F.replace("_pattern", F.lit("\\"), F.lit("\\\\"))))
                .groupBy("_value").agg(F.min("_rule").alias("_winner")))
     best = F.least(F.col("_winner"), open_rule)
     return (df.join(winners, F.col(value) == v, "left")

@@ -18,7 +18,8 @@ from legacyshift.functions.text import base_key, clean_text
 from legacyshift.operators.aggregate import capped_totals, count_where
 from legacyshift.operators.constraints import (check_foreign_key, check_not_null, check_rule,
                                                check_unique, check_width)
-from legacyshift.operators.lookup import RULES_PER_CASE, add_matching_rule, matches_any_pattern
+from legacyshift.operators.lookup import RULES_PER_CASE, matches_any_pattern
+from legacyshift.operators.patterns import first_patterns
 from legacyshift.plans.sources import REFERENCE_TABLE_ROWS, FleetSources
 
 VIN_LENGTH = 17
@@ -67,15 +68,14 @@ class SourceExpectations:
     def rule_matched_bases(self) -> DataFrame:
         """One row: base VINs that at least one rule matches, tested with one regular expression.
 
-        A rule table too long for that is joined.
+        A rule table too long for that is matched by an automaton.
         """
         bases = self.vehicle_records().select("base").distinct()
         rules = self.s.vin_powertrain_rule
         patterns = [r[0] for r in rules.select("vin_pattern").limit(RULES_PER_CASE + 1).collect()]
         if len(patterns) <= RULES_PER_CASE:
             return bases.agg(F.count_if(matches_any_pattern(F.col("base"), patterns)).alias("n"))
-        hit = add_matching_rule(bases, "base", rules, "vin_pattern", ["rule_id"], ["rule_id"], "_rule")
-        return hit.agg(F.count("_rule").alias("n"))
+        return first_patterns(bases, rules, "vin_pattern", ["rule_id"], "rule_id").agg(F.count(F.lit(1)).alias("n"))
 
     def kept_plates(self) -> DataFrame:
         """Distinct non-NULL plates of the first ``plate_cap`` registrations of each base VIN."""

@@ -321,6 +321,16 @@ def learned_fuel_text_classifier(spark: SparkSession, folder: str) -> DataFrame:
     return learned(migration(spark, folder))
 
 
+def published_store_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the migrated tables, then report on them from the store alone."""
+    from legacyshift.plans.published import PublishedTables, overview
+    targets = load(spark, folder)
+    for name in targets:
+        targets[name]
+    targets.store.publish(targets.run_id)
+    return overview(PublishedTables(targets.store, read_table(spark, folder, "vehicle_type")), work_dir(spark, "reports"))
+
+
 def _migrated_then_refreshed(spark: SparkSession, folder: str) -> Refresh:
     """Migrate the register into a new store, then refresh that store with the later extract."""
     targets = load(spark, folder)

@@ -150,3 +150,16 @@ FROM migration_reject r
 LEFT JOIN traffic_fine f ON r.source_file = 'traffic_fines.csv' AND f.source_isn = r.source_isn
 GROUP BY ALL
 """
+
+# The reports over the published tables: short ones by row, long ones by their number of rows.
+PUBLISHED_STORE_REPORTS_SQL = "\nUNION ALL\n".join([
+    *(f"SELECT '{name}' AS report, {item} AS item, {outcome} AS outcome, CAST({n} AS BIGINT) AS n FROM ({sql})"
+      for name, item, outcome, n, sql in (
+          ("reject_summary", "source_file", "reason", "rejects", REJECT_SUMMARY_SQL),
+          ("type_lineage", "source_vehicle_type", "vehicle_type_code", "vehicles", TYPE_LINEAGE_SQL),
+          ("fuel_text_outcomes", "legacy_text", "powertrain_code", "vehicles", FUEL_TEXT_OUTCOMES_SQL),
+          ("provenance_counts", "powertrain_source", "NULL", "vehicles", PROVENANCE_COUNTS_SQL),
+          ("powertrain_distribution", "powertrain_code", "NULL", "vehicles", POWERTRAIN_DISTRIBUTION_SQL))),
+    *(f"SELECT '{name}', NULL, NULL, count(*) FROM ({sql})" for name, sql in (
+        ("multi_plate_vehicles", MULTI_PLATE_VEHICLES_SQL), ("payment_mismatches", PAYMENT_MISMATCHES_SQL),
+        ("shared_plates", SHARED_PLATES_SQL), ("vehicle_fine_history", VEHICLE_FINE_HISTORY_SQL)))])

@@ -17,7 +17,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from legacyshift.functions.text import clean_text, like_to_regex
-from legacyshift.operators.lookup import RULES_PER_CASE, add_matching_rule, hot_keys, skew_safe_left_join
+from legacyshift.operators.lookup import RULES_PER_CASE, hot_keys, skew_safe_left_join
+from legacyshift.operators.patterns import first_patterns
 from legacyshift.plans.sources import FleetSources
 
 VIN_LENGTH = 17
@@ -95,13 +96,12 @@ class ExpectedValues:
         return skew_safe_left_join(fines, owners, "plate", "_p", hot_key_rows, spread="isn")
 
     def _with_rule(self, df: DataFrame) -> DataFrame:
-        """Add ``rule``: the code of the first VIN rule that matches. A long rule table is joined."""
+        """Add ``rule``: the code of the first VIN rule that matches. An automaton matches a long rule table."""
         order = ["priority", "rule_id"]
         rules = self.s.vin_powertrain_rule.orderBy(*order).limit(RULES_PER_CASE + 1).collect()
         if len(rules) > RULES_PER_CASE:
-            found = add_matching_rule(df, "base", self.s.vin_powertrain_rule, "vin_pattern", order,
-                                      ["powertrain_code"], "_rule")
-            return found.withColumn("rule", F.nullif("_rule.powertrain_code", F.lit("")))
+            found = first_patterns(df.select("base"), self.s.vin_powertrain_rule, "vin_pattern", order, "powertrain_code")
+            return df.join(found.select("base", F.nullif("powertrain_code", F.lit("")).alias("rule")), "base", "left")
         hit = F.lit(None).cast("string")
         for rule in reversed(rules):
             hit = F.when(F.col("base").rlike(like_to_regex(rule["vin_pattern"])), F.lit(rule["powertrain_code"])).otherwise(hit)
