@@ -160,7 +160,8 @@ def reconcile_checks(sources: FleetSources, targets: dict[str, DataFrame],
         "rejects": lambda: _check(
             "rejects",
             _total(vc.select(F.col("surplus").alias("n")),
-                   fc.select((F.col("fines") - F.col("resolved")).alias("n"))), "n",
+                   fc.select((F.col("fines") - F.col("resolved")).alias("n")),
+                   *([] if sources.unreadable is None else [_count(sources.unreadable)])), "n",
             _count(targets["migration_reject"]), "n"),
     }
     return reduce(lambda a, b: a.unionByName(b), [builders[n]() for n in names])

@@ -163,7 +163,8 @@ class FleetMigration:
         """The shared quarantine with a dense ``reject_id`` in (source_file, source_isn) order."""
         # The union is read several times (bucket edges and counts, numbering) and depends on the whole fine
         # resolution; it is stored once instead of resolving every fine again.
-        united = self._store_rejects(collect_rejects(self.plate_rejects, self.fine_rejects))
+        united = self._store_rejects(collect_rejects(
+            self.plate_rejects, self.fine_rejects, *([] if self.sources.unreadable is None else [self.sources.unreadable])))
         keyed = assign_keys(united, "reject_id", "source_isn", prefix=["source_file"],
                             rows_per_bucket=self.config.rows_per_bucket)
         return keyed.select(*REJECT_COLUMNS)

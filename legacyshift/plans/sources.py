@@ -10,6 +10,15 @@ SOURCE_TABLES = ("vehicle_src", "fine_src")
 REFERENCE_TABLES = ("code_lookup", "vehicle_type", "vehicle_type_map", "powertrain_type",
                     "vin_powertrain_rule")
 
+# Records of the two legacy files.
+VEHICLE_RECORD = (
+    "isn long, reg_num string, personnel_id string, car_details struct<make:string,model:string,color:string>, "
+    "year int, vin string, veh_type string, fuel_desc string")
+FINE_RECORD = (
+    "isn long, fine_no string, plate_no string, offence_date int, location string, amount decimal(9,2), status string, "
+    "offender_id string, offence_codes array<string>, "
+    "payments array<struct<pay_date:int,pay_amt:decimal(9,2),pay_meth:string>>")
+
 # Rows each reference table is configured with; a mismatch fails the run.
 REFERENCE_TABLE_ROWS = {
     "code_lookup": 16,
@@ -31,6 +40,8 @@ class FleetSources:
     vehicle_type_map: DataFrame
     powertrain_type: DataFrame
     vin_powertrain_rule: DataFrame
+    # Reject records of source records that couldn't be read; they go to the quarantine as they are.
+    unreadable: DataFrame | None = None
 
     def reference(self) -> dict[str, DataFrame]:
         return {name: getattr(self, name) for name in REFERENCE_TABLES}

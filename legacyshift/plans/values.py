@@ -160,6 +160,8 @@ class ExpectedValues:
             F.lit("more than 3 plates registered on one VIN").alias("reason"),
             F.concat(F.lit("plate "), _text(F.col("plate")), F.lit(" (VIN "), "full_vin",
                      F.lit(", would have been plate "), F.col("rank").cast("string"), F.lit(")")).alias("detail"))
+        if self.s.unreadable is not None:
+            surplus = surplus.unionByName(self.s.unreadable)
         return surplus.unionByName(self.fines.filter(F.col("vehicle").isNull()).select(
             F.lit("traffic_fines.csv").alias("source_file"), F.col("isn").alias("source_isn"),
             F.lit("plate matches no registered vehicle").alias("reason"),
