@@ -316,9 +316,9 @@ def vehicle_link_clusters(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def learned_fuel_text_classifier(spark: SparkSession, folder: str) -> DataFrame:
-    """Powertrain predicted from fuel text for vehicles no VIN rule covers (trained where one does)."""
+    """Powertrain predicted from fuel texts and inspectors' notes for vehicles no VIN rule covers, and for held-out ones."""
     from legacyshift.plans.learn import learned_fuel_text_classifier as learned
-    return learned(migration(spark, folder))
+    return learned(read_fleet_sources(spark, folder), read_table(spark, folder, "inspection_src"))
 
 
 def published_store_reports(spark: SparkSession, folder: str) -> DataFrame:

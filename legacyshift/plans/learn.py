@@ -1,78 +1,100 @@
-"""Learn powertrain from free fuel text where the VIN rules are silent.
+"""Learn powertrain from free text where the VIN rules are silent.
 
-Vehicles whose base VIN matches a VIN rule carry a trusted label (the rule's code). A multinomial
-naive Bayes model over character trigrams of the normalised fuel text is trained on them with
-Spark ML (training is one distributed aggregation per label and feature) and predicts a code for
-the vehicles no rule covers. The keyword classifier's answer is shown beside it.
+A vehicle whose base VIN matches a VIN rule carries that rule's code as a trusted label. Its texts are the fuel
+descriptions of all its records and what inspectors wrote about its drive. A naive Bayes model over the remarks,
+words and word pairs of these texts is trained on labelled vehicles and predicts a code for the vehicles that no
+rule covers. Labelled vehicles whose VIN ends in 0 or 5 are held out of training, so that each run can tell how
+good its predictions are. The VIN itself is never an input of the model.
 """
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from legacyshift.functions.classify import classify_text
-from legacyshift.functions.text import normalise_letters
-from legacyshift.plans.migration import FleetMigration
-from legacyshift.plans.vehicles import with_powertrain_rule
-
-FEATURES = 1 << 12
+from legacyshift.functions.text import base_key, clean_text
+from legacyshift.operators.ranking import distinct_records
+from legacyshift.plans.profiling import vin_rule_match
+from legacyshift.plans.sources import FleetSources
+from legacyshift.session import checkpoint_root
 
+log = logging.getLogger(__name__)
 
-def text_tokens(col: str):
-    """Character trigrams of the letters, with start and end markers, plus the whole word."""
-    t = F.concat(F.lit("^"), normalise_letters(col), F.lit("$"))
-    grams = F.transform(F.sequence(F.lit(1), F.greatest(F.length(t) - 2, F.lit(1))),
-                        lambda i: F.substring(t, i, 3))
-    return F.array_union(grams, F.array(t))
+FEATURES = 1 << 18
 
 
-def labelled_vehicles(m: FleetMigration) -> DataFrame:
-    """Every vehicle with its fuel text tokens and, where a VIN rule matches, that rule's code."""
-    return with_powertrain_rule(m.vehicles, "vin", m.sources.vin_powertrain_rule).select(
-        "vin", "source_fuel_desc", text_tokens("source_fuel_desc").alias("tokens"),
-        F.col("_rule.powertrain_code").alias("rule_code"),
-        classify_text(normalise_letters("source_fuel_desc")).alias("text_class"))
+def text_tokens(text: Column, source: str) -> Column:
+    """What a text says, whatever its case and order: whole remarks, their words and pairs of words in a row.
 
-
-def fit_text_model(train: DataFrame, smoothing: float = 1.0) -> PipelineModel:
-    """Fit on rows with ``tokens`` and ``rule_code``; the model maps tokens to ``predicted_code``.
+    Remarks end at a semicolon. Tokens of different ``source`` differ.
+    """
+    remarks = F.transform(F.split(F.lower(F.coalesce(text, F.lit(""))), ";"),
+                          lambda r: F.filter(F.split(r, r"[^\p{L}]+"), lambda w: w != ""))
+    pairs = F.transform(remarks, lambda r: F.zip_with(
+        r, F.slice(r, 2, F.greatest(F.size(r), F.lit(1))), lambda a, b: F.concat_ws(" ", a, b)))
+    every = F.concat(F.transform(remarks, lambda r: F.concat(F.lit("="), F.array_join(r, " "))),
+                     F.flatten(remarks), F.flatten(pairs))
+    return F.transform(F.filter(F.array_distinct(every), lambda t: t != "="), lambda t: F.concat(F.lit(f"{source}:"), t))
+
+
+def vehicle_texts(sources: FleetSources, inspections: DataFrame) -> DataFrame:
+    """``(vin, label, tokens)`` of every base VIN; the label is NULL where no rule matches."""
+    records = distinct_records(sources.vehicle_src.select("isn", "vin", "fuel_desc"), "isn")
+    said = records.select("vin", text_tokens(F.col("fuel_desc"), "fuel").alias("tokens")).unionByName(
+        inspections.select("vin", text_tokens(F.col("drive_note"), "note").alias("tokens")))
+    # distinct tokens are what a vehicle's texts say, however often they are repeated
+    tokens = said.select(base_key(clean_text("vin")).alias("vin"), F.explode("tokens").alias("token")).groupBy("vin").agg(
+        F.array_sort(F.collect_set("token")).alias("tokens"))
+    labels = vin_rule_match(sources).select(F.col("base_vin").alias("vin"), F.col("powertrain_code").alias("label"))
+    return labels.join(tokens, "vin", "left").withColumn("tokens", F.coalesce("tokens", F.array().cast("array<string>")))
+
+
+def fit_text_model(train: DataFrame, smoothing: float = 0.1) -> PipelineModel:
+    """Fit on rows with ``tokens`` and ``label``; the model maps tokens to ``predicted``.
 
     The label indexer is fitted on the training rows only and left out of the returned pipeline, so
     scoring needs no label column and keeps every row.
     """
-    indexer = StringIndexer(inputCol="rule_code", outputCol="label").fit(train)
+    indexer = StringIndexer(inputCol="label", outputCol="label_index").fit(train)
     hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=FEATURES)
-    bayes = NaiveBayes(featuresCol="features", labelCol="label", smoothing=smoothing,
+    bayes = NaiveBayes(featuresCol="features", labelCol="label_index", smoothing=smoothing,
                        modelType="multinomial").fit(hashing.transform(indexer.transform(train)))
     return PipelineModel(stages=[hashing, bayes, IndexToString(
-        inputCol="prediction", outputCol="predicted_code", labels=indexer.labels)])
+        inputCol="prediction", outputCol="predicted", labels=indexer.labels)])
 
 
-def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
-    scored = model.transform(rows)
-    return scored.withColumn("confidence", F.array_max(vector_to_array("probability")))
+def predict_powertrains(sources: FleetSources, inspections: DataFrame) -> DataFrame:
+    """Predicted code of every vehicle that is unlabelled or held out: ``(vin, held_out, predicted, label)``.
 
-
-def learned_fuel_text_classifier(m: FleetMigration) -> DataFrame:
-    """Predicted powertrain for the vehicles no VIN rule covers, trained on those a rule covers."""
-    rows = labelled_vehicles(m)
-    model = fit_text_model(rows.filter(F.col("rule_code").isNotNull()))
-    unlabelled = rows.filter(F.col("rule_code").isNull())
-    return predict(model, unlabelled).select(
-        "vin", "source_fuel_desc", "predicted_code", F.col("confidence").cast("double"), "text_class")
-
-
-def held_out_accuracy(m: FleetMigration, test_fraction: float = 0.25, seed: int = 7) -> float:
-    """Accuracy on rule-labelled vehicles held out of training (deterministic split by VIN hash)."""
-    labelled = labelled_vehicles(m).filter(F.col("rule_code").isNotNull())
-    bucket = F.abs(F.xxhash64("vin", F.lit(seed))) % 1000
-    train = labelled.filter(bucket >= int(test_fraction * 1000))
-    test = labelled.filter(bucket < int(test_fraction * 1000))
-    scored = predict(fit_text_model(train), test)
-    row = scored.agg(F.avg((F.col("predicted_code") == F.col("rule_code")).cast("double"))).first()
-    return float(row[0] or 0.0)
+    A vehicle without any text gets the commonest code. Fails where no vehicle has a label.
+    """
+    checkpoint_root(inspections.sparkSession)
+    held_out = F.col("label").isNotNull() & F.right("vin", F.lit(1)).isin("0", "5")
+    rows = vehicle_texts(sources, inspections).withColumn("held_out", held_out).checkpoint()
+    train = rows.filter(F.col("label").isNotNull() & ~F.col("held_out"))
+    if train.isEmpty():
+        raise ValueError("no vehicle matches a VIN rule, so there is nothing to learn from")
+    return fit_text_model(train).transform(rows.filter(F.col("label").isNull() | F.col("held_out"))).select(
+        "vin", "held_out", "predicted", "label")
+
+
+def accuracy(predictions: DataFrame) -> dict[str, float]:
+    """Share of held-out vehicles predicted as labelled, beside that of always naming their commonest label."""
+    counts = predictions.filter("held_out").groupBy("label").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("predicted") == F.col("label")).alias("right")).collect()
+    total = sum(r["n"] for r in counts) or 1
+    return {"model": sum(r["right"] for r in counts) / total, "commonest": max((r["n"] for r in counts), default=0) / total}
+
+
+def learned_fuel_text_classifier(sources: FleetSources, inspections: DataFrame) -> DataFrame:
+    """``(vin, held_out, predicted)`` of every vehicle that is unlabelled or held out; logs the accuracy."""
+    predictions = predict_powertrains(sources, inspections).checkpoint()
+    shares = accuracy(predictions)
+    log.warning("held-out vehicles predicted right: %.3f; always the commonest code: %.3f",
+                shares["model"], shares["commonest"])
+    return predictions.select("vin", "held_out", "predicted")
