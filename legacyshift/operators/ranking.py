@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from legacyshift.session import checkpoint_root
+
 
 def distinct_records(df: DataFrame, key: str = "isn") -> DataFrame:
     """One row per record id when repeated deliveries are identical copies.
@@ -27,24 +29,51 @@ def _order_cols(order: Sequence[str | Column]) -> list[Column]:
 
 
 def number_within(df: DataFrame, group: Sequence[str], order: Sequence[str | Column],
-                  name: str = "seq", start: int = 1) -> DataFrame:
-    """A counter restarting at ``start`` for each group, in ``order`` (which should be total)."""
+                  name: str = "seq", start: int = 1, hot: Sequence[object] = ()) -> DataFrame:
+    """A counter restarting at ``start`` for each group, in ``order`` (which should be total).
+
+    A window numbers each group in one task. ``hot`` names values of a single group column that hold too many
+    rows for that; their rows are numbered in ranges of the order by many tasks, with the same result.
+    """
     w = Window.partitionBy(*group).orderBy(*_order_cols(order))
-    counter = F.row_number().over(w)
-    if start != 1:
-        counter = counter + F.lit(start - 1)
-    return df.withColumn(name, counter.cast("int"))
+    if not hot:
+        return df.withColumn(name, (F.row_number().over(w) + F.lit(start - 1)).cast("int"))
+    is_hot = F.coalesce(F.col(group[0]).isin(*hot), F.lit(False))
+    return number_within(df.filter(~is_hot), group, order, name, start).unionByName(
+        _number_by_ranges(df.filter(is_hot), group[0], order, name, start))
+
+
+def _number_by_ranges(df: DataFrame, group: str, order: Sequence[str | Column], name: str, start: int) -> DataFrame:
+    """Number few large groups: rank rows within ranges of their order, and add the rows of earlier ranges.
+
+    The ranged rows are stored, as Spark would draw other ranges when it computes them again.
+    """
+    checkpoint_root(df.sparkSession)
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = (df.repartitionByRange(tasks, group, *_order_cols(order))
+              .withColumn("_range", F.spark_partition_id()).checkpoint())
+    earlier = Window.partitionBy(group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    # a row for each range of each large group
+    offsets = ranged.groupBy(group, "_range").agg(F.count(F.lit(1)).alias("_n")).select(
+        group, "_range", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    within = Window.partitionBy(group, "_range").orderBy(*_order_cols(order))
+    return (ranged.join(F.broadcast(offsets), [group, "_range"])
+            .withColumn(name, (F.row_number().over(within) + F.col("_before") + F.lit(start - 1)).cast("int"))
+            .select(*df.columns, name))
 
 
 def deduplicate(df: DataFrame, group: Sequence[str], order: Sequence[str | Column],
-                name: str = "seq") -> tuple[DataFrame, DataFrame]:
-    """Keep the whole first row of each group; attributes are never merged across rows."""
-    ranked = number_within(df, group, order, name)
+                name: str = "seq", hot: Sequence[object] = ()) -> tuple[DataFrame, DataFrame]:
+    """Keep the whole first row of each group; attributes are never merged across rows.
+
+    ``hot`` as for :func:`number_within`.
+    """
+    ranked = number_within(df, group, order, name, hot=hot)
     return ranked.filter(F.col(name) == 1), ranked.filter(F.col(name) > 1)
 
 
 def cap_per_group(df: DataFrame, group: Sequence[str], order: Sequence[str | Column], k: int,
-                  name: str = "seq") -> tuple[DataFrame, DataFrame]:
-    """Top-k per group; the surplus keeps its rank so it can be reported."""
-    ranked = number_within(df, group, order, name)
+                  name: str = "seq", hot: Sequence[object] = ()) -> tuple[DataFrame, DataFrame]:
+    """Top-k per group; the surplus keeps its rank so it can be reported. ``hot`` as for :func:`number_within`."""
+    ranked = number_within(df, group, order, name, hot=hot)
     return ranked.filter(F.col(name) <= k), ranked.filter(F.col(name) > k)

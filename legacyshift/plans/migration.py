@@ -11,10 +11,10 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property, partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from legacyshift.functions.text import clean_text
+from legacyshift.functions.text import base_key, clean_text
 from legacyshift.operators.keys import ROWS_PER_BUCKET, assign_keys, keep_keys
 from legacyshift.operators.lookup import BROADCAST_MAX_ROWS, hot_keys
 from legacyshift.operators.routing import collect_rejects
@@ -79,7 +79,8 @@ class FleetMigration:
     @cached_property
     def registrations(self) -> DataFrame:
         """Records with a VIN, ranked within their base VIN (``seq``)."""
-        return self._stored("registrations", vh.registrations(self.vehicle_records, self.config.vin_length))
+        return self._stored("registrations", vh.registrations(
+            self.vehicle_records, self.config.vin_length, self.hot_vins))
 
     @cached_property
     def reference_rows(self) -> dict[str, int]:
@@ -92,12 +93,20 @@ class FleetMigration:
         """Whether a reference table is small enough to broadcast (checked, not assumed)."""
         return self.reference_rows.get(table, 0) <= BROADCAST_MAX_ROWS
 
+    def _hot(self, source: DataFrame, key: Column) -> list:
+        """Keys with at least ``hot_key_rows`` rows; a source of fewer rows isn't searched."""
+        least = self.config.hot_key_rows
+        return [] if least is None or source.count() < least else hot_keys(source, key, least)
+
+    @cached_property
+    def hot_vins(self) -> list:
+        """Base VINs with too many records to be ranked by one task, found on the raw column."""
+        return self._hot(self.sources.vehicle_src, base_key(clean_text("vin"), self.config.vin_length))
+
     @cached_property
     def hot_plates(self) -> list:
         """Plates carrying at least ``hot_key_rows`` fines, found on the raw plate column."""
-        if self.config.hot_key_rows is None:
-            return []
-        return hot_keys(self.sources.fine_src, clean_text("plate_no"), self.config.hot_key_rows)
+        return self._hot(self.sources.fine_src, clean_text("plate_no"))
 
     @cached_property
     def vehicle_rows(self) -> DataFrame:

@@ -12,6 +12,8 @@ key bucket for the surrogate ids. The plate join reuses the window's partitionin
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -49,14 +51,15 @@ def vehicle_records(vehicle_src: DataFrame) -> DataFrame:
     )
 
 
-def registrations(records: DataFrame, vin_length: int = VIN_LENGTH) -> DataFrame:
+def registrations(records: DataFrame, vin_length: int = VIN_LENGTH, hot: Sequence[str] = ()) -> DataFrame:
     """Records with a VIN, numbered within their base VIN by (vin, isn): column ``seq``.
 
-    Records without a VIN are left out before the window, so they never pile into one partition.
+    Records without a VIN are left out before the window, so they never pile into one partition. ``hot`` names
+    base VINs, such as a placeholder, with too many records for one task.
     """
     with_base = (records.filter(F.col("vin").isNotNull())
                  .withColumn("base_vin", base_key("vin", vin_length)))
-    return number_within(with_base, ["base_vin"], ["vin", "isn"], name="seq")
+    return number_within(with_base, ["base_vin"], ["vin", "isn"], name="seq", hot=hot)
 
 
 def base_key_of(vin_col, vin_length: int = VIN_LENGTH):
