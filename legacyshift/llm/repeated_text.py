@@ -42,6 +42,8 @@ PLACES = SPAN - ANCHOR + 1
 PACK_BYTES = 8 << 20
 #: Text whose anchors meet in one task.
 BUCKET_BYTES = 48 << 20
+#: Strings compared byte by byte in one go.
+COMPARED = 20_000
 LAST = np.iinfo(np.int64).max
 STRETCH = np.dtype([("hash", "u8"), ("doc", "i8"), ("row", "i4"), ("at", "i4"), ("strings", "i4")])
 SENT = ("doc", "row", "at", "strings")
@@ -181,11 +183,14 @@ class Suffixes:
         new = np.append(True, group[1:] != group[:-1]) if len(group) else np.zeros(0, bool)
         next_ = np.flatnonzero(~new)
         equal = self.same(start[next_ - 1], start[next_], length[next_])
-        near = next_[equal]
-        wrong = np.flatnonzero(gather(self.data, start[near - 1], length[near]) != gather(self.data, start[near], length[near]))
-        if len(wrong):  # a hash collision: these strings differ
-            equal[np.flatnonzero(equal)[np.searchsorted(np.cumsum(length[near]), wrong, "right")]] = False
         new[next_[~equal]] = True
+        near = next_[equal]
+        # strings overlap, so together they are far longer than the buffer; some are compared at a time
+        for i in range(0, len(near), COMPARED):
+            some = near[i: i + COMPARED]
+            wrong = np.flatnonzero(gather(self.data, start[some - 1], length[some]) != gather(self.data, start[some], length[some]))
+            # a hash collision: these strings differ
+            new[some[np.searchsorted(np.cumsum(length[some]), wrong, "right")]] = True
         out = np.empty(len(order), np.int64)
         out[order] = np.cumsum(new)
         return out
@@ -370,7 +375,7 @@ def _covered(packs: DataFrame, shared: DataFrame, buckets: int, text: int, doc_i
             # stretches that an earlier document of the pack holds too are settled here
             done = np.zeros(len(me), bool)
             prefix_order = np.argsort(items["hash"], kind="stable")
-            for part in np.array_split(prefix_order, max(1, len(me) // 50_000)):
+            for part in np.array_split(prefix_order, max(1, len(me) // COMPARED)):
                 done[part] = _repeated_in_pack(pack.data, start[part], length[part], items[part])
             ranges = np.zeros(done.sum(), RANGE)
             ranges["row"], ranges["start"] = items["row"][done], items["at"][done]
