@@ -118,9 +118,12 @@ def _scan(docs: DataFrame, text: str, out: str, windows: Windows) -> DataFrame:
 
 def benchmark_slices(benchmark: DataFrame, item_id: str, text: str, slice_words: int
                      ) -> Iterator[list[tuple[str, str]]]:
-    """The items as (id, text) in lists of bounded size, read one partition at a time."""
-    rows = benchmark.where(F.col(text).isNotNull() & F.col(item_id).isNotNull()).select(
-        F.col(item_id).cast("string"), F.col(text)).toLocalIterator()
+    """The items as (id, text) in lists of bounded size, read one partition at a time.
+
+    Items without an id have the empty one.
+    """
+    rows = benchmark.where(F.col(text).isNotNull()).select(
+        F.coalesce(F.col(item_id).cast("string"), F.lit("")), F.col(text)).toLocalIterator()
     part, size = [], 0
     for key, value in rows:
         part.append((key, value))
@@ -194,5 +197,7 @@ def contamination_report(docs: DataFrame, benchmark: DataFrame, doc_id: str = "d
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text: str = "text") -> DataFrame:
     """``docs`` without the documents in which a benchmark window occurs."""
     hits = free_name(docs, "hits")
+    while free_name(docs, f"{hits}_words") != f"{hits}_words":
+        hits = free_name(docs, f"{hits}_")
     found = find_contamination(docs, benchmark, text, out=hits)
     return found.where(F.size(hits) == 0).select(*docs.columns)

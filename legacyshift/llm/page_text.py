@@ -31,10 +31,13 @@ from pyspark.sql import types as T
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|noscript|template|svg|iframe|textarea|select|button|title|object|canvas|math)\b[^>]*>.*?"
-    r"(?:</\1\s*>|\Z)"
+    r"|<(?:svg|math)\b[^>]*/>"
+    r"|<(script|style|iframe|textarea|title)\b[^>]*>.*?(?:</\1\s*>|\Z)"
+    # without an end tag, these are ordinary elements and the text after them stays
+    r"|<(noscript|template|svg|select|button|object|canvas|math)\b[^>]*>.*?</\2\s*>"
     r"|<[!?][^>]*>"
-    r"""|<(/?)([a-zA-Z][\w:-]*)((?:[^<>"']|"[^"]*"|'[^']*')*)/?>"""
+    # a quote begins a value only behind an equals sign
+    r"""|<(?P<end>/?)(?P<name>[a-zA-Z][\w:-]*)(?P<rest>(?:=\s*"[^"]*"|=\s*'[^']*'|[^>])*+)>"""
     r"|[^<]+|<", re.S | re.I)
 NAMES = re.compile(r"""\b(?:class|id|role|aria-label)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 #: Words in the class, id or role of an element that say it isn't part of the article.
@@ -42,7 +45,7 @@ BOILERPLATE = re.compile(
     r"(?:^|[^a-z])(?:ads?|adverts?|advertisements?|advertising|sponsor(?:ed)?|promo(?:tion)?s?|banner|cookies?|consent|gdpr"
     r"|notices?|alerts?|popup|modal|dialog|overlay|newsletter|subscri(?:be|ption)|signup|login|share|sharing|social"
     r"|related|recommended|recommendations|sidebar|aside|complementary|menu|nav|navbar|navigation|breadcrumbs?"
-    r"|footer|contentinfo|header|masthead|widget|pagination|pager|comments?|commentlist|disqus|respond|replies"
+    r"|footer|contentinfo|(?<!entry-)(?<!post-)(?<!article-)header|masthead|widget|pagination|pager|comments?|commentlist|disqus|respond|replies"
     r"|search|toolbar|copyright|disclaimer|outbrain|taboola)(?:$|[^a-z])", re.I)
 BLOCKS = frozenset(
     "address article aside blockquote body center dd details dialog dir div dl dt fieldset figcaption figure footer form"
@@ -96,7 +99,7 @@ def read_blocks(page: str) -> tuple[list[Block], dict[int, int]]:
         linked = 0
 
     for token in TOKEN.finditer(page):
-        name = token[3]
+        name = token["name"]
         if name is None:
             value = token[0]
             if value[0] != "<" or value == "<":
@@ -106,13 +109,13 @@ def read_blocks(page: str) -> tuple[list[Block], dict[int, int]]:
             continue
         name = name.lower()
         if name == "a":
-            in_link = not token[2]
+            in_link = not token["end"]
         elif name == "br":
             parts.append(" ")
         if name not in BLOCKS:
             continue
         close()
-        if token[2]:
+        if token["end"]:
             at = next((i for i in range(len(stack) - 1, 0, -1) if stack[i].tag == name), 0)
             del stack[at or len(stack):]
         elif name not in EMPTY:
@@ -123,7 +126,7 @@ def read_blocks(page: str) -> tuple[list[Block], dict[int, int]]:
             outside = around.outside or name in OUTSIDE or name == "header" and not article
             named = around.named
             if not outside and name not in ("html", "body", "article", "main") and name not in HEADINGS and (
-                    name == "form" or any(BOILERPLATE.search("".join(x)) for x in NAMES.findall(token[4]))):
+                    name == "form" or any(BOILERPLATE.search("".join(x)) for x in NAMES.findall(token["rest"]))):
                 named, around_named[count] = count, named
             stack.append(Element(name, count, around.depth + 1, outside, article, named))
     close()

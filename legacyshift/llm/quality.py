@@ -131,8 +131,8 @@ def train(docs: DataFrame, labels: DataFrame, text: str = "text", doc_id: str =
     picked = (labels.where(F.col(label).isin(0, 1) & F.col(doc_id).isNotNull())
               .select(F.col(doc_id).alias("_id"), F.col(label).cast("int").alias("_label"))
               .orderBy(F.xxhash64("_id"), "_id", "_label").limit(sample_texts))
-    sample = docs.join(F.broadcast(picked), F.col(doc_id) == F.col("_id")).select(
-        "_id", "_label", F.coalesce(F.encode(text, "UTF-8"), F.lit(b"")).alias("_text"))
+    texts = docs.select(F.col(doc_id).alias("_id"), F.coalesce(F.encode(text, "UTF-8"), F.lit(b"")).alias("_text"))
+    sample = texts.join(F.broadcast(picked), "_id").select("_id", "_label", "_text")
 
     def learn(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values(["_id", "_label"], kind="stable")
