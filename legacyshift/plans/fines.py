@@ -49,8 +49,7 @@ def resolved_fines(keyed: DataFrame, plates: DataFrame, code_lookup: DataFrame,
                    broadcast_codes: bool | None = None) -> DataFrame:
     """Numbered fine records with their resolved vehicle and decoded status.
 
-    The repeating offence codes and payments are kept for the child tables. ``hot_plates`` names
-    plates carrying so many fines that they are joined by broadcast.
+    ``hot_plates`` names plates carrying so many fines that they are joined by broadcast.
     """
     resolved = resolve_reference(keyed, plates, on="plate_no", bridge_key="plate_no",
                                  id_col="vehicle_id", order_col="source_isn", out_col="vehicle_id",

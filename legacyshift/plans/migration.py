@@ -63,7 +63,7 @@ class FleetMigration:
                  stage: Callable[[str, DataFrame], DataFrame] | None = None,
                  given: GivenIds | None = None):
         """``stage`` materialises intermediates that several targets share (the ranked registrations,
-        the vehicles and the keyed fines), e.g. by writing them to the run folder and reading them
+        the vehicles, the numbered and the resolved fines), e.g. by writing them to the run folder and reading them
         back, which cuts lineage. Without it everything stays one lazy plan. ``given`` keeps ids
         stable when a migrated store is refreshed."""
         self.sources = sources
@@ -141,18 +141,20 @@ class FleetMigration:
 
     @cached_property
     def keyed_fines(self) -> DataFrame:
+        """Fine records with their ids. Offences and payments need no more, so they don't wait for the vehicles."""
         if self._given is None:
             keyed = assign_keys(self.fine_records, "fine_id", "isn", keys=self.sources.fine_src,
                                 rows_per_bucket=self.config.rows_per_bucket)
         else:
             keyed = keep_keys(self.fine_records, "fine_id", "isn", "isn", self._given.fines,
                               self._given.next_fine, partial(self._stored, "matched_fines"))
-        return self._stored("keyed_fines", fn.resolved_fines(
-            keyed, self.plates, self.sources.code_lookup, self.hot_plates, self.small("code_lookup")))
+        return self._stored("keyed_fines", keyed)
 
     @cached_property
     def fines(self) -> DataFrame:
-        return fn.build_fines(self.keyed_fines)
+        single = self.keyed_fines.drop("offence_codes", "payments")
+        return self._stored("traffic_fine", fn.build_fines(fn.resolved_fines(
+            single, self.plates, self.sources.code_lookup, self.hot_plates, self.small("code_lookup"))))
 
     @cached_property
     def offences(self) -> DataFrame:

@@ -44,6 +44,7 @@ class PublishedTables:
         run_id = store.current()
         for table, name in TARGET_TABLES.items():
             setattr(self, name, store.read(table, run_id))
+        self.vehicle_rows = self.vehicles
         self.sources = SimpleNamespace(vehicle_type=vehicle_type)
 
     def small(self, table: str) -> bool:

@@ -3,6 +3,7 @@
 Each report is a function of a :class:`FleetMigration` (or of its sources) returning a DataFrame.
 Top-k reports order by a unique key before limiting (Spark plans that as a per-partition top-k and
 a small merge); parameterised lookups filter the small side first so the join can broadcast it.
+Reports that show no vehicle id read ``vehicle_rows``, which saves numbering the vehicles.
 """
 
 from __future__ import annotations
@@ -16,6 +17,8 @@ from legacyshift.plans.migration import FleetMigration
 
 POOL_CAR_VIN = "KRVZX4NK900000000"
 SAMPLE_FINE_NO = "F000000012"
+
+
 def _zero():
     return F.lit(0).cast("decimal(19,2)")
 
@@ -60,7 +63,7 @@ def type_lineage(m: FleetMigration) -> DataFrame:
     types = m.sources.vehicle_type.select(F.col("type_code").alias("vehicle_type_code"), "description")
     if m.small("vehicle_type"):
         types = F.broadcast(types)
-    return profile(m.vehicles.join(types, "vehicle_type_code"),
+    return profile(m.vehicle_rows.join(types, "vehicle_type_code"),
                    ["source_vehicle_type", "vehicle_type_code", "description"], name="vehicles")
 
 
@@ -89,20 +92,20 @@ def fuel_text_profile(m: FleetMigration) -> DataFrame:
 
 def fuel_text_outcomes(m: FleetMigration) -> DataFrame:
     """For vehicles classified from text or not at all: which legacy text gave which class."""
-    picked = m.vehicles.filter(F.col("powertrain_source").isin("FUEL_DESC", "UNKNOWN"))
+    picked = m.vehicle_rows.filter(F.col("powertrain_source").isin("FUEL_DESC", "UNKNOWN"))
     counted = profile(picked, ["source_fuel_desc", "powertrain_code"], name="vehicles")
     return counted.select(or_blank("source_fuel_desc").alias("legacy_text"), "powertrain_code", "vehicles")
 
 
 def provenance_counts(m: FleetMigration) -> DataFrame:
     """Vehicles per powertrain origin, largest first."""
-    return profile(m.vehicles, ["powertrain_source"], name="vehicles").orderBy(
+    return profile(m.vehicle_rows, ["powertrain_source"], name="vehicles").orderBy(
         F.col("vehicles").desc(), F.col("powertrain_source"))
 
 
 def conflict_sample(m: FleetMigration, n: int = 5) -> DataFrame:
     """The ``n`` vehicles with the smallest VIN whose VIN rule contradicts their fuel text."""
-    return (m.vehicles.filter(F.col("powertrain_source") == "VIN_RULE_CONFLICT")
+    return (m.vehicle_rows.filter(F.col("powertrain_source") == "VIN_RULE_CONFLICT")
             .orderBy(*_asc("vin")).limit(n)
             .select("vin", "make", F.col("source_fuel_desc").alias("legacy_text"), "powertrain_code"))
 
@@ -151,7 +154,7 @@ def payment_mismatches(m: FleetMigration) -> DataFrame:
 
 def powertrain_distribution(m: FleetMigration) -> DataFrame:
     """Vehicles per powertrain class."""
-    return profile(m.vehicles, ["powertrain_code"], name="vehicles")
+    return profile(m.vehicle_rows, ["powertrain_code"], name="vehicles")
 
 
 def outstanding_balance(m: FleetMigration) -> DataFrame:
@@ -228,7 +231,7 @@ def rule_text_agreement(m: FleetMigration) -> DataFrame:
     from legacyshift.functions.classify import classify_text
     from legacyshift.functions.text import normalise_letters
     from legacyshift.plans.vehicles import with_powertrain_rule
-    rows = with_powertrain_rule(m.vehicles, "vin", m.sources.vin_powertrain_rule).select(
+    rows = with_powertrain_rule(m.vehicle_rows, "vin", m.sources.vin_powertrain_rule).select(
         F.col("_rule.powertrain_code").alias("rule_code"),
         classify_text(normalise_letters("source_fuel_desc")).alias("text_class"))
     return profile(rows, ["rule_code", "text_class"], name="vehicles")
