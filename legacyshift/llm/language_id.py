@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from legacyshift.llm import textbytes as tb
+from legacyshift.llm.memory import tidy_batches
 
 SAMPLE_TEXTS = 1_000
 LONGEST_PIECE = 8
@@ -206,7 +207,7 @@ def predict_language(docs: DataFrame, labelled: DataFrame, pieces: list[bytes],
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(lang, pa.string()),
                                               pa.array(score, pa.float64())], names=names)
 
-    return docs.mapInArrow(predict, schema)
+    return docs.mapInArrow(tidy_batches(predict), schema)
 
 
 def _parts(words: list[bytes], size: int = 20_000) -> Iterator[list[bytes]]:

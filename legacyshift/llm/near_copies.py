@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from legacyshift.llm import textbytes as tb
 from legacyshift.llm.components import components
 from legacyshift.llm.frames import free_name
+from legacyshift.llm.memory import tidy_batches
 from legacyshift.session import checkpoint_root
 
 SHINGLE_WORDS = 5
@@ -134,7 +135,7 @@ def _describe(docs: DataFrame) -> DataFrame:
                  pa.array(frequent, pa.list_(pa.struct([("value", pa.int64()), ("n", pa.int64())])))],
                 names=["doc_id", "n_shingles", "print_a", "print_b", "frequent"])
 
-    return docs.mapInArrow(describe, "doc_id long, n_shingles long, print_a long, print_b long, "
+    return docs.mapInArrow(tidy_batches(describe), "doc_id long, n_shingles long, print_a long, print_b long, "
                                      "frequent array<struct<value: long, n: long>>")
 
 
@@ -176,7 +177,7 @@ def _lists(docs: DataFrame, frequent: np.ndarray, often: np.ndarray) -> DataFram
                  pa.array(a[owner]), pa.array(digest[owner, 0]), pa.array(digest[owner, 1])],
                 names=["value", "doc_id", "n", "print", "d0", "d1"])
 
-    return docs.mapInArrow(entries, "value long, doc_id long, n long, print long, d0 long, d1 long")
+    return docs.mapInArrow(tidy_batches(entries), "value long, doc_id long, n long, print long, d0 long, d1 long")
 
 
 def whole_groups(batches: Iterator[pa.RecordBatch], keys: int, most: int | None = None) -> Iterator[pa.Table]:
@@ -244,7 +245,7 @@ def _cluster_links(entries: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["a", "b"])
 
     return (entries.repartition("value").sortWithinPartitions("value", "print", "doc_id")
-            .mapInArrow(link, "a long, b long").distinct())
+            .mapInArrow(tidy_batches(link), "a long, b long").distinct())
 
 
 def confirmed(sets: Sets, left: np.ndarray, right: np.ndarray) -> Iterator[tuple[int, int]]:
@@ -308,7 +309,7 @@ def _confirmed_links(docs: DataFrame, clusters: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
 
     return (texts.repartition("component", "low", "high").sortWithinPartitions("component", "low", "high", "node")
-            .mapInArrow(confirm, "a long, b long"))
+            .mapInArrow(tidy_batches(confirm), "a long, b long"))
 
 
 def group_near_copies(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:

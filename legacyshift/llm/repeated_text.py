@@ -33,6 +33,7 @@ from pyspark.sql import types as T
 
 from legacyshift.llm import textbytes as tb
 from legacyshift.llm.frames import free_name
+from legacyshift.llm.memory import tidy_batches, tidy_groups
 from legacyshift.llm.near_copies import whole_groups
 from legacyshift.session import checkpoint_root
 
@@ -281,7 +282,7 @@ def _packs(docs: DataFrame, text: str) -> DataFrame:
                     [pa.array([int(offsets[j] - offsets[i])]), pa.array([Pack.write(batch.slice(i, j - i))], pa.binary())],
                     names=["size", "body"])
 
-    return docs.mapInArrow(pack, "size long, body binary").select(
+    return docs.mapInArrow(tidy_batches(pack), "size long, body binary").select(
         F.monotonically_increasing_id().alias("pack"), "size", "body").checkpoint()
 
 
@@ -335,8 +336,8 @@ def _shared_anchors(packs: DataFrame, buckets: int, text: int, doc_id: int) -> D
         return pa.table({"pack": table["pack"], "bucket": table["bucket"],
                          "bits": pa.array([np.packbits(b).tobytes() for b in bits], pa.binary())})
 
-    return (packs.select("pack", "body").mapInArrow(send, "bucket long, pack long, hashes binary, many binary")
-            .groupBy("bucket").applyInArrow(compare, "pack long, bucket long, bits binary"))
+    return (packs.select("pack", "body").mapInArrow(tidy_batches(send), "bucket long, pack long, hashes binary, many binary")
+            .groupBy("bucket").applyInArrow(tidy_groups(compare), "pack long, bucket long, bits binary"))
 
 
 def _by_pack(packs: DataFrame, more: DataFrame) -> DataFrame:
@@ -404,8 +405,9 @@ def _covered(packs: DataFrame, shared: DataFrame, buckets: int, text: int, doc_i
             items.append(read_items(open_.decompress(item.as_buffer()), texts[-1]))
             owner.append(np.full(len(items[-1]), key))
         if items:
-            items, owner = np.concatenate(items), np.concatenate(owner)
-            found = list(covered_strings(np.concatenate(texts), items))
+            items, owner, data = np.concatenate(items), np.concatenate(owner), np.concatenate(texts)
+            texts.clear()
+            found = list(covered_strings(data, items))
             who, first, count = (np.concatenate(x) for x in zip(*found, strict=True))
             ranges = np.zeros(len(who), RANGE)
             ranges["row"], ranges["start"] = items["row"][who], items["at"][who] + first
@@ -418,8 +420,8 @@ def _covered(packs: DataFrame, shared: DataFrame, buckets: int, text: int, doc_i
                          "bucket": pa.array(np.zeros(len(out), np.int64)),
                          "body": pa.array([b for _, b in out], pa.binary())})
 
-    return (_by_pack(packs, shared).mapInArrow(send, "bucket long, pack long, items binary, body binary")
-            .groupBy("bucket").applyInArrow(cover, "pack long, bucket long, body binary"))
+    return (_by_pack(packs, shared).mapInArrow(tidy_batches(send), "bucket long, pack long, items binary, body binary")
+            .groupBy("bucket").applyInArrow(tidy_groups(cover), "pack long, bucket long, body binary"))
 
 
 def _repeated_in_pack(data: np.ndarray, start: np.ndarray, length: np.ndarray, items: np.ndarray) -> np.ndarray:
@@ -468,7 +470,7 @@ def remove_repeats(docs: DataFrame, text: str = "text", doc_id: str = "doc_id")
 
     schema = T.StructType([*docs.schema.fields, T.StructField(names["kept"], T.BinaryType()),
                            *(T.StructField(names[c], T.LongType()) for c in ("n_bytes", "n_removed", "n_spans"))])
-    return _by_pack(packs, ranges).mapInArrow(cut, schema), names
+    return _by_pack(packs, ranges).mapInArrow(tidy_batches(cut), schema), names
 
 
 def repeats_report(docs: DataFrame) -> DataFrame:

@@ -41,7 +41,7 @@ def powers(base: int, n: int) -> np.ndarray:
         known = np.full(max(n, SLICE_BYTES + 1), base, np.uint64)
         known[0] = 1
         known = np.cumprod(known, dtype=np.uint64)
-        if n <= 4 * SLICE_BYTES:
+        if n <= 2 * SLICE_BYTES:
             _powers[base] = known
     return known[:n]
 
@@ -80,7 +80,11 @@ def slices(offsets: np.ndarray, limit: int = SLICE_BYTES) -> Iterator[tuple[int,
 def prefix_hash(data: np.ndarray) -> np.ndarray:
     """Prefix sums whose differences are polynomial hashes; see ``range_hash``."""
     out = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * powers(INVERSE, len(data)), out=out[1:])
+    terms = out[1:]
+    terms[:] = data
+    terms += np.uint64(1)
+    terms *= powers(INVERSE, len(data))
+    np.cumsum(terms, out=terms)
     return out
 
 
