@@ -8,7 +8,8 @@ or more, and linked documents form groups. One hash function does all the work:
    rarest part of each sketch has one in common; only that part is written to inverted lists. Frequent
    passages thus link nothing by themselves.
 2. Documents in one inverted list are compared by size and by a 128-bit digest of their sets. This leaves
-   clusters that hold every linked pair.
+   clusters that hold every linked pair. Sharing a passage with many others joins no documents by itself,
+   however long the list.
 3. Within a cluster the sketches of two documents together estimate their similarity, and pairs that may
    reach the limit are confirmed on the full sets. Clusters are compared in blocks of bounded size.
 
@@ -43,8 +44,8 @@ LIMIT = PERCENT / 100
 SURENESS = 5.0
 #: A hash is frequent when one in so many documents has it in its sketch.
 FREQUENT = 1_000
-#: Longest inverted list that is compared pair by pair; a longer one is one cluster.
-LIST_ROWS = 512
+#: A frequent hash's inverted list is dealt into parts of so many documents; every two parts are compared.
+LIST_ROWS = 1 << 14
 #: Documents of a cluster compared in one go.
 BLOCK_ROWS = 1_500
 HASH_BITS = 52
@@ -157,6 +158,19 @@ def rare_part(values: np.ndarray, owner: np.ndarray, sizes: np.ndarray, frequent
     return values[keep], owner[keep]
 
 
+def in_parts(values: np.ndarray, owner: np.ndarray, prints: np.ndarray, frequent: np.ndarray, often: np.ndarray
+             ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Entries dealt over the pairs of parts of their lists: any two of a list meet in one pair at least."""
+    parts = np.ones(len(values), np.int64)
+    if len(frequent):
+        at = np.minimum(np.searchsorted(frequent, values), len(frequent) - 1)
+        parts = np.where(frequent[at] == values, -(-often[at] // LIST_ROWS), 1)
+    own = (prints.view(np.uint64)[owner] % parts.astype(np.uint64)).astype(np.int64)
+    row = np.repeat(np.arange(len(values)), parts)
+    other = np.arange(len(row)) - np.repeat(np.cumsum(parts) - parts, parts)
+    return values[row], owner[row], np.minimum(own[row], other) * parts[row] + np.maximum(own[row], other)
+
+
 def _lists(docs: DataFrame, frequent: np.ndarray, often: np.ndarray) -> DataFrame:
     """The inverted lists' entries; of equal sets in a batch only the smallest document's."""
     sent = docs.sparkSession.sparkContext.broadcast((frequent, often))
@@ -171,20 +185,19 @@ def _lists(docs: DataFrame, frequent: np.ndarray, often: np.ndarray) -> DataFram
             once[first] = True
             values, owner = rare_part(*sets.sketches(), sets.sizes, *sent.value)
             keep = once[owner]
-            values, owner, digest = values[keep], owner[keep], sets.digests()
+            values, owner, part = in_parts(values[keep], owner[keep], a, *sent.value)
+            digest = sets.digests()
             yield pa.RecordBatch.from_arrays(
-                [pa.array(values.view(np.int64)), batch.column(0).take(pa.array(owner)), pa.array(sets.sizes[owner]),
-                 pa.array(a[owner]), pa.array(digest[owner, 0]), pa.array(digest[owner, 1])],
-                names=["value", "doc_id", "n", "print", "d0", "d1"])
-
-    return docs.mapInArrow(tidy_batches(entries), "value long, doc_id long, n long, print long, d0 long, d1 long")
+                [pa.array(values.view(np.int64)), pa.array(part), batch.column(0).take(pa.array(owner)),
+                 pa.array(sets.sizes[owner]), pa.array(a[owner]), pa.array(digest[owner, 0]), pa.array(digest[owner, 1])],
+                names=["value", "part", "doc_id", "n", "print", "d0", "d1"])
 
+    return docs.mapInArrow(tidy_batches(entries),
+                           "value long, part long, doc_id long, n long, print long, d0 long, d1 long")
 
-def whole_groups(batches: Iterator[pa.RecordBatch], keys: int, most: int | None = None) -> Iterator[pa.Table]:
-    """Tables of whole groups from batches sorted by their first ``keys`` columns.
 
-    A table holds many groups. With ``most``, a group is cut when so many of its rows have come together.
-    """
+def whole_groups(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[pa.Table]:
+    """Tables of whole groups, many in each, from batches sorted by their first ``keys`` columns."""
     rest: list[pa.RecordBatch] = []
     for batch in batches:
         if not batch.num_rows:
@@ -193,11 +206,7 @@ def whole_groups(batches: Iterator[pa.RecordBatch], keys: int, most: int | None
         columns = [table.column(k).to_numpy() for k in range(keys)]
         last = np.flatnonzero(np.any([c != c[-1] for c in columns], axis=0))
         cut = int(last[-1]) + 1 if len(last) else 0
-        if most and table.num_rows - cut > most:
-            # the next part begins with this part's last row, so that the two stay linked
-            yield table
-            cut = table.num_rows - 1
-        elif cut:
+        if cut:
             yield table.slice(0, cut)
         rest = table.slice(cut).combine_chunks().to_batches()
     if rest:
@@ -216,21 +225,18 @@ def _cluster_links(entries: DataFrame) -> DataFrame:
     """Links (a, b) that join all documents which one inverted list shows to be close."""
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in whole_groups(batches, 1, 50 * LIST_ROWS):
-            value, doc, n, mark, d0, d1 = (c.to_numpy() for c in table.columns)
-            new = np.append(True, (value[1:] != value[:-1]) | (mark[1:] != mark[:-1]))
-            value, doc, n, digests = value[new], doc[new], n[new], np.stack([d0[new], d1[new]], 1).view(np.uint64)
-            edge = np.append(np.flatnonzero(np.append(True, value[1:] != value[:-1])), len(value))
+        for table in whole_groups(batches, 2):
+            value, part, doc, n, mark, d0, d1 = (c.to_numpy() for c in table.columns)
+            first = np.append(True, (value[1:] != value[:-1]) | (part[1:] != part[:-1]))
+            new = first | np.append(True, mark[1:] != mark[:-1])
+            first, doc, n, digests = first[new], doc[new], n[new], np.stack([d0[new], d1[new]], 1).view(np.uint64)
+            edge = np.append(np.flatnonzero(first), len(doc))
             size = np.diff(edge)
             found = []
             two = edge[:-1][size == 2]
             two = two[_close(n, digests, two, two + 1)]
             found.append(np.stack([doc[two], doc[two + 1]], 1))
             for start, rows in zip(edge[:-1][size > 2].tolist(), size[size > 2].tolist(), strict=True):
-                if rows > LIST_ROWS:
-                    found.append(np.stack([np.full(rows - 1, doc[start: start + rows].min()),
-                                           np.delete(doc[start: start + rows], doc[start: start + rows].argmin())], 1))
-                    continue
                 left = np.arange(start, start + rows)
                 while len(left) > 1:  # take out one cluster after the other
                     hub, left, queue = left[0], left[1:], [left[0]]
@@ -244,7 +250,7 @@ def _cluster_links(entries: DataFrame) -> DataFrame:
             if len(pairs):
                 yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["a", "b"])
 
-    return (entries.repartition("value").sortWithinPartitions("value", "print", "doc_id")
+    return (entries.repartition("value", "part").sortWithinPartitions("value", "part", "print", "doc_id")
             .mapInArrow(tidy_batches(link), "a long, b long").distinct())
 
 
