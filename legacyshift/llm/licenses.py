@@ -1,10 +1,11 @@
 """Find license notices in documents by how much a known notice helps to compress them.
 
 Wherever a text speaks of a license, of rights or of permission, each known notice with the same expression
-is laid over it at that place, so a notice is seen anywhere in a line or over several lines. The notice found
-is the longest whose wording the text repeats, word for word but for a few differences; the differing words
-are reported. Names and versions of licenses may not differ. Its words are compressed with Zstandard on their own and with the known notice as raw
-dictionary; the share that the dictionary saves is reported and must not be small.
+is laid over it at that place, so a notice is seen anywhere in a line or over several lines. The words there are
+compressed with Zstandard on their own and with the known notice as raw dictionary, and the notices are tried in
+the order of the bytes they save. The first one is found whose wording the text repeats, word for word but for a
+few differences; the differing words are reported. Names and versions of licenses may not differ. The share that
+the dictionary saves of the notice alone is reported and must not be small.
 
 Text may be null, empty or of any length; such rows without a notice give no row. Documents are read in
 full and stay where they are.
@@ -99,6 +100,11 @@ class Scanner:
             level=3, write_content_size=False, dict_data=zstandard.ZstdCompressionDict(
                 " ".join(words).encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)) for words in self.words]
 
+    def saved(self, found: list[str], k: int) -> int:
+        """Bytes that a template saves when some words are compressed."""
+        words = " ".join(found).encode()
+        return len(self.plain.compress(words)) - len(self.primed[k].compress(words))
+
     def confirm(self, found: list[str], k: int) -> tuple[int, int, float, list[str], list[str]] | None:
         """Where some words repeat a template but for a few words: first, end, gain, missing and added words."""
         wanted = self.words[k]
@@ -135,7 +141,7 @@ class Scanner:
         for cue in CUE.finditer(text):
             if cue.start() < after:
                 continue
-            at, free, notices = bisect_right(starts, cue.start()) - 1, bisect_left(starts, after), []
+            at, free, near = bisect_right(starts, cue.start()) - 1, bisect_left(starts, after), []
             for k, cues in enumerate(self.cues):
                 if (places := cues.get(_kind(cue))) is None:
                     continue
@@ -143,13 +149,15 @@ class Scanner:
                 most = int(MOST_DIFFERENT * size)
                 low = max(free, at - places[-1] - most)
                 high = min(len(starts), at - places[0] + size + most)
-                found = self.confirm([text[starts[i]: ends[i]].lower() for i in range(low, high)], k)
+                words = [text[starts[i]: ends[i]].lower() for i in range(low, high)]
+                near.append((self.saved(words, k), k, low, words))
+            for _, k, low, words in sorted(near, key=lambda x: -x[0]):
+                found = self.confirm(words, k)
                 if found and low + found[0] <= at < low + found[1] and not (
                         self.one_version[k] and OR_LATER.match(text, ends[low + found[1] - 1])):
-                    notices.append(Notice(self.names[k], starts[low + found[0]], ends[low + found[1] - 1], *found[2:]))
-            if notices:
-                out.append(max(notices, key=lambda n: (n.end - n.start, n.gain)))
-                after = out[-1].end
+                    out.append(Notice(self.names[k], starts[low + found[0]], ends[low + found[1] - 1], *found[2:]))
+                    after = out[-1].end
+                    break
         return out
 
 

@@ -224,6 +224,13 @@ def test_license_notice_anywhere_in_a_line(notice):
             assert [(n.start, n.end) for n in found] == [(len(before), len(before + notice))]
 
 
+def test_license_notice_that_saves_most_bytes_wins():
+    exact = "permission is given to everyone to copy print and redistribute these works in every country without any payment"
+    near = "this " + exact.replace("redistribute", "retransmitted")
+    for templates in ((("near", near), ("exact", exact)), (("exact", exact), ("near", near))):
+        assert [n.license for n in licenses.Scanner(templates).scan("This " + exact)] == ["exact"]
+
+
 def test_licenses_are_told_apart():
     long = ("This {} is free software; you can redistribute it and/or modify it under the terms of the GNU {} Public License as"
             " published by the Free Software Foundation; {} of the License{}.")
