@@ -46,6 +46,8 @@ SURENESS = 5.0
 FREQUENT = 1_000
 #: A frequent hash's inverted list is dealt into parts of so many documents; every two parts are compared.
 LIST_ROWS = 1 << 14
+#: Up to so many documents in clusters, their ids go to every task that reads texts, and other texts stay there.
+SENT_IDS = 1_000_000
 #: Documents of a cluster compared in one go.
 BLOCK_ROWS = 1_500
 HASH_BITS = 52
@@ -293,7 +295,10 @@ def _confirmed_links(docs: DataFrame, clusters: DataFrame) -> DataFrame:
     placed = (clusters.join(count, "component").withColumn("blocks", blocks)
               .withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
               .select("component", "node", "own", "blocks"))
-    texts = placed.join(docs.select(F.col("doc_id").alias("node"), "text"), "node").dropDuplicates(["node"]).select(
+    texts = docs.select(F.col("doc_id").alias("node"), "text")
+    if clusters.count() <= SENT_IDS:
+        texts = texts.join(F.broadcast(clusters.select("node")), "node", "left_semi")
+    texts = placed.join(texts, "node").dropDuplicates(["node"]).select(
         "component", "own", "node", "text", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
     texts = texts.select("component", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"),
                          "own", "node", "text")
