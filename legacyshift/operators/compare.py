@@ -10,10 +10,13 @@ from pyspark.sql import functions as F
 from legacyshift.operators.ranking import distinct_records
 
 
+def row_digests(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Add ``digest``: equal for rows equal in ``columns``; NULL, empty and moved values differ."""
+    return df.withColumn("digest", F.unhex(F.md5(F.to_json(F.struct(*columns), {"ignoreNullFields": "false"}))))
+
+
 def _digests(df: DataFrame, key: str, columns: Sequence[str], name: str) -> DataFrame:
-    """(key, digest) of every row; equal rows have equal digests, and NULL, empty and moved values differ."""
-    text = F.to_json(F.struct(*columns), {"ignoreNullFields": "false"})
-    return df.select(F.col(key).alias(f"_k{name}"), F.unhex(F.md5(text)).alias(f"_d{name}"))
+    return row_digests(df, columns).select(F.col(key).alias(f"_k{name}"), F.col("digest").alias(f"_d{name}"))
 
 
 def differing_keys(before: DataFrame, after: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
@@ -76,6 +79,11 @@ def repeated_keys(df: DataFrame, key: str, table: str) -> DataFrame:
 
 
 def multiset_mismatch(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Rows of either side without an equal row on the other (NULL equals NULL), as one count."""
-    diff = left.exceptAll(right).unionByName(right.exceptAll(left))
-    return diff.agg(F.count(F.lit(1)).cast("long").alias("mismatched"))
+    """Rows of either side without an equal row on the other (NULL equals NULL), as one count.
+
+    Columns match by position. Rows meet by digest, so each is shuffled once and as 16 bytes.
+    """
+    sides = [row_digests(df.toDF(*right.columns), right.columns).select("digest", F.lit(n).alias("_n"))
+             for df, n in ((left, 1), (right, -1))]
+    surplus = sides[0].unionByName(sides[1]).groupBy("digest").agg(F.abs(F.sum("_n")).alias("_n"))
+    return surplus.agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("mismatched"))

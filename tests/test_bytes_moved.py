@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from legacyshift.operators import keys
+from legacyshift.operators.compare import multiset_mismatch
 from legacyshift.operators.constraints import check_foreign_key
 from legacyshift.plans.checks import SourceExpectations, check_vin_length
 from legacyshift.plans.sources import FINE_RECORD, VEHICLE_RECORD, FleetSources
@@ -45,6 +46,14 @@ def test_short_vins_alone_are_shuffled(spark):
     assert all("vin" not in line for line in shuffles(report))
 
 
+def test_unequal_rows_are_counted_by_digest(spark):
+    left = spark.createDataFrame([(1, "a"), (1, "a"), (2, None), (3, "")], "n int, text string")
+    right = spark.createDataFrame([(1, "a"), (2, None), (3, None)], "n int, text string")
+    mismatch = multiset_mismatch(left, right)
+    assert mismatch.first()["mismatched"] == 3
+    assert len(shuffles(mismatch)) == 1
+
+
 def test_children_are_counted_before_they_meet_their_parents(spark):
     child = spark.createDataFrame([(1,), (1,), (5,), (5,), (None,)], "parent int")
     check = check_foreign_key(child, "t", "parent", spark.createDataFrame([(1,), (2,), (None,)], "id long"), "id")
