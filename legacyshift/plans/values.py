@@ -10,16 +10,18 @@ nothing to the sources: an id that points to a parent is compared by the parent'
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from legacyshift.functions.text import clean_text, like_to_regex
-from legacyshift.operators.lookup import RULES_PER_CASE, hot_keys, skew_safe_left_join
+from legacyshift.operators.compare import row_digests
+from legacyshift.operators.lookup import RULES_PER_CASE, broadcast_if_small, hot_keys, skew_safe_left_join
 from legacyshift.operators.patterns import first_patterns
 from legacyshift.plans.sources import FleetSources
+from legacyshift.session import checkpoint_root
 
 VIN_LENGTH = 17
 PLATE_CAP = 3
@@ -44,6 +46,8 @@ COMPARED = {
     "traffic_fine_payment": ("fine_id", "paid_date", "paid_amount", "method_code", "method"),
     "migration_reject": ("reason", "detail"),
 }
+# Ids that point to a row of another table.
+PARENTS = {"vehicle_id": "vehicle", "fine_id": "traffic_fine"}
 # Fuel text by class, the first that matches.
 FUEL_TEXTS = {"PHEV": "PLUG|PHEV", "HEV": "HYB|HEV", "EV": "ELEC|BATTERY|^EV$", "PETROL": "PETROL|GASOLINE|BENZIN"}
 
@@ -174,7 +178,7 @@ def _with_parent_records(targets: Mapping[str, DataFrame], table: str, hot_key_r
     An id without a parent becomes its own negative less one, which no record has, so it never passes for NULL.
     """
     written = targets[table]
-    for key, parent in (("vehicle_id", "vehicle"), ("fine_id", "traffic_fine")):
+    for key, parent in PARENTS.items():
         if key in COMPARED[table]:
             records = targets[parent].select(F.col(key).alias("_id"), F.col("source_isn").alias("_record"))
             hot = hot_keys(written, key, hot_key_rows)
@@ -183,21 +187,46 @@ def _with_parent_records(targets: Mapping[str, DataFrame], table: str, hot_key_r
     return written
 
 
-def compare_table(written: DataFrame, expected: DataFrame, table: str) -> DataFrame:
+def _differing_keys(targets: Mapping[str, DataFrame], expected: DataFrame, table: str, hot_key_rows: int) -> DataFrame:
+    """Keys of rows that differ in any column or that one side lacks. Rows meet by their keys, ids and a digest."""
+    keys, parents = MATCHED_ON[table], [c for c in COMPARED[table] if c in PARENTS]
+    own = [c for c in COMPARED[table] if c not in PARENTS]
+    kinds = [F.col(c).cast(expected.schema[c].dataType).alias(c) for c in own]
+    narrow = [*keys, *parents, "digest"]
+    mine = row_digests(targets[table].select(*keys, *parents, *kinds), own).select(*narrow)
+    a = _with_parent_records({**targets, table: mine}, table, hot_key_rows).select(*keys, F.struct(*parents, "digest").alias("_w"))
+    b = row_digests(expected, own).select(*[F.col(k).alias(f"_{k}") for k in keys], F.struct(*parents, "digest").alias("_e"))
+    both = a.join(b, _same(keys), "full")
+    return both.filter(~F.col("_w").eqNullSafe(F.col("_e"))).select(
+        *[F.coalesce(k, f"_{k}").alias(f"_wrong_{k}") for k in keys]).distinct()
+
+
+def _same(keys: Sequence[str]) -> Column:
+    return reduce(Column.__and__, [F.col(k) == F.col(f"_{k}") for k in keys])
+
+
+def compare_table(targets: Mapping[str, DataFrame], expected: DataFrame, table: str,
+                  hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """Per compared column of one table: (table, column, filled, differing, ok).
 
-    A row found on one side only differs in every column. Rows that repeat a key are compared each.
+    A row found on one side only differs in every column. Rows that repeat a key are compared each. Whole rows
+    are compared for the keys that differ only.
     """
     keys, columns = MATCHED_ON[table], COMPARED[table]
-    a = written.select(*keys, F.struct(*columns).alias("_w"))
-    b = expected.select(*[F.col(k).alias(f"_{k}") for k in keys], F.struct(*columns).alias("_e"))
-    both = a.join(b, reduce(Column.__and__, [F.col(k) == F.col(f"_{k}") for k in keys]), "full")
+    checkpoint_root(expected.sparkSession)
+    wrong = broadcast_if_small(_differing_keys(targets, expected, table, hot_key_rows).checkpoint())
+    found = reduce(Column.__and__, [F.col(k).eqNullSafe(F.col(f"_wrong_{k}")) for k in keys])
+    suspects = {**targets, table: targets[table].join(wrong, found, "left_semi")}
+    a = _with_parent_records(suspects, table, hot_key_rows).select(*keys, F.struct(*columns).alias("_w"))
+    b = expected.join(wrong, found, "left_semi").select(
+        *[F.col(k).alias(f"_{k}") for k in keys], F.struct(*columns).alias("_e"))
     alone = F.col("_w").isNull() | F.col("_e").isNull()
-    totals = both.agg(*[
-        F.struct(F.lit(table).alias("table"), F.lit(c).alias("column"), F.count(f"_w.{c}").alias("filled"),
-                 F.count_if(alone | ~F.col(f"_w.{c}").eqNullSafe(F.col(f"_e.{c}"))).alias("differing")).alias(c)
-        for c in columns])
-    return totals.select(F.explode(F.array(*columns)).alias("r")).select("r.*", (F.col("r.differing") == 0).alias("ok"))
+    differing = a.join(b, _same(keys), "full").agg(*[
+        F.count_if(alone | ~F.col(f"_w.{c}").eqNullSafe(F.col(f"_e.{c}"))).alias(f"_{c}") for c in columns])
+    filled = targets[table].agg(*[F.count(c).alias(c) for c in columns])
+    return filled.crossJoin(differing).select(F.inline(F.array(*[
+        F.struct(F.lit(table).alias("table"), F.lit(c).alias("column"), F.col(c).alias("filled"),
+                 F.col(f"_{c}").alias("differing"), (F.col(f"_{c}") == 0).alias("ok")) for c in columns])))
 
 
 def reconcile_values(sources: FleetSources, targets: Mapping[str, DataFrame],
@@ -205,8 +234,7 @@ def reconcile_values(sources: FleetSources, targets: Mapping[str, DataFrame],
     """One row per table and column, with the values written and those that differ from the sources."""
     expected = ExpectedValues(sources, stage, hot_key_rows)
     return reduce(DataFrame.unionByName, [
-        compare_table(_with_parent_records(targets, table, hot_key_rows), getattr(expected, table)(), table)
-        for table in COMPARED])
+        compare_table(targets, getattr(expected, table)(), table, hot_key_rows) for table in COMPARED])
 
 
 def require_right_values(report: DataFrame) -> DataFrame:

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from legacyshift.operators import keys
 from legacyshift.operators.compare import multiset_mismatch
 from legacyshift.operators.constraints import check_foreign_key
+from legacyshift.plans import values
 from legacyshift.plans.checks import SourceExpectations, check_vin_length
 from legacyshift.plans.sources import FINE_RECORD, VEHICLE_RECORD, FleetSources
 from legacyshift.plans.vehicles import cleaned_vehicles, registrations
@@ -67,3 +70,13 @@ def test_fine_counts_leave_the_arrays_behind(spark):
     counts = SourceExpectations(FleetSources(none, spark.createDataFrame([fine, fine], FINE_RECORD), *[None] * 5)).fine_counts()
     assert tuple(counts.first()) == (1, 2, 1, 0)
     assert "first(offence_codes" not in counts._jdf.queryExecution().executedPlan().toString()
+
+
+def test_whole_rows_are_compared_for_differing_keys_only(spark):
+    columns = "source_file string, source_isn long, reason string, detail string"
+    written = spark.createDataFrame([("a", 1, "r", "d"), ("a", 2, "r", None), ("a", None, "r", "d")], columns)
+    expected = spark.createDataFrame([("a", 1, "r", "d"), ("a", 2, "r", "x")], columns)
+    report = values.compare_table({"migration_reject": written}, expected, "migration_reject")
+    assert {r["column"]: (r["filled"], r["differing"]) for r in report.collect()} == {"reason": (3, 1), "detail": (2, 2)}
+    plan = report._jdf.queryExecution().executedPlan().toString()
+    assert "LeftSemi" in plan and not re.search("SortMergeJoin.*LeftSemi", plan)
