@@ -6,12 +6,13 @@ import re
 
 import pytest
 
-from legacyshift.operators import keys
+from legacyshift.operators import keys, near_text
 from legacyshift.operators.compare import multiset_mismatch
 from legacyshift.operators.constraints import check_foreign_key
 from legacyshift.plans import profiling, values
 from legacyshift.plans.checks import SourceExpectations, check_vin_length
-from legacyshift.plans.sources import FINE_RECORD, VEHICLE_RECORD, FleetSources
+from legacyshift.plans.migration import FleetMigration
+from legacyshift.plans.sources import FINE_RECORD, VEHICLE_RECORD, FleetSources, read_fleet_sources
 from legacyshift.plans.vehicles import cleaned_vehicles, registrations
 
 
@@ -34,6 +35,35 @@ def test_records_are_numbered_without_their_copies(spark, monkeypatch, most_copi
     assert len(shuffles(numbered)) == (1 if most_copies > 1 else 2)
 
 
+@pytest.mark.parametrize("most_copies", [1, keys.MOST_COPIES])
+def test_another_column_travels_beside_the_records(spark, monkeypatch, most_copies):
+    monkeypatch.setattr(keys, "MOST_COPIES", most_copies)
+    records = spark.createDataFrame([(isn, f"text {isn}") for isn in (30, 10, None, 20, 10, 10, None)], "isn long, text string")
+    more = spark.createDataFrame([(10, 7), (10, 7), (30, 8), (None, 9)], "isn long, vehicle_id long")
+    numbered = keys.assign_record_keys(records, "id", "isn", rows_per_bucket=2, more=more)
+    assert sorted((r["id"], r["isn"], r["text"], r["vehicle_id"]) for r in numbered.collect()) == [
+        (1, 10, "text 10", 7), (2, 20, "text 20", None), (3, 30, "text 30", 8), (4, None, "text None", 9)]
+
+
+def test_whole_fines_are_shuffled_once(spark, odd_folder):
+    plans = {}
+
+    def stage(name, df):
+        plans[name] = shuffles(df)
+        return df.checkpoint()
+
+    m = FleetMigration(read_fleet_sources(spark, odd_folder), stage=stage)
+    assert m.fines.count()
+    assert sum("(_bucket" in line for line in plans["traffic_fine"]) == 1
+    assert "keyed_fines" not in plans and "location" not in m.keyed_fines.columns
+
+
+def test_near_texts_are_shuffled_once_for_each_form(spark):
+    left, right = (spark.createDataFrame([("ABCD",)], f"{c} string") for c in "ab")
+    assert near_text._forms(left, "a", "place").count() == 5
+    assert near_text.one_step_pairs(left, right, "a", "b").count() == 0
+
+
 @pytest.mark.parametrize("hot", [[], ["A" * 17]])
 def test_registrations_are_ranked_without_their_copies(spark, hot):
     vins = [(1, "A" * 17 + "2"), (2, "A" * 17), (2, "A" * 17), (3, "A" * 17 + "10"), (4, None), (5, "B" * 17), (5, "B" * 17)]
