@@ -6,10 +6,10 @@ import re
 
 import pytest
 
-from legacyshift.operators import keys, near_text
+from legacyshift.operators import keys, near_text, ranking
 from legacyshift.operators.compare import multiset_mismatch
 from legacyshift.operators.constraints import check_foreign_key
-from legacyshift.plans import profiling, values
+from legacyshift.plans import extract, profiling, values
 from legacyshift.plans.checks import SourceExpectations, check_vin_length
 from legacyshift.plans.migration import FleetMigration
 from legacyshift.plans.sources import FINE_RECORD, VEHICLE_RECORD, FleetSources, read_fleet_sources
@@ -58,6 +58,19 @@ def test_whole_fines_are_shuffled_once(spark, odd_folder):
     assert "keyed_fines" not in plans and "location" not in m.keyed_fines.columns
 
 
+@pytest.mark.parametrize("most_repeated", [0, ranking.MOST_REPEATED])
+def test_only_repeated_records_are_shuffled_for_the_extract(spark, monkeypatch, most_repeated):
+    monkeypatch.setattr(ranking, "MOST_REPEATED", most_repeated)
+    fines = [(isn, f"F{isn}", "P1", 20200101, None, None, "O", None, ["0101", "0102"], []) for isn in (1, 2, 2, 3, None, None)]
+    sources = FleetSources(vehicles(spark, [(1, "A"), (1, "A"), (None, "B")]), spark.createDataFrame(fines, FINE_RECORD), *[None] * 5)
+    rows = extract.contract_rows(sources)
+    assert {name: df.count() for name, df in rows.items()} == {
+        "vehicles.csv": 2, "traffic_fines.csv": 4, "traffic_fine_offences.csv": 8, "traffic_fine_payments.csv": 0}
+    for df in rows.values():
+        plan = df._jdf.queryExecution().optimizedPlan().toString()
+        assert ("Join LeftSemi" in plan) == (most_repeated > 0)
+
+
 def test_near_texts_are_shuffled_once_for_each_form(spark):
     left, right = (spark.createDataFrame([("ABCD",)], f"{c} string") for c in "ab")
     assert near_text._forms(left, "a", "place").count() == 5
