@@ -45,6 +45,32 @@ def test_another_column_travels_beside_the_records(spark, monkeypatch, most_copi
         (1, 10, "text 10", 7), (2, 20, "text 20", None), (3, 30, "text 30", 8), (4, None, "text None", 9)]
 
 
+def test_places_are_found_without_a_shuffle(spark):
+    rows = [-40_000, -1, 0, 1, 7, 8, 9, 9, 32_767, 32_768, 100_001, None]
+    df = spark.createDataFrame([(k,) for k in rows], "isn long")
+    placed = keys.add_places(df, "id", "isn", keys.key_places(df, "isn"))
+    assert [r["id"] for r in sorted(placed.collect(), key=lambda r: r["id"])] == [1, 2, 3, 4, 5, 6, 7, 7, 8, 9, 10, 11]
+    assert {r["isn"]: r["id"] for r in placed.collect()} == dict(zip(rows, [1, 2, 3, 4, 5, 6, 7, 7, 8, 9, 10, 11]))
+    assert not shuffles(placed)
+
+
+@pytest.mark.parametrize("most_bitmaps", [0, keys.MOST_BITMAPS])
+def test_offences_and_vehicles_are_numbered_in_place(spark, odd_folder, monkeypatch, most_bitmaps):
+    monkeypatch.setattr(keys, "MOST_BITMAPS", most_bitmaps)
+    plans = {}
+
+    def stage(name, df):
+        plans[name] = df._jdf.queryExecution().optimizedPlan().toString()
+        return df.checkpoint()
+
+    m = FleetMigration(read_fleet_sources(spark, odd_folder), stage=stage)
+    fines = {(r["isn"], r["fine_id"]) for r in m.keyed_fines.collect()}
+    assert fines == {(r["source_isn"], r["fine_id"]) for r in m.fines.collect()}
+    vehicles = sorted(m.vehicles.collect(), key=lambda r: r["vehicle_id"])
+    assert [r["vehicle_id"] for r in vehicles] == list(range(1, len(vehicles) + 1))
+    assert ("Window" in plans["keyed_fines"]) == (most_bitmaps == 0)
+
+
 def test_whole_fines_are_shuffled_once(spark, odd_folder):
     plans = {}
 
