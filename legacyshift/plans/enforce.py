@@ -6,6 +6,7 @@ columns, widths, parents and unique fine numbers. Accepted and refused rows toge
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -13,7 +14,8 @@ from pyspark.sql import functions as F
 
 from legacyshift.functions.text import describe
 from legacyshift.operators.keys import assign_keys
-from legacyshift.operators.lookup import lookup, resolve_reference, skew_safe_left_join
+from legacyshift.operators.lookup import broadcast_if_small, lookup, resolve_reference, skew_safe_left_join
+from legacyshift.operators.ranking import MOST_REPEATED
 from legacyshift.operators.routing import collect_rejects, quarantine
 from legacyshift.plans.checks import DIGITS, NOT_NULL, WIDTHS
 from legacyshift.plans.fines import FINE_COLUMNS, unresolved_fines
@@ -43,7 +45,8 @@ def _under(child: DataFrame, table: str, parent: DataFrame, key: str) -> DataFra
     """Judge child rows: their own values first, then whether their parent was refused."""
     refused = parent.filter(F.col("reason").isNotNull()).select(key, F.lit(True).alias("_orphan"))
     orphan = F.when(F.col("_orphan"), F.lit("no parent"))
-    return (child.join(refused, key, "left")
+    # few parents are refused as a rule, and the children then stay where they are
+    return (child.join(broadcast_if_small(refused, MOST_REPEATED), key, "left")
             .withColumn("reason", F.coalesce(value_fault(table), orphan)).drop("_orphan"))
 
 
@@ -58,15 +61,21 @@ def _judged_vehicles(offered: WrittenTargets) -> DataFrame:
     return coded.withColumn("reason", reason).drop("_type", "_power")
 
 
-def _judged_fines(fines: DataFrame) -> DataFrame:
-    """Of the sound fines that share a number, the one with the lowest record number is accepted."""
+def _judged_fines(fines: DataFrame, stage: Callable[[str, DataFrame], DataFrame]) -> DataFrame:
+    """Of the sound fines that share a number, the one with the lowest record number is accepted.
+
+    The shared numbers are stored with ``stage``; whole fines are shuffled only where these are too many to broadcast.
+    """
     judged = fines.withColumn("reason", value_fault("traffic_fine"))
-    repeated = (judged.filter(F.col("reason").isNull()).groupBy(F.col("fine_no").alias("_no"))
-                .agg(F.min("source_isn").alias("_first"), F.count(F.lit(1)).alias("_n"))
-                .filter(F.col("_n") > 1).drop("_n"))
+    repeated = stage("repeated_numbers", judged.filter(F.col("reason").isNull()).groupBy(F.col("fine_no").alias("_no"))
+                     .agg(F.min("source_isn").alias("_first"), F.count(F.lit(1)).alias("_n"))
+                     .filter(F.col("_n") > 1).drop("_n"))
     later = F.when(F.col("source_isn") > F.col("_first"), F.lit("repeated number"))
-    return (skew_safe_left_join(judged, repeated, "fine_no", "_no", spread="source_isn")
-            .withColumn("reason", F.coalesce("reason", later)).drop("_first"))
+    if repeated.count() <= MOST_REPEATED:
+        joined = judged.join(F.broadcast(repeated), F.col("fine_no") == F.col("_no"), "left").drop("_no")
+    else:
+        joined = skew_safe_left_join(judged, repeated, "fine_no", "_no", spread="source_isn")
+    return joined.withColumn("reason", F.coalesce("reason", later)).drop("_first")
 
 
 def load_enforced(offered: WrittenTargets, run_id: str) -> DataFrame:
@@ -80,7 +89,7 @@ def load_enforced(offered: WrittenTargets, run_id: str) -> DataFrame:
         return store.stage(run_id, name, df)
 
     rows = {"vehicle": judged("vehicle", _judged_vehicles(offered)),
-            "traffic_fine": judged("traffic_fine", _judged_fines(offered["traffic_fine"]))}
+            "traffic_fine": judged("traffic_fine", _judged_fines(offered["traffic_fine"], judged))}
     rows["vehicle_plate"] = judged("vehicle_plate", _under(
         offered["vehicle_plate"], "vehicle_plate", rows["vehicle"], "vehicle_id"))
     for child in CHILD_TABLES:
